@@ -1,0 +1,39 @@
+"""Feed, dump and mart jobs compared with their reference SQL over the sf0.001 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same_bag, duck_connection
+from tidemark.jobs import market as jobs
+from tidemark.jobs import market_sql as sql
+
+CASES = [
+    (jobs.staging_cast_job, sql.STAGED_FEED_SQL),
+    (jobs.new_batches_job, sql.NEW_BATCHES_SQL),
+    (jobs.high_watermark_job, sql.HIGH_WATERMARK_SQL),
+    (jobs.lookback_window_job, sql.LOOKBACK_WINDOW_SQL),
+    (jobs.conform_feed_job, sql.CONFORMED_FEED_SQL),
+    (jobs.incremental_stage_job, sql.STAGED_FEED_SQL),
+    (jobs.stage_replay_job, sql.STAGED_FEED_SQL),
+    (jobs.dump_statement_filter_job, sql.MARKET_HISTORY_LINES_SQL),
+    (jobs.dump_explode_rows_job, sql.DUMP_EXPLODE_ROWS_SQL),
+    (jobs.dump_typed_columns_job, sql.DUMP_TYPED_COLUMNS_SQL),
+    (jobs.granularity_filter_job, sql.GRANULARITY_FILTER_SQL),
+    (jobs.distinct_observations_job, sql.DISTINCT_OBSERVATIONS_SQL),
+    (jobs.conform_dump_job, sql.CONFORMED_DUMP_SQL),
+    (jobs.dump_to_table_job, sql.DUMP_TO_TABLE_SQL),
+    (jobs.union_all_sources_job, sql.UNION_ALL_SOURCES_SQL),
+    (jobs.mart_full_refresh_job, sql.MART_SQL),
+    (jobs.watermark_table_job, sql.WATERMARK_TABLE_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def duck(tiny_dir):
+    return duck_connection(tiny_dir)
+
+
+@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, tiny_dir, duck, job, reference):
+    assert_same_bag(job(spark, tiny_dir), duck, reference)
