@@ -102,7 +102,7 @@ def incremental_stage(
     """
     _check_raw_columns(raw)
     watermark = staged_watermark(spark, staging_root)
-    new = _new_rows(raw, stamp_after(STAMP_COLUMN, watermark or FLOOR_STAMP))
+    new = _new_rows(spread(raw), stamp_after(STAMP_COLUMN, watermark or FLOOR_STAMP))
     written = stage_batches(staging_cast(new), staging_root)
     register_staging(spark, staging_root, table_name)
     return StageResult(watermark=watermark, rows_written=written)
@@ -123,7 +123,7 @@ def stage_replay_from_stamp(
     replay leaves staging as it was.  Replaying twice gives the same table.
     """
     _check_raw_columns(raw)
-    new = _new_rows(raw, stamp_at_or_after(STAMP_COLUMN, replay_from))
+    new = _new_rows(spread(raw), stamp_at_or_after(STAMP_COLUMN, replay_from))
     written = stage_batches(staging_cast(new), staging_root, mode="replace_stamps")
     register_staging(spark, staging_root, table_name)
     return StageResult(watermark=None, rows_written=written)
