@@ -76,14 +76,18 @@ def explode_rows(statements: DataFrame, id_column: str = "line_id", column: str
 
 
 def explode_tokens(statements: DataFrame, id_column: str = "line_id", column: str = "value") -> DataFrame:
-    """Like :func:`explode_rows` but with raw tokens (``tokens``), quotes still on."""
-    exploded = statements.select(
-        F.col(id_column), F.posexplode(tuple_texts(F.col(column))).alias("pos", "tuple_text")
-    )
+    """Like :func:`explode_rows` but with raw tokens (``tokens``), quotes still on.
+
+    Fields are split inside the generator, so the token arrays are computed
+    once per tuple and later filters (on the aggregation, say) cannot be
+    pushed below the split and repeat it.
+    """
+    per_tuple = F.transform(tuple_texts(F.col(column)), field_tokens)
+    exploded = statements.select(F.col(id_column), F.posexplode(per_tuple).alias("pos", "tokens"))
     return exploded.select(
         F.col(id_column),
         (F.col("pos") + 1).cast("int").alias("tuple_no"),
-        field_tokens(F.col("tuple_text")).alias("tokens"),
+        F.col("tokens"),
     )
 
 
@@ -106,8 +110,9 @@ def typed_columns(tokens: DataFrame, keep: tuple[str, ...] = ("line_id", "tuple_
         F.size("tokens") != n,
         F.raise_error(F.concat(F.lit(f"dump tuple without {n} fields: "), F.array_join("tokens", ","))),
     ).otherwise(F.col("tokens"))
-    values = [unquote(F.get(checked, i)) for i in range(n)]
-    return tokens.select(
+    checked_tokens = tokens.select(*[F.col(k) for k in keep], checked.alias("tokens"))
+    values = [unquote(F.get(F.col("tokens"), i)) for i in range(n)]
+    return checked_tokens.select(
         *[F.col(k) for k in keep],
         *[_typed(v, name) for v, name in zip(values, DUMP_HISTORY_COLUMNS)],
     )
