@@ -19,6 +19,7 @@ WRITING = [
     (reports.mart_day_summary_job, reports_sql.MART_DAY_SUMMARY_SQL),
     (reports.feed_overlap_observations_job, reports_sql.FEED_OVERLAP_OBSERVATIONS_SQL),
     (reports.dump_duplicate_ids_job, reports_sql.DUMP_DUPLICATE_IDS_SQL),
+    (reports.item_price_changes_job, reports_sql.ITEM_PRICE_CHANGES_SQL),
     (feeds.history_feed_ingest_job, feeds_sql.HISTORY_FEED_INGEST_SQL),
     (feeds.gold_feed_ingest_job, feeds_sql.GOLD_FEED_INGEST_SQL),
     (feeds.land_batch_job, feeds_sql.LAND_BATCH_SQL),
@@ -42,6 +43,8 @@ READING = [
     (market.conform_dump_job, market_sql.CONFORMED_DUMP_SQL),
     (market.union_all_sources_job, market_sql.UNION_ALL_SOURCES_SQL),
     (reports.raw_batch_inventory_job, reports_sql.RAW_BATCH_INVENTORY_SQL),
+    (reports.feed_batch_lateness_job, reports_sql.FEED_BATCH_LATENESS_SQL),
+    (reports.gold_daily_ohlc_job, reports_sql.GOLD_DAILY_OHLC_SQL),
     (feeds.size_bounded_batches_job, feeds_sql.SIZE_BOUNDED_BATCHES_SQL),
     (feeds.feed_request_plan_job, feeds_sql.FEED_REQUEST_PLAN_SQL),
     (feeds.json_flatten_nested_job, feeds_sql.JSON_FLATTEN_NESTED_SQL),

@@ -49,3 +49,20 @@ def raw_batch_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_duplicate_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump record ids stored more than once, with their number of versions."""
     return audits.dump_duplicate_ids(dump_to_table_job(spark, tables_dir))
+
+
+def gold_daily_ohlc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low and close of the clean hourly gold series."""
+    from tidemark.jobs.feeds import gold_hourly_series_job
+
+    return audits.gold_daily_ohlc(gold_hourly_series_job(spark, tables_dir))
+
+
+def feed_batch_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each landed batch's newest point lags its run stamp; late backfills flagged."""
+    return audits.feed_batch_lateness(_raw(spark, tables_dir))
+
+
+def item_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each item's average price per quality and market."""
+    return audits.item_price_changes(item_daily_prices_job(spark, tables_dir))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report jobs of :mod:`tidemark.jobs.reports`."""
 
+from tidemark.jobs.feeds_sql import GOLD_HOURLY_SERIES_SQL
 from tidemark.jobs.market_sql import MART_SQL, STAGED_FEED_SQL, _DUMP_ROWS_SQL
 
 # One row per observation of the mart, from its latest ingestion, with its number of copies.
@@ -90,3 +91,39 @@ JOIN (SELECT id, count(*) AS n_versions
       FROM (SELECT DISTINCT * FROM ({_DUMP_ROWS_SQL}) AS d WHERE id IS NOT NULL) AS u
       GROUP BY id) AS v USING (id)
 """
+
+# Daily open, high, low and close of the clean hourly gold series.
+GOLD_DAILY_OHLC_SQL = f"""
+SELECT CAST(hour AS DATE) AS day,
+       arg_min(price, hour) FILTER (WHERE price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, hour) FILTER (WHERE price IS NOT NULL) AS close,
+       count(*) AS hours, count(price) AS priced_hours, 24 - count(*) AS missing_hours
+FROM ({GOLD_HOURLY_SERIES_SQL}) AS g
+GROUP BY 1
+"""
+
+# Lag of each raw batch's newest point behind its stamp, late backfills flagged.
+FEED_BATCH_LATENESS_SQL = """
+SELECT ingestion_timestamp, rows, first_event, last_event, lag_hours, lag_hours > 48 AS is_late
+FROM (
+  SELECT ingestion_timestamp, count(*) AS rows,
+         min(TRY_CAST("timestamp" AS TIMESTAMP)) AS first_event,
+         max(TRY_CAST("timestamp" AS TIMESTAMP)) AS last_event,
+         (epoch(CAST(ingestion_timestamp AS TIMESTAMP)) - epoch(max(TRY_CAST("timestamp" AS TIMESTAMP)))) / 3600.0
+           AS lag_hours
+  FROM history_raw GROUP BY ingestion_timestamp
+) AS b
+"""
+
+# Day-over-day change of each series' average price.
+ITEM_PRICE_CHANGES_SQL = f"""
+SELECT item_id, quality, location, day, avg_price, prev_day, prev_avg_price,
+       CASE WHEN prev_avg_price <> 0 THEN avg_price / prev_avg_price - 1.0 END AS change
+FROM (
+  SELECT item_id, quality, location, day, avg_price,
+         lag(day) OVER w AS prev_day, lag(avg_price) OVER w AS prev_avg_price
+  FROM ({ITEM_DAILY_PRICES_SQL}) AS d
+  WINDOW w AS (PARTITION BY item_id, quality, location ORDER BY day)
+) AS c
+"""

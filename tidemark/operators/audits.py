@@ -141,3 +141,88 @@ def mart_day_summary(mart: DataFrame) -> DataFrame:
         F.coalesce(F.sum("item_amount"), F.lit(0)).cast("bigint").alias("item_amount"),
         F.coalesce(F.sum("silver_count"), F.lit(0)).cast("bigint").alias("silver_count"),
     )
+
+
+def gold_daily_ohlc(hourly: DataFrame) -> DataFrame:
+    """Daily open, high, low and close of the clean hourly gold series.
+
+    ``open``/``close`` are the prices of the first and last priced hours of
+    the UTC day; ``hours`` counts the hours present, ``priced_hours`` those
+    with a price, and ``missing_hours`` the hours of the day absent from
+    every response.
+    """
+    priced = F.col("price").isNotNull()
+    return (
+        hourly.groupBy(F.to_date("hour").alias("day"))
+        .agg(
+            F.min(F.when(priced, F.struct("hour", "price"))).alias("first"),
+            F.max(F.when(priced, F.struct("hour", "price"))).alias("last"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.count(F.lit(1)).alias("hours"),
+            F.count("price").alias("priced_hours"),
+        )
+        .select(
+            "day",
+            F.col("first.price").alias("open"),
+            "high",
+            "low",
+            F.col("last.price").alias("close"),
+            F.col("hours").cast("bigint").alias("hours"),
+            F.col("priced_hours").cast("bigint").alias("priced_hours"),
+            (F.lit(24) - F.col("hours")).cast("bigint").alias("missing_hours"),
+        )
+    )
+
+
+# A batch whose newest point is older than this many hours before its stamp is a late backfill.
+LATE_BATCH_HOURS = 48
+
+
+def feed_batch_lateness(raw: DataFrame, late_hours: int = LATE_BATCH_HOURS) -> DataFrame:
+    """Per landed batch: its stamp, the spread of event times it carries, and how
+    many hours its newest point lags the stamp; ``is_late`` marks backfill runs
+    whose newest point is more than ``late_hours`` older than the stamp."""
+    event = parse_instant("timestamp")
+    per_batch = raw.groupBy("ingestion_timestamp").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(event).alias("first_event"),
+        F.max(event).alias("last_event"),
+    )
+    stamp = parse_instant("ingestion_timestamp")
+    lag = (F.unix_timestamp(stamp) - F.unix_timestamp("last_event")) / F.lit(3600.0)
+    return per_batch.select(
+        "ingestion_timestamp",
+        F.col("rows").cast("bigint").alias("rows"),
+        "first_event",
+        "last_event",
+        lag.alias("lag_hours"),
+        (lag > late_hours).alias("is_late"),
+    )
+
+
+def item_price_changes(daily: DataFrame) -> DataFrame:
+    """Day-over-day change of the average price of each item, quality and market.
+
+    Input: :func:`item_daily_prices`.  ``prev_day``/``prev_avg_price`` come from
+    the series' previous traded day; ``change`` is the relative change (null
+    on the first day or when either price is null or the previous is 0).
+    The window is partitioned by series, so each window holds one series'
+    days, bounded by the calendar.
+    """
+    from pyspark.sql import Window
+
+    series = Window.partitionBy("item_id", "quality", "location").orderBy("day")
+    prev_price = F.lag("avg_price").over(series)
+    return daily.select(
+        "item_id",
+        "quality",
+        "location",
+        "day",
+        "avg_price",
+        F.lag("day").over(series).alias("prev_day"),
+        prev_price.alias("prev_avg_price"),
+    ).withColumn(
+        "change",
+        F.when(F.col("prev_avg_price") != 0, F.col("avg_price") / F.col("prev_avg_price") - 1.0),
+    )
