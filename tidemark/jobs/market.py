@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import dumps, feed
-from tidemark.operators.contract import ContractViolation
 from tidemark.plans import mart as mart_plan
 from tidemark.plans import staging
+from tidemark.schemas import STAGED_FEED
 from tidemark.session import new_run_folder, use_utc
 from tidemark.tables import read_table, spread
 
@@ -66,11 +66,10 @@ def incremental_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_staged_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """The staged table, or an empty one when nothing was staged (no folder was written)."""
     try:
         return staging.read_staged(spark, path)
-    except Exception:
-        from tidemark.schemas import STAGED_FEED
-
+    except AnalysisException:
         return spark.createDataFrame([], STAGED_FEED)
 
 

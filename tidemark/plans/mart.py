@@ -25,7 +25,8 @@ from tidemark.operators.dumps import (
 )
 from tidemark.functions.times import INSTANT_FORMAT
 from tidemark.operators.feed import conform_feed
-from tidemark.schemas import DUMP_HISTORY, MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
+from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
+from tidemark.session import new_run_folder
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
 
 # Upper bound on distinct ingestion days touched by one incremental build that
@@ -58,10 +59,28 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MART_DAY_COLUMN, F.to_date(F.col("ingestion_timestamp")))
 
 
+def _read_mart_with_day(spark: SparkSession, mart_root: str) -> DataFrame:
+    schema = StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType())])
+    return spark.read.schema(schema).parquet(mart_root)
+
+
 def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
     """The mart's rows in mart columns (the day folder column is dropped)."""
-    schema = StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType())])
-    return spark.read.schema(schema).parquet(mart_root).select(*MART_COLUMNS)
+    return _read_mart_with_day(spark, mart_root).select(*MART_COLUMNS)
+
+
+def newest_mart_stamp(spark: SparkSession, mart_root: str) -> DataFrame:
+    """One row: the mart's greatest non-null ``ingestion_timestamp`` (null when none).
+
+    The newest day comes from the day folders alone; only that day's files
+    are then read, so the cost does not grow with the mart's history.
+    """
+    mart = _read_mart_with_day(spark, mart_root)
+    newest_day = mart.agg(F.max(MART_DAY_COLUMN).alias("d")).first()["d"]
+    stamps = mart.where(F.col("ingestion_timestamp").isNotNull())
+    if newest_day is not None:
+        stamps = stamps.where(F.col(MART_DAY_COLUMN) == F.lit(newest_day))
+    return stamps.agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
 
 
 def watermark_path(mart_root: str) -> str:
@@ -71,11 +90,7 @@ def watermark_path(mart_root: str) -> str:
 
 def write_watermark(spark: SparkSession, mart_root: str) -> DataFrame:
     """Rewrite the one-row watermark table: the mart's greatest non-null stamp (null if none)."""
-    mart = read_mart(spark, mart_root)
-    newest = mart.where(F.col("ingestion_timestamp").isNotNull()).agg(
-        F.max("ingestion_timestamp").alias("ingestion_timestamp")
-    )
-    overwrite_dataset(newest.coalesce(1), watermark_path(mart_root))
+    overwrite_dataset(newest_mart_stamp(spark, mart_root).coalesce(1), watermark_path(mart_root))
     return read_watermark_table(spark, mart_root)
 
 
@@ -94,8 +109,8 @@ def mart_watermark(spark: SparkSession, mart_root: str) -> str | None:
     except AnalysisException:
         pass
     try:
-        row = read_mart(spark, mart_root).agg(
-            F.date_format(F.max("ingestion_timestamp"), INSTANT_FORMAT).alias("w")
+        row = newest_mart_stamp(spark, mart_root).select(
+            F.date_format("ingestion_timestamp", INSTANT_FORMAT).alias("w")
         ).first()
     except AnalysisException:
         return None
@@ -150,8 +165,6 @@ def mart_incremental(spark: SparkSession, staged_feed: DataFrame, mart_root: str
 
 def _carried_dump_rows(spark: SparkSession, mart_root: str, day: dt.date) -> DataFrame:
     """Dump rows of ``day`` copied aside, so the day can be rewritten without reading itself."""
-    from tidemark.session import new_run_folder
-
     held = new_run_folder(spark, "carried-dump-rows")
     current = read_mart(spark, mart_root).where(
         (F.to_date("ingestion_timestamp") == F.lit(day))
@@ -159,7 +172,3 @@ def _carried_dump_rows(spark: SparkSession, mart_root: str, day: dt.date) -> Dat
     )
     overwrite_dataset(current, held)
     return with_day(spark.read.schema(MART).parquet(held))
-
-
-def dump_schema_columns() -> list[str]:
-    return [f.name for f in DUMP_HISTORY.fields]
