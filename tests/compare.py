@@ -1,4 +1,4 @@
-"""Bag comparison of a Spark result with a DuckDB reference query over the same tables."""
+"""Bag comparison of a Spark result with a DuckDB query stating the expected result over the same tables."""
 
 from __future__ import annotations
 
@@ -72,6 +72,6 @@ def assert_same_bag(df, con, sql: str, columns: bool = True) -> None:
     missing = d_rows - s_rows
     extra = s_rows - d_rows
     assert not missing and not extra, (
-        f"{sum(missing.values())} reference rows missing, {sum(extra.values())} unexpected; "
+        f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}"
     )

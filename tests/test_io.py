@@ -214,3 +214,16 @@ def test_fetch_fails_on_http_error_and_long_urls(spark):
     long = spark.createDataFrame([("X" * 5000, "d", "e")], "items string, date string, end_date string")
     with pytest.raises((PySparkException, Py4JJavaError, FetchError)):
         fetch_responses(history_request_urls(long, "example.invalid"), FakeTransport()).collect()
+
+
+@pytest.mark.parametrize(
+    "pattern,root",
+    [
+        ("root/*.parquet", "root"),
+        ("root/ingestion_timestamp=*/*.parquet", "root"),
+        ("gs://bucket/name/*.parquet", "gs://bucket/name"),
+        ("root/plain", "root/plain"),
+    ],
+)
+def test_wildcard_root(pattern, root):
+    assert tables.wildcard_root(pattern) == root

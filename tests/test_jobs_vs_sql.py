@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared as a bag of rows with DuckDB over the same tables."""
+"""Every job with expected-result SQL, compared as a bag of rows with DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -68,11 +68,11 @@ def duck_small(small_dir):
     return duck_connection(small_dir)
 
 
-@pytest.mark.parametrize("job,reference", WRITING, ids=[c[0].__name__ for c in WRITING])
-def test_writing_job_matches_sql(spark, tiny_dir, duck_tiny, job, reference):
-    assert_same_bag(job(spark, tiny_dir), duck_tiny, reference)
+@pytest.mark.parametrize("job,expected_sql", WRITING, ids=[c[0].__name__ for c in WRITING])
+def test_writing_job_matches_sql(spark, tiny_dir, duck_tiny, job, expected_sql):
+    assert_same_bag(job(spark, tiny_dir), duck_tiny, expected_sql)
 
 
-@pytest.mark.parametrize("job,reference", READING, ids=[c[0].__name__ for c in READING])
-def test_reading_job_matches_sql(spark, small_dir, duck_small, job, reference):
-    assert_same_bag(job(spark, small_dir), duck_small, reference)
+@pytest.mark.parametrize("job,expected_sql", READING, ids=[c[0].__name__ for c in READING])
+def test_reading_job_matches_sql(spark, small_dir, duck_small, job, expected_sql):
+    assert_same_bag(job(spark, small_dir), duck_small, expected_sql)

@@ -61,9 +61,12 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
 
 
 def wildcard_root(source_pattern: str) -> str:
-    """The folder part of a source pattern: its text before the first ``*``, without trailing ``/``."""
-    root = source_pattern.split("*", 1)[0]
-    return root.rstrip("/") if root.rstrip("/") else root
+    """The folder a source pattern starts from: the text before its first ``*``, cut back
+    to the last whole folder (``root/key=*/*.parquet`` gives ``root``)."""
+    head = source_pattern.split("*", 1)[0]
+    if "*" in source_pattern and not head.endswith("/"):
+        head = head.rsplit("/", 1)[0] + "/" if "/" in head else ""
+    return head.rstrip("/") or head
 
 
 def external_table_partitioned(

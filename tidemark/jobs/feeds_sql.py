@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs of :mod:`tidemark.jobs.feeds`."""
+"""Expected-result SQL (DuckDB dialect) for the feed jobs of :mod:`tidemark.jobs.feeds`."""
 
 _HISTORY_BODY = (
     '[{"location": "VARCHAR", "item_id": "VARCHAR", "quality": "BIGINT", '

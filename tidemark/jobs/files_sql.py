@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sink jobs of :mod:`tidemark.jobs.files`."""
+"""Expected-result SQL (DuckDB dialect) for the sink jobs of :mod:`tidemark.jobs.files`."""
 
 # The raw feed read back after two replacing writes: one copy.
 PARQUET_OVERWRITE_SINK_SQL = "SELECT * FROM history_raw"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing jobs of :mod:`tidemark.jobs.lake`."""
+"""Expected-result SQL (DuckDB dialect) for the listing jobs of :mod:`tidemark.jobs.lake`."""
 
 _SEGMENTS = "list_filter(string_split(path, '/'), lambda s: contains(s, '='))"
 _LAST_SEGMENTS = (

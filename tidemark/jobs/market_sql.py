@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed, dump and mart jobs.
+"""Expected-result SQL (DuckDB dialect) for the feed, dump and mart jobs.
 
 Each constant states what one job of :mod:`tidemark.jobs.market` returns,
 written directly over the input tables (``history_raw``, ``dump_lines``) as

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs of :mod:`tidemark.jobs.reports`."""
+"""Expected-result SQL (DuckDB dialect) for the report jobs of :mod:`tidemark.jobs.reports`."""
 
 from tidemark.jobs.feeds_sql import GOLD_HOURLY_SERIES_SQL
 from tidemark.jobs.market_sql import MART_SQL, STAGED_FEED_SQL, _DUMP_ROWS_SQL
