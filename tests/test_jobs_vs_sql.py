@@ -76,3 +76,28 @@ def test_writing_job_matches_sql(spark, tiny_dir, duck_tiny, job, expected_sql):
 @pytest.mark.parametrize("job,expected_sql", READING, ids=[c[0].__name__ for c in READING])
 def test_reading_job_matches_sql(spark, small_dir, duck_small, job, expected_sql):
     assert_same_bag(job(spark, small_dir), duck_small, expected_sql)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd table set")
+    return path
+
+
+@pytest.mark.parametrize("job,expected_sql", READING, ids=[c[0].__name__ for c in READING])
+def test_reading_job_on_odd_tables(spark, odd_dir, job, expected_sql):
+    """Nulls, repeated rows and repeated keys: the same answers as the SQL."""
+    assert_same_bag(job(spark, odd_dir), duck_connection(odd_dir), expected_sql)
+
+
+def test_staging_rejects_odd_tables(spark, odd_dir):
+    from tidemark.operators.contract import ContractViolation
+
+    with pytest.raises(ContractViolation):
+        market.incremental_stage_job(spark, odd_dir)
