@@ -38,12 +38,16 @@ def floor_instant() -> Column:
     return F.lit(FLOOR_STAMP).try_cast("timestamp")
 
 
+# Start of the task error raised for a value that does not convert.
+CONVERSION_ERROR = "cannot convert "
+
+
 def strict(converted: Column, original: Column | str, what: str) -> Column:
     """``converted``, but fail the task when a non-null ``original`` did not convert."""
     original = _col(original)
     return F.when(
         original.isNotNull() & converted.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot convert {what}: "), original.cast("string"))),
+        F.raise_error(F.concat(F.lit(f"{CONVERSION_ERROR}{what}: "), original.cast("string"))),
     ).otherwise(converted)
 
 

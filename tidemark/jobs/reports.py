@@ -4,21 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.market import _raw, build_full_mart, dump_to_table_job
+from tidemark.jobs.market import _lines, _raw
 from tidemark.operators import audits
+from tidemark.operators.contract import require_non_null
+from tidemark.operators.feed import staging_cast
 from tidemark.plans import mart as mart_plan
 from tidemark.plans import staging
-from tidemark.session import new_run_folder
 
-
-def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart_plan.read_mart(spark, build_full_mart(spark, tables_dir))
+# The reports read the mart or the staged feed.  Over bare input tables they
+# use the rows a full build would write, computed in the same plan: the raw
+# feed is cast and held to the staging contract row by row (a breach fails the
+# report as it would fail the build), and the dump is parsed with its
+# field-count check.
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = new_run_folder(spark, "staging")
-    staging.incremental_stage(spark, _raw(spark, tables_dir), f"{root}/history_stage")
-    return staging.read_staged(spark, f"{root}/history_stage")
+    return require_non_null(staging_cast(_raw(spark, tables_dir)))
+
+
+def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.parse_dump(_lines(spark, tables_dir)).drop("line_id", "tuple_no")
+
+
+def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_plan.mart_rows(_staged(spark, tables_dir), _dump(spark, tables_dir))
 
 
 def mart_latest_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +57,7 @@ def raw_batch_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dump_duplicate_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump record ids stored more than once, with their number of versions."""
-    return audits.dump_duplicate_ids(dump_to_table_job(spark, tables_dir))
+    return audits.dump_duplicate_ids(_dump(spark, tables_dir))
 
 
 def gold_daily_ohlc_job(spark: SparkSession, tables_dir: str) -> DataFrame:

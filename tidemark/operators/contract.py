@@ -1,20 +1,32 @@
 """The staging data contract: an exact column set and no nulls in required columns.
 
-The check is one aggregate pass (a null count per column plus the row
-count); only that one-row result reaches the driver.  Callers run it before
-any write so that a violation leaves storage untouched.
+Two ways to hold a frame to it:
+
+* :func:`check_contract` / :func:`enforce_contract` / :func:`contract_report`
+  count nulls per column in one aggregate pass; only that one-row result
+  reaches the driver.  Use it for a report, or to fail before a write.
+* :func:`require_non_null` checks inside the write itself: a null fails the
+  task that meets it, the job aborts and Spark's commit protocol publishes
+  nothing.  This holds the contract in the same pass that writes, so large
+  batches are read once.  :func:`contract_errors` turns such a failure back
+  into :class:`ContractViolation`.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from tidemark.functions.times import CONVERSION_ERROR
 from tidemark.schemas import STAGED_FEED_COLUMNS
 
+# Start of the task error raised for a null in a required column.
+NULL_ERROR = "contract violation: null value in required column "
+
 REPORT_SCHEMA = StructType(
     [
         StructField("column_name", StringType()),
@@ -100,3 +112,31 @@ def enforce_contract(df: DataFrame, required: list[str] = STAGED_FEED_COLUMNS) -
     if not result.ok:
         raise ContractViolation(result.describe())
     return result
+
+
+def require_non_null(df: DataFrame, required: list[str] = STAGED_FEED_COLUMNS) -> DataFrame:
+    """``df`` unchanged, but a null in any ``required`` column fails the task that meets it."""
+
+    def guarded(c: str):
+        return (
+            F.when(F.col(c).isNull(), F.raise_error(F.lit(NULL_ERROR + c))).otherwise(F.col(c)).alias(c)
+        )
+
+    return df.select(*[guarded(c) if c in required else F.col(c) for c in df.columns])
+
+
+@contextmanager
+def contract_errors():
+    """Re-raise a job failure caused by a null or unconvertible value as :class:`ContractViolation`."""
+    try:
+        yield
+    except ContractViolation:
+        raise
+    except Exception as err:
+        text = str(err)
+        for marker in (NULL_ERROR, CONVERSION_ERROR):
+            if marker in text:
+                start = text.index(marker)
+                detail = text[start : start + 200].splitlines()[0]
+                raise ContractViolation(detail) from err
+        raise

@@ -12,7 +12,12 @@ from pyspark.sql.utils import AnalysisException
 
 from tidemark.catalog.tables import external_table, external_table_partitioned
 from tidemark.functions.times import FLOOR_STAMP, INSTANT_FORMAT
-from tidemark.operators.contract import ContractViolation, column_set_difference, enforce_contract
+from tidemark.operators.contract import (
+    ContractViolation,
+    column_set_difference,
+    contract_errors,
+    require_non_null,
+)
 from tidemark.operators.dumps import bad_tuple_count, explode_tokens, statement_filter, typed_columns
 from tidemark.operators.feed import stamp_after, stamp_at_or_after, staging_cast
 from tidemark.schemas import DUMP_HISTORY, RAW_FEED_COLUMNS, STAGED_FEED, STAMP_COLUMN
@@ -58,21 +63,28 @@ def _new_rows(raw: DataFrame, predicate) -> DataFrame:
     return raw.where(predicate | (parsed.isNull() & F.col(STAMP_COLUMN).isNotNull()))
 
 
-def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append") -> int:
-    """Validate ``staged`` in one pass, then write it partitioned by run stamp.
+def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append") -> bool:
+    """Write ``staged`` partitioned by run stamp, holding it to the contract in the same pass.
 
-    Raises :class:`ContractViolation` (and writes nothing) on any null; a
-    value that does not convert fails inside the check.  Returns the rows
-    written; with none, nothing is written.
+    A null or unconvertible value fails the write job, which then publishes
+    nothing, and surfaces as :class:`ContractViolation`.  With no rows
+    nothing is written (a probe reads at most one row).  Returns whether
+    anything was written.
     """
-    result = enforce_contract(staged)
-    if result.rows == 0:
-        return 0
-    if mode == "replace_stamps":
-        overwrite_partitions(staged, staging_root, [STAMP_COLUMN])
-    else:
-        write_partitioned(staged, staging_root, [STAMP_COLUMN], mode="append")
-    return result.rows
+    if staged.isEmpty():
+        return False
+    checked = require_non_null(staged)
+    with contract_errors():
+        if mode == "replace_stamps":
+            overwrite_partitions(checked, staging_root, [STAMP_COLUMN])
+        else:
+            write_partitioned(checked, staging_root, [STAMP_COLUMN], mode="append")
+    return True
+
+
+def _staged_rows_since(spark: SparkSession, staging_root: str, predicate) -> int:
+    # Stamp folders are pruned and Parquet row counts come from file footers.
+    return read_staged(spark, staging_root).where(predicate).count()
 
 
 def register_staging(spark: SparkSession, staging_root: str, table_name: str | None) -> None:
@@ -95,15 +107,16 @@ def incremental_stage(
     The watermark is the newest stamp already staged (the floor
     ``0001-01-01T00:00:00Z`` when staging is empty).  New rows are raw rows
     whose stamp is strictly above it.  The raw column set must be exactly
-    the seven feed columns; rows are cast, checked for nulls and appended by
-    run stamp.  Any breach fails the run before anything is written; with no
-    new batch nothing is written.  The staged table is registered after
-    every run.
+    the seven feed columns (checked before any data is read); rows are cast,
+    checked for nulls and appended by run stamp in one pass, and any breach
+    fails the job so that nothing is published.  With no new batch nothing
+    is written.  The staged table is registered after every run.
     """
     _check_raw_columns(raw)
     watermark = staged_watermark(spark, staging_root)
-    new = _new_rows(raw, stamp_after(STAMP_COLUMN, watermark or FLOOR_STAMP))
-    written = stage_batches(staging_cast(new), staging_root)
+    newer = stamp_after(STAMP_COLUMN, watermark or FLOOR_STAMP)
+    wrote = stage_batches(staging_cast(_new_rows(raw, newer)), staging_root)
+    written = _staged_rows_since(spark, staging_root, newer) if wrote else 0
     register_staging(spark, staging_root, table_name)
     return StageResult(watermark=watermark, rows_written=written)
 
@@ -123,8 +136,9 @@ def stage_replay_from_stamp(
     replay leaves staging as it was.  Replaying twice gives the same table.
     """
     _check_raw_columns(raw)
-    new = _new_rows(raw, stamp_at_or_after(STAMP_COLUMN, replay_from))
-    written = stage_batches(staging_cast(new), staging_root, mode="replace_stamps")
+    since = stamp_at_or_after(STAMP_COLUMN, replay_from)
+    wrote = stage_batches(staging_cast(_new_rows(raw, since)), staging_root, mode="replace_stamps")
+    written = _staged_rows_since(spark, staging_root, since) if wrote else 0
     register_staging(spark, staging_root, table_name)
     return StageResult(watermark=None, rows_written=written)
 

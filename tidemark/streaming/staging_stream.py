@@ -13,24 +13,11 @@ value fails the query.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.contract import require_non_null
 from tidemark.operators.feed import staging_cast
-from tidemark.schemas import RAW_FEED, STAGED_FEED_COLUMNS, STAMP_COLUMN
-
-
-def _required(column: str) -> Column:
-    return (
-        F.when(F.col(column).isNull(), F.raise_error(F.lit(f"null value in required column {column}")))
-        .otherwise(F.col(column))
-        .alias(column)
-    )
-
-
-def reject_nulls(df: DataFrame, columns: list[str] = STAGED_FEED_COLUMNS) -> DataFrame:
-    """``df`` unchanged, but any null in ``columns`` fails the task that meets it."""
-    return df.select(*[_required(c) if c in columns else F.col(c) for c in df.columns])
+from tidemark.schemas import RAW_FEED, STAMP_COLUMN
 
 
 def staged_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,7 +25,7 @@ def staged_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RAW_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reject_nulls(staging_cast(reader.parquet(raw_root)))
+    return require_non_null(staging_cast(reader.parquet(raw_root)))
 
 
 def run_stage_stream(
