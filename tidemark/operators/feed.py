@@ -47,6 +47,7 @@ def stamp_after(stamp: Column | str, watermark: dt.datetime | str | None) -> Col
 
 
 def stamp_at_or_after(stamp: Column | str, start: dt.datetime | str) -> Column:
+    """Predicate: the run stamp, read as a UTC instant, is at or after ``start`` (a literal)."""
     stamp = F.col(stamp) if isinstance(stamp, str) else stamp
     return parse_instant(stamp) >= _instant_literal(start)
 
