@@ -152,3 +152,16 @@ def test_empty_mart_watermark_is_null(spark, scratch):
     empty = spark.createDataFrame([], staging_cast(raw_df(spark)).schema)
     mart_plan.mart_full_refresh(spark, empty, _dump(spark).limit(0), f"{scratch}/mart")
     assert [r.ingestion_timestamp for r in mart_plan.read_watermark_table(spark, f"{scratch}/mart").collect()] == [None]
+
+
+def test_registered_tables(spark, scratch):
+    stage_root, mart_root = f"{scratch}/stage", f"{scratch}/mart"
+    staging.incremental_stage(spark, raw_df(spark), stage_root, table_name="stage_registered_t")
+    staged = spark.table("stage_registered_t")
+    assert dict(staged.dtypes)["ingestion_timestamp"] == "timestamp" and staged.count() == 5
+    empty = spark.createDataFrame([], staged.schema)
+    mart_plan.mart_full_refresh(spark, empty, _dump(spark).limit(0), mart_root, table_name="mart_registered_t")
+    assert spark.table("mart_registered_t").count() == 0
+    mart_plan.mart_full_refresh(spark, staged, _dump(spark), mart_root, table_name="mart_registered_t")
+    assert spark.table("mart_registered_t").count() == 7
+    assert spark.table("mart_registered_t__watermark").count() == 1

@@ -70,29 +70,40 @@ def wildcard_root(source_pattern: str) -> str:
 
 
 def external_table_partitioned(
-    spark: SparkSession, name: str, source_pattern: str, fmt: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    source_pattern: str,
+    fmt: str = "parquet",
+    partition_types: dict[str, str] | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Create or replace an external table over ``key=value`` folders.
 
     Partition columns are discovered in the folders below the text before
     the first ``*`` of ``source_pattern`` and typed as text, so stamps and
-    zero-padded numbers stay as written.  Every existing partition is made
-    visible right away; rerunning after new folders appear shows them too.
+    zero-padded numbers stay as written (``partition_types`` may type named
+    keys otherwise, e.g. ``{"ingestion_timestamp": "timestamp"}``).  Every
+    existing partition is made visible right away; rerunning after new
+    folders appear shows them too.  With ``schema`` (all columns, folder keys
+    last, as named in ``partition_types``) nothing is discovered, so the
+    folder may even be empty.
     """
     source = resolve_format(fmt)
     location = wildcard_root(source_pattern)
     _drop_external(spark, name)
-    # Discover the layout once (schema and which columns come from folders) ...
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:t) USING {source} LOCATION :loc",
-        args={"t": name, "loc": location},
-    )
-    columns = spark.catalog.listColumns(name)
-    partitions = [c.name for c in columns if c.isPartition]
-    schema = spark.table(name).schema
-    spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": name})
+    if schema is not None:
+        partitions = [f.name for f in schema.fields if f.name in (partition_types or {})]
+    else:
+        # Discover the layout once (schema and which columns come from folders) ...
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:t) USING {source} LOCATION :loc",
+            args={"t": name, "loc": location},
+        )
+        partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+        schema = spark.table(name).schema
+        spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": name})
     # ... then declare it with the folder keys as text and register every folder.
-    ddl = _schema_ddl(schema, {p: "string" for p in partitions})
+    ddl = _schema_ddl(schema, {p: (partition_types or {}).get(p, "string") for p in partitions})
     partition_clause = ""
     if partitions:
         partition_clause = "PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partitions) + ")"

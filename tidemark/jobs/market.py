@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 from tidemark.operators import dumps, feed
 from tidemark.plans import mart as mart_plan
 from tidemark.plans import staging
-from tidemark.schemas import STAGED_FEED
+from tidemark.schemas import MART_COLUMNS, STAGED_FEED
 from tidemark.session import new_run_folder, use_utc
 from tidemark.tables import read_table, spread
 
@@ -58,11 +58,19 @@ def conform_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.conform_feed(feed.staging_cast(_raw(spark, tables_dir)))
 
 
+def _table_name(run_folder: str, base: str) -> str:
+    """A catalog name unique to the run (the run folder's suffix)."""
+    return f"{base}_{run_folder.rsplit('-', 1)[-1]}"
+
+
 def incremental_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage every raw batch into an empty staging folder and return the staged table."""
+    """Stage every raw batch into an empty staging folder and return the registered staged table."""
     root = new_run_folder(spark, "staging")
-    staging.incremental_stage(spark, _raw(spark, tables_dir), f"{root}/history_stage")
-    return _read_staged_or_empty(spark, f"{root}/history_stage")
+    name = _table_name(root, "history_stage")
+    staging.incremental_stage(spark, _raw(spark, tables_dir), f"{root}/history_stage", table_name=name)
+    if not spark.catalog.tableExists(name):
+        return spark.createDataFrame([], STAGED_FEED)
+    return spark.table(name)
 
 
 def _read_staged_or_empty(spark: SparkSession, path: str) -> DataFrame:
@@ -122,8 +130,9 @@ def conform_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_to_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the staged dump folder from all dump lines and return the registered table."""
     root = new_run_folder(spark, "dump")
-    staging.dump_to_table(spark, _lines(spark, tables_dir), f"{root}/market_history")
-    return staging.read_staged_dump(spark, f"{root}/market_history")
+    name = _table_name(root, "market_history")
+    staging.dump_to_table(spark, _lines(spark, tables_dir), f"{root}/market_history", table_name=name)
+    return spark.table(name)
 
 
 def union_all_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,25 +146,26 @@ def union_all_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_full_mart(spark: SparkSession, tables_dir: str, root: str | None = None) -> str:
     """Stage all feed batches, rebuild the dump table and fully refresh the mart.
 
-    Returns the mart folder.  Staging is checked before anything is written,
-    so a contract breach leaves no mart behind.
+    Returns the mart's catalog name (the mart and its watermark table are
+    registered).  A staging failure happens before the mart is touched.
     """
     root = root or new_run_folder(spark, "mart")
     staging_root, dump_root, mart_root = f"{root}/history_stage", f"{root}/market_history", f"{root}/mart"
     staging.incremental_stage(spark, _raw(spark, tables_dir), staging_root)
     staging.dump_to_table(spark, _lines(spark, tables_dir), dump_root)
     staged = _read_staged_or_empty(spark, staging_root)
-    mart_plan.mart_full_refresh(spark, staged, staging.read_staged_dump(spark, dump_root), mart_root)
-    return mart_root
+    name = _table_name(root, "market_price_mart")
+    mart_plan.mart_full_refresh(spark, staged, staging.read_staged_dump(spark, dump_root), mart_root, table_name=name)
+    return name
 
 
 def mart_full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mart after a full refresh from all feed batches and the whole dump."""
-    return mart_plan.read_mart(spark, build_full_mart(spark, tables_dir))
+    """The registered mart after a full refresh from all feed batches and the whole dump."""
+    return spark.table(build_full_mart(spark, tables_dir)).select(*MART_COLUMNS)
 
 
 def watermark_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The one-row watermark table written beside a fully refreshed mart."""
-    return mart_plan.read_watermark_table(spark, build_full_mart(spark, tables_dir))
+    """The one-row watermark table registered beside a fully refreshed mart."""
+    return spark.table(mart_plan.watermark_table_name(build_full_mart(spark, tables_dir)))
 
 

@@ -23,6 +23,7 @@ from tidemark.operators.dumps import (
     distinct_observations,
     granularity_filter,
 )
+from tidemark.catalog.tables import external_table, external_table_partitioned
 from tidemark.functions.times import INSTANT_FORMAT
 from tidemark.operators.feed import conform_feed
 from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
@@ -117,15 +118,42 @@ def mart_watermark(spark: SparkSession, mart_root: str) -> str | None:
     return row["w"]
 
 
-def mart_full_refresh(spark: SparkSession, staged_feed: DataFrame, staged_dump: DataFrame, mart_root: str) -> None:
+def register_mart(spark: SparkSession, mart_root: str, table_name: str | None) -> None:
+    """Register the mart (day folders typed as dates) and, beside it, its watermark table."""
+    if not table_name:
+        return
+    external_table_partitioned(
+        spark,
+        table_name,
+        f"{mart_root}/*.parquet",
+        partition_types={MART_DAY_COLUMN: "date"},
+        schema=StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType())]),
+    )
+    external_table(spark, watermark_table_name(table_name), watermark_path(mart_root))
+
+
+def watermark_table_name(table_name: str) -> str:
+    """The watermark table is named after the mart: ``<mart>__watermark``."""
+    return f"{table_name}__watermark"
+
+
+def mart_full_refresh(
+    spark: SparkSession,
+    staged_feed: DataFrame,
+    staged_dump: DataFrame,
+    mart_root: str,
+    table_name: str | None = None,
+) -> None:
     """First or forced build: replace the whole mart, then rewrite its watermark table.
 
     The only wide steps are the dump's distinct (partial aggregate first) and
-    the rebalance that gathers each ingestion day into few files.
+    the rebalance that gathers each ingestion day into few files.  With
+    ``table_name`` the mart and its watermark are registered in the catalog.
     """
     rows = with_day(mart_rows(staged_feed, staged_dump))
     write_partitioned(rows, mart_root, [MART_DAY_COLUMN], mode="overwrite")
     write_watermark(spark, mart_root)
+    register_mart(spark, mart_root, table_name)
 
 
 @dataclass(frozen=True)
@@ -134,7 +162,9 @@ class IncrementalResult:
     days_rebuilt: list[dt.date]
 
 
-def mart_incremental(spark: SparkSession, staged_feed: DataFrame, mart_root: str) -> IncrementalResult:
+def mart_incremental(
+    spark: SparkSession, staged_feed: DataFrame, mart_root: str, table_name: str | None = None
+) -> IncrementalResult:
     """Later build: rebuild every ingestion day that gets staged rows newer than the mart.
 
     Days are rebuilt in full from ``staged_feed`` so that earlier batches of
@@ -160,6 +190,7 @@ def mart_incremental(spark: SparkSession, staged_feed: DataFrame, mart_root: str
         rows = rows.unionByName(_carried_dump_rows(spark, mart_root, dump_day))
     overwrite_partitions(rows, mart_root, [MART_DAY_COLUMN])
     write_watermark(spark, mart_root)
+    register_mart(spark, mart_root, table_name)
     return IncrementalResult(watermark, days)
 
 

@@ -90,7 +90,9 @@ def _staged_rows_since(spark: SparkSession, staging_root: str, predicate) -> int
 def register_staging(spark: SparkSession, staging_root: str, table_name: str | None) -> None:
     if table_name:
         try:
-            external_table_partitioned(spark, table_name, f"{staging_root}/*.parquet")
+            external_table_partitioned(
+                spark, table_name, f"{staging_root}/*.parquet", partition_types={STAMP_COLUMN: "timestamp"}
+            )
         except AnalysisException:
             # Nothing staged yet: there is no folder to put a table over.
             pass
