@@ -165,3 +165,11 @@ def test_registered_tables(spark, scratch):
     mart_plan.mart_full_refresh(spark, staged, _dump(spark), mart_root, table_name="mart_registered_t")
     assert spark.table("mart_registered_t").count() == 7
     assert spark.table("mart_registered_t__watermark").count() == 1
+
+
+def test_registering_empty_staging(spark, scratch):
+    root = f"{scratch}/stage"
+    staging.incremental_stage(spark, raw_df(spark).limit(0), root, table_name="stage_empty_t")
+    assert not os.path.exists(root) or not any(f.startswith("ingestion_timestamp=") for f in os.listdir(root))
+    if spark.catalog.tableExists("stage_empty_t"):
+        assert spark.table("stage_empty_t").count() == 0

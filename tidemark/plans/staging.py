@@ -21,6 +21,7 @@ from tidemark.operators.contract import (
 from tidemark.operators.dumps import bad_tuple_count, explode_tokens, statement_filter, typed_columns
 from tidemark.operators.feed import stamp_after, stamp_at_or_after, staging_cast
 from tidemark.schemas import DUMP_HISTORY, RAW_FEED_COLUMNS, STAGED_FEED, STAMP_COLUMN
+from tidemark.session import path_exists
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
 from tidemark.tables import spread
 
@@ -88,14 +89,15 @@ def _staged_rows_since(spark: SparkSession, staging_root: str, predicate) -> int
 
 
 def register_staging(spark: SparkSession, staging_root: str, table_name: str | None) -> None:
-    if table_name:
-        try:
-            external_table_partitioned(
-                spark, table_name, f"{staging_root}/*.parquet", partition_types={STAMP_COLUMN: "timestamp"}
-            )
-        except AnalysisException:
-            # Nothing staged yet: there is no folder to put a table over.
-            pass
+    """(Re-)register the staged table over its folder; nothing to register before the first batch."""
+    if table_name and path_exists(spark, staging_root):
+        external_table_partitioned(
+            spark,
+            table_name,
+            f"{staging_root}/*.parquet",
+            partition_types={STAMP_COLUMN: "timestamp"},
+            schema=STAGED_FEED,
+        )
 
 
 def incremental_stage(
