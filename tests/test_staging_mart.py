@@ -173,3 +173,23 @@ def test_registering_empty_staging(spark, scratch):
     assert not os.path.exists(root) or not any(f.startswith("ingestion_timestamp=") for f in os.listdir(root))
     if spark.catalog.tableExists("stage_empty_t"):
         assert spark.table("stage_empty_t").count() == 0
+
+
+def test_incremental_build_keeps_dump_rows_of_a_rebuilt_day(spark, scratch):
+    # Made-up batch landing on the dump's own ingestion day.
+    stage_root, mart_root = f"{scratch}/stage", f"{scratch}/mart"
+    late = [(2, 10, "2020-08-28T00:00:00", "L", "ITEM_9", 1, "2020-08-29T20:00:00Z")]
+    staging.incremental_stage(spark, raw_df(spark, RAW_ROWS[:1]), stage_root)
+    mart_plan.mart_full_refresh(spark, staging.read_staged(spark, stage_root), _dump(spark), mart_root)
+    staging.incremental_stage(spark, raw_df(spark, late + RAW_ROWS[:1]), stage_root)
+    # The late batch is older than the mart's newest stamp, so the watermark skips it.
+    assert mart_plan.mart_incremental(spark, staging.read_staged(spark, stage_root), mart_root).days_rebuilt == []
+    fresh_stage, fresh_mart = f"{scratch}/stage2", f"{scratch}/mart2"
+    staging.incremental_stage(spark, raw_df(spark, [RAW_ROWS[0][:6] + ("2020-08-29T06:00:00Z",)]), fresh_stage)
+    mart_plan.mart_full_refresh(spark, staging.read_staged(spark, fresh_stage), _dump(spark), fresh_mart)
+    staging.incremental_stage(spark, raw_df(spark, late), fresh_stage)
+    result = mart_plan.mart_incremental(spark, staging.read_staged(spark, fresh_stage), fresh_mart)
+    assert result.days_rebuilt == [dt.date(2020, 8, 29)]
+    rows = mart_plan.read_mart(spark, fresh_mart).collect()
+    assert len(rows) == 2 + 2
+    assert sum(1 for r in rows if r.ingestion_timestamp == dt.datetime(2020, 8, 29, 11, 11, 11)) == 2

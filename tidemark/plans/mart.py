@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.catalog.tables import external_table, external_table_partitioned
+from tidemark.functions.times import INSTANT_FORMAT
 from tidemark.operators.dumps import (
     DUMP_INGESTION_STAMP,
     conform_dump,
     distinct_observations,
     granularity_filter,
 )
-from tidemark.catalog.tables import external_table, external_table_partitioned
-from tidemark.functions.times import INSTANT_FORMAT
 from tidemark.operators.feed import conform_feed
 from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
 from tidemark.session import new_run_folder
@@ -197,9 +197,9 @@ def mart_incremental(
 def _carried_dump_rows(spark: SparkSession, mart_root: str, day: dt.date) -> DataFrame:
     """Dump rows of ``day`` copied aside, so the day can be rewritten without reading itself."""
     held = new_run_folder(spark, "carried-dump-rows")
-    current = read_mart(spark, mart_root).where(
-        (F.to_date("ingestion_timestamp") == F.lit(day))
+    current = _read_mart_with_day(spark, mart_root).where(
+        (F.col(MART_DAY_COLUMN) == F.lit(day))
         & (F.col("ingestion_timestamp") == F.lit(DUMP_INGESTION_STAMP).try_cast("timestamp"))
     )
-    overwrite_dataset(current, held)
+    overwrite_dataset(current.select(*MART_COLUMNS), held)
     return with_day(spark.read.schema(MART).parquet(held))
