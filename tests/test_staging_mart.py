@@ -193,3 +193,21 @@ def test_incremental_build_keeps_dump_rows_of_a_rebuilt_day(spark, scratch):
     rows = mart_plan.read_mart(spark, fresh_mart).collect()
     assert len(rows) == 2 + 2
     assert sum(1 for r in rows if r.ingestion_timestamp == dt.datetime(2020, 8, 29, 11, 11, 11)) == 2
+
+
+def test_pipeline_runs_full_then_incremental(spark, scratch):
+    from tidemark.plans.pipeline import LakeLayout, run
+
+    layout = LakeLayout(f"{scratch}/lake")
+    lines = spark.createDataFrame(
+        [(1, "INSERT INTO `market_history` VALUES (1,5,500,'ITEM_1',1003,1,'2020-01-01 06:00:00',6);")],
+        "line_id long, value string",
+    )
+    first = run(spark, raw_df(spark, RAW_ROWS[:3]), layout, dump_lines=lines, table_prefix="pipe_")
+    assert first.full_refresh and first.staged_rows == 3
+    second = run(spark, raw_df(spark), layout, table_prefix="pipe_")
+    assert not second.full_refresh and second.staged_rows == 2
+    assert second.days_rebuilt == [dt.date(2024, 1, 7), dt.date(2024, 1, 8)]
+    assert spark.table("pipe_market_price").count() == 5 + 1
+    third = run(spark, raw_df(spark), layout, table_prefix="pipe_")
+    assert third.staged_rows == 0 and third.days_rebuilt == []

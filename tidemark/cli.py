@@ -3,6 +3,8 @@
     python -m tidemark list
     python -m tidemark run mart_full_refresh /data/tables --output /data/out/mart
     python -m tidemark run item_daily_prices /data/tables --show 20
+    python -m tidemark pipeline --raw /lake/raw/history_feed --lake /lake \
+        [--dump-glob '/lake/raw/dumps/*/*.sql'] [--full-refresh] [--table-prefix market_]
 
 The session comes from ``spark-submit`` settings (or local mode when run
 directly); set ``spark.checkpoint.dir`` to a shared folder on a cluster.
@@ -16,7 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import feeds, files, lake, market, reports
+from tidemark.plans import pipeline
+from tidemark.schemas import RAW_FEED, STAMP_COLUMN, without
 from tidemark.session import build_session
+from tidemark.sources.files import dump_text_scan, partitioned_parquet_scan
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "staging_cast": market.staging_cast_job,
@@ -76,7 +81,20 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    pipe = sub.add_parser("pipeline", help="stage new raw batches and build the mart")
+    pipe.add_argument("--raw", required=True, help="raw zone root with ingestion_timestamp=<stamp> folders")
+    pipe.add_argument("--lake", required=True, help="root under which staging and the mart live")
+    pipe.add_argument("--dump-glob", help="SQL dump files to rebuild the staged dump from (forces a full build)")
+    pipe.add_argument("--full-refresh", action="store_true", help="rebuild the whole mart")
+    pipe.add_argument("--table-prefix", help="register the tables in the catalog with this name prefix")
     args = parser.parse_args(argv)
+    if args.command == "pipeline":
+        spark = build_session(app_name="tidemark-pipeline")
+        raw = partitioned_parquet_scan(spark, args.raw, without(RAW_FEED, STAMP_COLUMN), [STAMP_COLUMN])
+        lines = dump_text_scan(spark, args.dump_glob) if args.dump_glob else None
+        result = pipeline.run(spark, raw, pipeline.LakeLayout(args.lake.rstrip("/")), lines, args.full_refresh, args.table_prefix)
+        print(result)
+        return
     if args.command == "list":
         for name, job in sorted(JOBS.items()):
             print(f"{name:28s} {(job.__doc__ or '').strip().splitlines()[0]}")
