@@ -48,3 +48,12 @@ def test_request_plan_window_and_items(spark):
     assert [r.items for r in plan] == ["K0,K1,K2", "K3,K4"]
     assert [r.key_chars for r in plan] == [6, 4]
     assert plan[0].date == "2024-01-09T00:00:00" and plan[0].end_date == "2024-01-10T23:59:59"
+
+
+@pytest.mark.parametrize("limit", [0, 1, 5, 1000])
+def test_limits_at_the_edges(spark, limit):
+    # Made-up keys: empty ones, ones longer than the limit, repeats.
+    keys = ["", "ABCDEFGH", "A", "", "ABC", "ABC", "X" * 12, "B", ""]
+    df = spark.createDataFrame(list(enumerate(keys)), "position long, item_id string")
+    got = [r.batch_no for r in size_bounded_batches(df, limit=limit, shard_span=3).orderBy("position").collect()]
+    assert got == sequential_batches(keys, limit)
