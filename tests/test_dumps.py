@@ -104,3 +104,13 @@ def test_render_then_parse_round_trip(spark, items):
     rows = parse_dump(lines_df(spark, [line])).orderBy("tuple_no").collect()
     assert [r.item_id for r in rows] == items
     assert [r.id for r in rows] == list(range(len(items)))
+
+
+def test_line_cut_inside_a_tuple_fails(spark, scratch):
+    # Made-up statement truncated in the middle of its second tuple.
+    line = "INSERT INTO `market_history` VALUES (1,5,500,'ITEM_1',1003,1,'2020-01-01 06:00:00',6),(2,5,500,'IT"
+    with pytest.raises(ContractViolation):
+        dump_to_table(spark, lines_df(spark, [line]), f"{scratch}/dump")
+    spaced = "INSERT INTO `market_history` VALUES (1,5,500,'A',1003,1,'2020-01-01 06:00:00',6), (2,5,500,'B',1003,1,'2020-01-01 06:00:00',6) ;"
+    dump_to_table(spark, lines_df(spark, [spaced]), f"{scratch}/dump2")
+    assert read_staged_dump(spark, f"{scratch}/dump2").count() == 2

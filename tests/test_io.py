@@ -227,3 +227,10 @@ def test_fetch_fails_on_http_error_and_long_urls(spark):
 )
 def test_wildcard_root(pattern, root):
     assert tables.wildcard_root(pattern) == root
+
+
+def test_corrupt_body_fails(spark):
+    # Made-up truncated response body.
+    responses = spark.createDataFrame([(1, '[{"location": "L", "item_id": "I", "quality": 1, "data": [{"item_co')], "request_id long, body string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        json_feeds.flatten_history(responses).collect()

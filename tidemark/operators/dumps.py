@@ -118,9 +118,19 @@ def typed_columns(tokens: DataFrame, keep: tuple[str, ...] = ("line_id", "tuple_
     )
 
 
-def bad_tuple_count(tokens: DataFrame, expected: int = len(DUMP_HISTORY_COLUMNS)) -> DataFrame:
-    """One row, ``bad_tuples``: how many tuples lack exactly ``expected`` fields."""
-    return tokens.agg(F.count_if(F.size("tokens") != expected).alias("bad_tuples"))
+def statement_problems(
+    statements: DataFrame, column: str = "value", expected: int = len(DUMP_HISTORY_COLUMNS)
+) -> DataFrame:
+    """One row: ``bad_lines``, statements whose ``VALUES`` text is not wholly made of
+    tuples (a line cut inside a tuple, an unbalanced quote), and ``bad_tuples``,
+    tuples without exactly ``expected`` fields.  One pass over the lines."""
+    values = _values_text(F.col(column))
+    leftover = F.regexp_replace(values, TUPLE_PATTERN, "")
+    wrong = F.filter(F.transform(tuple_texts(F.col(column)), field_tokens), lambda t: F.size(t) != expected)
+    return statements.agg(
+        F.count_if(leftover.rlike(r"[^\s,;]")).alias("bad_lines"),
+        F.coalesce(F.sum(F.size(wrong)), F.lit(0)).alias("bad_tuples"),
+    )
 
 
 def granularity_filter(dump: DataFrame, hours: int = 6) -> DataFrame:

@@ -18,6 +18,10 @@ from tidemark.schemas import GOLD_BODY, HISTORY_BODY
 
 POINT_COLUMNS = ["item_count", "avg_price", "timestamp", "location", "item_id", "quality"]
 
+# A body that is not valid JSON of the expected shape fails the job instead of
+# silently contributing no rows.
+STRICT_JSON = {"mode": "FAILFAST"}
+
 
 def flatten_history(responses: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
     """One row per ``data`` element of every series of every body.
@@ -27,7 +31,7 @@ def flatten_history(responses: DataFrame, keep: list[str] | None = None, body: s
     rows.  ``keep`` columns of the response (such as ``request_id``) lead.
     """
     keep = keep or []
-    series = responses.select(*keep, F.inline(F.from_json(F.col(body), HISTORY_BODY)))
+    series = responses.select(*keep, F.inline(F.from_json(F.col(body), HISTORY_BODY, STRICT_JSON)))
     points = series.select(
         *keep, "location", "item_id", "quality", F.inline("data")
     )
@@ -37,7 +41,7 @@ def flatten_history(responses: DataFrame, keep: list[str] | None = None, body: s
 def flatten_gold(responses: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
     """One row per element of every gold body: ``price`` and ``timestamp`` (text as given)."""
     keep = keep or []
-    return responses.select(*keep, F.inline(F.from_json(F.col(body), GOLD_BODY))).select(
+    return responses.select(*keep, F.inline(F.from_json(F.col(body), GOLD_BODY, STRICT_JSON))).select(
         *keep, "price", "timestamp"
     )
 

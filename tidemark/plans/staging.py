@@ -18,7 +18,7 @@ from tidemark.operators.contract import (
     contract_errors,
     require_non_null,
 )
-from tidemark.operators.dumps import bad_tuple_count, explode_tokens, statement_filter, typed_columns
+from tidemark.operators.dumps import explode_tokens, statement_filter, statement_problems, typed_columns
 from tidemark.operators.feed import stamp_after, stamp_at_or_after, staging_cast
 from tidemark.schemas import DUMP_HISTORY, RAW_FEED_COLUMNS, STAGED_FEED, STAMP_COLUMN
 from tidemark.session import path_exists
@@ -164,22 +164,26 @@ def dump_to_table(
 
     Keeps the table's ``INSERT`` lines, splits tuples and fields, types them
     and replaces ``destination`` with Snappy Parquet, then registers the
-    table over it.  A tuple without eight fields fails the job before the
-    destination is touched.  ``lines`` needs a ``value`` column (as from
+    table over it.  A tuple without eight fields, or a statement with text
+    outside its tuples (cut short, unbalanced quotes), fails the job before
+    the destination is touched.  ``lines`` needs a ``value`` column (as from
     :func:`tidemark.sources.files.dump_text_scan`); a line id column is added
-    when absent.  Returns the number of tuples with a wrong field count (0).
+    when absent.  Returns 0 (problems raise).
     """
     if "line_id" not in lines.columns:
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    tokens = explode_tokens(statement_filter(spread(lines), table), "line_id")
-    bad = bad_tuple_count(tokens).first()["bad_tuples"]
-    if bad:
-        raise ContractViolation(f"{bad} dump tuples do not have {len(DUMP_HISTORY.fields)} fields")
-    rows = typed_columns(tokens, keep=()).select(*[f.name for f in DUMP_HISTORY.fields])
+    statements = statement_filter(spread(lines), table)
+    problems = statement_problems(statements).first()
+    if problems["bad_lines"] or problems["bad_tuples"]:
+        raise ContractViolation(
+            f"{problems['bad_lines']} statements with text outside tuples, "
+            f"{problems['bad_tuples']} tuples without {len(DUMP_HISTORY.fields)} fields"
+        )
+    rows = typed_columns(explode_tokens(statements, "line_id"), keep=()).select(*DUMP_HISTORY.fieldNames())
     overwrite_dataset(rows, destination)
     if table_name:
         external_table(spark, table_name, destination)
-    return bad
+    return 0
 
 
 def read_staged_dump(spark: SparkSession, destination: str) -> DataFrame:
