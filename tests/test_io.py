@@ -234,3 +234,22 @@ def test_corrupt_body_fails(spark):
     responses = spark.createDataFrame([(1, '[{"location": "L", "item_id": "I", "quality": 1, "data": [{"item_co')], "request_id long, body string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         json_feeds.flatten_history(responses).collect()
+
+
+def test_landing_history_twice_does_not_double(spark, scratch):
+    from tidemark.plans.feed_landing import ingest_history_responses, read_raw
+
+    responses = spark.createDataFrame(
+        [(1, "2024-01-07T06:00:00Z", json.dumps(HISTORY_BODY)), (2, "2024-01-08T06:00:00Z", json.dumps(HISTORY_BODY[:1]))],
+        "request_id long, ingestion_timestamp string, body string",
+    )
+    root = f"{scratch}/raw"
+    ingest_history_responses(responses, root)
+    ingest_history_responses(responses.where("request_id = 2"), root)
+    ingest_history_responses(responses.where("request_id = 2"), root)
+    back = read_raw(spark, root)
+    assert back.count() == 4
+    assert sorted(r.ingestion_timestamp for r in back.select("ingestion_timestamp").distinct().collect()) == [
+        "2024-01-07T06:00:00Z",
+        "2024-01-08T06:00:00Z",
+    ]
