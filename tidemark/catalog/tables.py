@@ -152,6 +152,7 @@ def export_table(spark: SparkSession, name: str, destination: str, fmt: str = "p
 
 
 def read_export(spark: SparkSession, destination: str, fmt: str = "parquet") -> DataFrame:
+    """Read files written by :func:`export_table` back in the same format."""
     return spark.read.format(resolve_format(fmt)).load(destination)
 
 

@@ -73,6 +73,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse ``argv`` and run the chosen command."""
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

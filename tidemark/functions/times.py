@@ -35,6 +35,7 @@ def parse_instant(c: Column | str) -> Column:
 
 
 def floor_instant() -> Column:
+    """The floor watermark ``0001-01-01T00:00:00Z`` as a timestamp literal."""
     return F.lit(FLOOR_STAMP).try_cast("timestamp")
 
 
@@ -52,6 +53,7 @@ def strict(converted: Column, original: Column | str, what: str) -> Column:
 
 
 def strict_instant(c: Column | str, what: str) -> Column:
+    """:func:`parse_instant`, failing the task on non-null text that does not parse."""
     return strict(parse_instant(c), c, what)
 
 

@@ -42,6 +42,8 @@ class ContractViolation(Exception):
 
 @dataclass(frozen=True)
 class ContractResult:
+    """Row count, null count per required column, and the column-set differences."""
+
     rows: int
     null_rows: dict[str, int | None]
     missing: list[str]
@@ -64,6 +66,7 @@ class ContractResult:
 
 
 def column_set_difference(df: DataFrame, required: list[str]) -> tuple[list[str], list[str]]:
+    """Required columns missing from ``df``, and columns of ``df`` that are not required."""
     missing = [c for c in required if c not in df.columns]
     extra = [c for c in df.columns if c not in required]
     return missing, extra

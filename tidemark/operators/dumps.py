@@ -27,6 +27,7 @@ DUMP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def insert_prefix(table: str) -> str:
+    """The exact text an INSERT line for ``table`` starts with."""
     return f"INSERT INTO `{table}`"
 
 

@@ -42,6 +42,7 @@ def ingest_gold_responses(responses: DataFrame, root: str) -> None:
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Landed gold points with the stamp taken from folder names, as text."""
     return spark.read.schema(GOLD_LANDED).parquet(root).select(
         "request_id", "ingestion_timestamp", "price", "timestamp"
     )

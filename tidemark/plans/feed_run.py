@@ -27,6 +27,8 @@ LANDED_RESPONSES = (
 
 @dataclass(frozen=True)
 class FeedRun:
+    """The stamp of a run and where its responses and raw rows were landed."""
+
     stamp: str
     responses_root: str
     raw_root: str

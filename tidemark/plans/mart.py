@@ -57,6 +57,7 @@ def mart_rows(staged_feed: DataFrame, staged_dump: DataFrame) -> DataFrame:
 
 
 def with_day(rows: DataFrame) -> DataFrame:
+    """Add the UTC day of ``ingestion_timestamp``, the mart's partition column."""
     return rows.withColumn(MART_DAY_COLUMN, F.to_date(F.col("ingestion_timestamp")))
 
 
@@ -96,6 +97,7 @@ def write_watermark(spark: SparkSession, mart_root: str) -> DataFrame:
 
 
 def read_watermark_table(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The one-row watermark table stored beside the mart."""
     return spark.read.schema("ingestion_timestamp timestamp").parquet(watermark_path(mart_root))
 
 
@@ -158,6 +160,8 @@ def mart_full_refresh(
 
 @dataclass(frozen=True)
 class IncrementalResult:
+    """The mart watermark a build started from and the days it rebuilt."""
+
     watermark: str | None
     days_rebuilt: list[dt.date]
 

@@ -37,6 +37,8 @@ class LakeLayout:
 
 @dataclass(frozen=True)
 class RunResult:
+    """What one pipeline run did."""
+
     staged_rows: int
     dump_rebuilt: bool
     full_refresh: bool

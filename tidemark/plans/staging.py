@@ -28,6 +28,8 @@ from tidemark.tables import spread
 
 @dataclass(frozen=True)
 class StageResult:
+    """The staging watermark a run started from and the rows it staged."""
+
     watermark: str | None
     rows_written: int
 
@@ -187,4 +189,5 @@ def dump_to_table(
 
 
 def read_staged_dump(spark: SparkSession, destination: str) -> DataFrame:
+    """The staged dump table at ``destination`` with its declared types."""
     return spark.read.schema(DUMP_HISTORY).parquet(destination)

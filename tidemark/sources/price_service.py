@@ -33,6 +33,8 @@ GOLD_PATH = "/api/v2/stats/gold.json"
 
 
 class Transport(Protocol):
+    """Anything that can GET a URL and return ``(status, text)``; must be picklable."""
+
     def get(self, url: str) -> tuple[int, str]: ...
 
 

@@ -8,6 +8,7 @@ from tidemark.session import use_utc
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` is stored below ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
