@@ -253,3 +253,38 @@ def test_landing_history_twice_does_not_double(spark, scratch):
         "2024-01-07T06:00:00Z",
         "2024-01-08T06:00:00Z",
     ]
+
+
+class GoldTransport:
+    """Made-up gold service: one flat price for every hour of the requested window."""
+
+    def get(self, url):
+        import datetime as _dt
+        from urllib.parse import parse_qs, urlparse
+
+        q = parse_qs(urlparse(url).query)
+        t = _dt.datetime.fromisoformat(q["date"][0])
+        stop = _dt.datetime.fromisoformat(q["end_date"][0])
+        points = []
+        while t <= stop:
+            points.append({"price": 100, "timestamp": t.isoformat()})
+            t += _dt.timedelta(hours=1)
+        return 200, json.dumps(points)
+
+
+def test_gold_backfill_slices_and_lands(spark, scratch):
+    from tidemark.plans.feed_landing import read_gold
+    from tidemark.plans.feed_run import gold_backfill
+    from tidemark.sources.price_service import date_slices
+
+    slices = date_slices(spark, "2024-01-01", "2024-01-11", 4).orderBy("date").collect()
+    assert [(r.date, r.end_date) for r in slices] == [
+        ("2024-01-01T00:00:00", "2024-01-04T23:59:59"),
+        ("2024-01-05T00:00:00", "2024-01-08T23:59:59"),
+        ("2024-01-09T00:00:00", "2024-01-10T23:59:59"),
+    ]
+    run = gold_backfill(spark, "2024-01-01", "2024-01-11", "example.invalid", f"{scratch}/resp", f"{scratch}/gold",
+                        transport=GoldTransport(), stamp="2024-01-11T01:00:00Z", slice_days=4)
+    points = read_gold(spark, run.raw_root)
+    assert points.count() == 10 * 24
+    assert points.select("timestamp").distinct().count() == 240

@@ -1,4 +1,8 @@
-"""A whole history-feed run: plan key batches and window, fetch, land under one stamp."""
+"""Whole feed runs: plan the requests, fetch them, land everything under one run stamp.
+
+History runs plan size-bounded key batches over the item list; gold runs
+cut the date range into slices.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.batching import DEFAULT_LIMIT, request_plan, size_bounded_batches
-from tidemark.plans.feed_landing import history_rows
+from tidemark.plans.feed_landing import history_rows, ingest_gold_responses
 from tidemark.sinks.files import land_batch
 from tidemark.sources.price_service import (
     Transport,
+    date_slices,
     fetch_responses,
+    gold_request_urls,
     history_request_urls,
     land_responses,
     run_stamp,
@@ -25,6 +31,10 @@ LANDED_RESPONSES = (
 )
 
 
+# Landed gold responses: request id, the window, the URL, the body and the run stamp (folder).
+LANDED_GOLD_RESPONSES = "request_id bigint, date string, end_date string, url string, body string, ingestion_timestamp string"
+
+
 @dataclass(frozen=True)
 class FeedRun:
     """The stamp of a run and where its responses and raw rows were landed."""
@@ -63,3 +73,31 @@ def feed_backfill(
     landed = spark.read.schema(LANDED_RESPONSES).parquet(responses_root).where(F.col("ingestion_timestamp") == stamp)
     land_batch(history_rows(landed).drop("ingestion_timestamp"), raw_root, stamp)
     return FeedRun(stamp=stamp, responses_root=responses_root, raw_root=raw_root)
+
+
+def gold_backfill(
+    spark: SparkSession,
+    start: str,
+    end: str,
+    host: str,
+    responses_root: str,
+    points_root: str,
+    transport: Transport | None = None,
+    stamp: str | None = None,
+    slice_days: int = 30,
+    max_concurrency: int = 4,
+) -> FeedRun:
+    """Fetch the hourly gold series for ``[start, end)`` one date slice per request,
+    land the bodies under the run stamp, then land their typed points by stamp."""
+    stamp = stamp or run_stamp()
+    slices = gold_request_urls(date_slices(spark, start, end, slice_days), host)
+    fetched = fetch_responses(
+        slices.withColumn("request_id", F.monotonically_increasing_id()),
+        transport,
+        keep=["request_id", "date", "end_date"],
+        max_concurrency=max_concurrency,
+    )
+    land_responses(fetched, responses_root, stamp)
+    landed = spark.read.schema(LANDED_GOLD_RESPONSES).parquet(responses_root).where(F.col("ingestion_timestamp") == stamp)
+    ingest_gold_responses(landed, points_root)
+    return FeedRun(stamp=stamp, responses_root=responses_root, raw_root=points_root)
