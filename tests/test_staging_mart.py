@@ -211,3 +211,16 @@ def test_pipeline_runs_full_then_incremental(spark, scratch):
     assert spark.table("pipe_market_price").count() == 5 + 1
     third = run(spark, raw_df(spark), layout, table_prefix="pipe_")
     assert third.staged_rows == 0 and third.days_rebuilt == []
+
+
+def test_jobs_pin_utc_on_a_session_in_another_zone(spark, tiny_dir):
+    from tidemark.jobs import market
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = market.staging_cast_job(spark, tiny_dir).orderBy("ingestion_timestamp").first()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        raw = spark.read.parquet(f"{tiny_dir}/history_raw.parquet").orderBy("ingestion_timestamp").first()
+        assert row.ingestion_timestamp.strftime("%Y-%m-%dT%H:%M:%SZ") == raw.ingestion_timestamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
