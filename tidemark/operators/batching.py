@@ -24,11 +24,18 @@ touches one small table per shard.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions this module hands to Python workers are shipped by value, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Request URLs must stay short: a batch closes once its keys exceed this many characters.
 DEFAULT_LIMIT = 3500
 # Consecutive positions handled by one task in the parallel scan.

@@ -14,6 +14,8 @@ landed (written) before anything reads them twice; see
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import gzip
 import urllib.error
@@ -21,11 +23,16 @@ import urllib.request
 from typing import Iterator, Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sinks.files import overwrite_partitions
 
+# The functions this module hands to Python workers are shipped by value, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The service rejects longer request URLs.
 MAX_URL_LENGTH = 4096
 HISTORY_PATH = "/api/v2/stats/history/"
