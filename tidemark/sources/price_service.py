@@ -35,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The service rejects longer request URLs.
 MAX_URL_LENGTH = 4096
+# Request paths of the price service: item history (keys joined by commas, then ".json") and gold.
 HISTORY_PATH = "/api/v2/stats/history/"
 GOLD_PATH = "/api/v2/stats/gold.json"
 
