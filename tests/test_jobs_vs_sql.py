@@ -20,6 +20,7 @@ WRITING = [
     (reports.feed_overlap_observations_job, reports_sql.FEED_OVERLAP_OBSERVATIONS_SQL),
     (reports.dump_duplicate_ids_job, reports_sql.DUMP_DUPLICATE_IDS_SQL),
     (reports.item_price_changes_job, reports_sql.ITEM_PRICE_CHANGES_SQL),
+    (reports.market_price_spread_job, reports_sql.MARKET_PRICE_SPREAD_SQL),
     (feeds.history_feed_ingest_job, feeds_sql.HISTORY_FEED_INGEST_SQL),
     (feeds.gold_feed_ingest_job, feeds_sql.GOLD_FEED_INGEST_SQL),
     (feeds.land_batch_job, feeds_sql.LAND_BATCH_SQL),

@@ -44,6 +44,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mart_latest_observations": reports.mart_latest_observations_job,
     "item_daily_prices": reports.item_daily_prices_job,
     "item_price_changes": reports.item_price_changes_job,
+    "market_price_spread": reports.market_price_spread_job,
     "mart_day_summary": reports.mart_day_summary_job,
     "feed_overlap_observations": reports.feed_overlap_observations_job,
     "raw_batch_inventory": reports.raw_batch_inventory_job,

@@ -75,3 +75,8 @@ def feed_batch_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of each item's average price per quality and market."""
     return audits.item_price_changes(item_daily_prices_job(spark, tables_dir))
+
+
+def market_price_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, quality and day, the cheapest and dearest market and the price spread between them."""
+    return audits.market_price_spread(item_daily_prices_job(spark, tables_dir))

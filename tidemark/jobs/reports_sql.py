@@ -127,3 +127,17 @@ FROM (
   WINDOW w AS (PARTITION BY item_id, quality, location ORDER BY day)
 ) AS c
 """
+
+# Cheapest and dearest market per item, quality and day, and the spread between them.
+MARKET_PRICE_SPREAD_SQL = f"""
+SELECT item_id, quality, day, n_markets,
+       arg_min(location, (avg_price, location)) AS cheapest_market, min(avg_price) AS min_avg_price,
+       arg_max(location, (avg_price, location)) AS dearest_market, max(avg_price) AS max_avg_price,
+       CASE WHEN min(avg_price) <> 0 THEN max(avg_price) / min(avg_price) - 1.0 END AS spread
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY item_id, quality, day) AS n_markets
+  FROM ({ITEM_DAILY_PRICES_SQL}) AS d WHERE avg_price IS NOT NULL
+) AS p
+WHERE n_markets >= 2
+GROUP BY item_id, quality, day, n_markets
+"""

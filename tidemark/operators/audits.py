@@ -226,3 +226,32 @@ def item_price_changes(daily: DataFrame) -> DataFrame:
         "change",
         F.when(F.col("prev_avg_price") != 0, F.col("avg_price") / F.col("prev_avg_price") - 1.0),
     )
+
+
+def market_price_spread(daily: DataFrame) -> DataFrame:
+    """Per item, quality and day: how far average prices differ between markets.
+
+    Input: :func:`item_daily_prices`.  Markets without a price that day are
+    left out.  ``cheapest_market``/``dearest_market`` hold the lowest and
+    highest average price (ties go to the smaller market text for the
+    cheapest and the larger for the dearest); ``spread`` is the dearest price
+    over the cheapest minus one (null when the cheapest is 0).  Only days
+    priced in two or more markets give a row.
+    """
+    priced = daily.where(F.col("avg_price").isNotNull())
+    per_day = priced.groupBy("item_id", "quality", "day").agg(
+        F.count(F.lit(1)).alias("n_markets"),
+        F.min(F.struct("avg_price", "location")).alias("low"),
+        F.max(F.struct("avg_price", "location")).alias("high"),
+    )
+    return per_day.where(F.col("n_markets") >= 2).select(
+        "item_id",
+        "quality",
+        "day",
+        F.col("n_markets").cast("bigint").alias("n_markets"),
+        F.col("low.location").alias("cheapest_market"),
+        F.col("low.avg_price").alias("min_avg_price"),
+        F.col("high.location").alias("dearest_market"),
+        F.col("high.avg_price").alias("max_avg_price"),
+        F.when(F.col("low.avg_price") != 0, F.col("high.avg_price") / F.col("low.avg_price") - 1.0).alias("spread"),
+    )
