@@ -117,10 +117,14 @@ def fetch_responses(
     """Run every request (``url`` column) and return ``keep`` columns, ``url`` and ``body``.
 
     At most ``max_concurrency`` requests run at once (one per partition).
-    An HTTP error status or a URL of ``MAX_URL_LENGTH`` characters or more
-    fails the task and so the job.
+    A URL of ``MAX_URL_LENGTH`` characters or more fails the call before any
+    request is sent; an HTTP error status fails the task and so the job.
     """
     transport = transport or HttpTransport()
+    # Fail before any request is sent when a planned URL is already too long.
+    too_long = requests.where(F.length("url") >= MAX_URL_LENGTH).select("url").limit(1).collect()
+    if too_long:
+        raise FetchError(f"request URL of {len(too_long[0]['url'])} characters is too long")
     keep = [c for c in (keep or []) if c != "url"]
     fields = [requests.schema[c] for c in keep]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
