@@ -164,7 +164,9 @@ def test_flatten_history_and_conform(spark):
     assert flat.count() == 2
     silver = sorted(r.silver_count for r in conform_feed(staging_cast(flat)).collect())
     assert silver == [900, 1000]
-    numbers = spark.createDataFrame([(1, json.dumps([{"location": 301, "item_id": "I", "quality": 1, "data": [{"item_count": 1, "avg_price": None, "timestamp": "t"}]}]))], "request_id long, body string")
+    body = [{"location": 301, "item_id": "I", "quality": 1,
+             "data": [{"item_count": 1, "avg_price": None, "timestamp": "t"}]}]
+    numbers = spark.createDataFrame([(1, json.dumps(body))], "request_id long, body string")
     row = json_feeds.flatten_history(numbers).first()
     assert row.location == "301" and row.avg_price is None
 

@@ -94,7 +94,8 @@ def main(argv: list[str] | None = None) -> None:
         spark = build_session(app_name="tidemark-pipeline")
         raw = partitioned_parquet_scan(spark, args.raw, without(RAW_FEED, STAMP_COLUMN), [STAMP_COLUMN])
         lines = dump_text_scan(spark, args.dump_glob) if args.dump_glob else None
-        result = pipeline.run(spark, raw, pipeline.LakeLayout(args.lake.rstrip("/")), lines, args.full_refresh, args.table_prefix)
+        layout = pipeline.LakeLayout(args.lake.rstrip("/"))
+        result = pipeline.run(spark, raw, layout, lines, args.full_refresh, args.table_prefix)
         print(result)
         return
     if args.command == "list":

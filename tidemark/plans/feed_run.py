@@ -32,7 +32,9 @@ LANDED_RESPONSES = (
 
 
 # Landed gold responses: request id, the window, the URL, the body and the run stamp (folder).
-LANDED_GOLD_RESPONSES = "request_id bigint, date string, end_date string, url string, body string, ingestion_timestamp string"
+LANDED_GOLD_RESPONSES = (
+    "request_id bigint, date string, end_date string, url string, body string, ingestion_timestamp string"
+)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,9 @@ def feed_backfill(
         plan, transport, keep=["batch_no", "items", "date", "end_date"], max_concurrency=max_concurrency
     )
     land_responses(fetched, responses_root, stamp)
-    landed = spark.read.schema(LANDED_RESPONSES).parquet(responses_root).where(F.col("ingestion_timestamp") == stamp)
+    landed = (
+        spark.read.schema(LANDED_RESPONSES).parquet(responses_root).where(F.col("ingestion_timestamp") == stamp)
+    )
     land_batch(history_rows(landed).drop("ingestion_timestamp"), raw_root, stamp)
     return FeedRun(stamp=stamp, responses_root=responses_root, raw_root=raw_root)
 
@@ -98,6 +102,10 @@ def gold_backfill(
         max_concurrency=max_concurrency,
     )
     land_responses(fetched, responses_root, stamp)
-    landed = spark.read.schema(LANDED_GOLD_RESPONSES).parquet(responses_root).where(F.col("ingestion_timestamp") == stamp)
+    landed = (
+        spark.read.schema(LANDED_GOLD_RESPONSES)
+        .parquet(responses_root)
+        .where(F.col("ingestion_timestamp") == stamp)
+    )
     ingest_gold_responses(landed, points_root)
     return FeedRun(stamp=stamp, responses_root=responses_root, raw_root=points_root)

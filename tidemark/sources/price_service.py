@@ -98,7 +98,11 @@ def date_slices(spark: SparkSession, start: str, end: str, days: int = 30) -> Da
         raise ValueError("days must be positive")
     bounds = spark.range(1).select(
         F.explode(
-            F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1), F.expr(f"INTERVAL {days} DAYS"))
+            F.sequence(
+                F.lit(start).cast("date"),
+                F.date_sub(F.lit(end).cast("date"), 1),
+                F.expr(f"INTERVAL {days} DAYS"),
+            )
         ).alias("slice_start")
     )
     stop = F.least(F.date_add("slice_start", days), F.lit(end).cast("date"))
