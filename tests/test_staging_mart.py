@@ -224,3 +224,17 @@ def test_jobs_pin_utc_on_a_session_in_another_zone(spark, tiny_dir):
         assert row.ingestion_timestamp.strftime("%Y-%m-%dT%H:%M:%SZ") == raw.ingestion_timestamp
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_failed_full_refresh_keeps_the_previous_mart(spark, scratch):
+    stage_root, mart_root = f"{scratch}/stage", f"{scratch}/mart"
+    staging.incremental_stage(spark, raw_df(spark), stage_root)
+    staged = staging.read_staged(spark, stage_root)
+    mart_plan.mart_full_refresh(spark, staged, _dump(spark), mart_root)
+    before = sorted(map(tuple, mart_plan.read_mart(spark, mart_root).collect()), key=str)
+    # Made-up batch whose silver product overflows a bigint.
+    bad = staging_cast(raw_df(spark, [(2**62, 4, "2024-01-06T00:00:00", "L", "I", 1, "2024-01-07T06:00:00Z")]))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        mart_plan.mart_full_refresh(spark, staged.unionByName(bad), _dump(spark), mart_root)
+    after = sorted(map(tuple, mart_plan.read_mart(spark, mart_root).collect()), key=str)
+    assert after == before and len(after) == 7

@@ -27,7 +27,7 @@ from tidemark.operators.dumps import (
 )
 from tidemark.operators.feed import conform_feed
 from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
-from tidemark.session import new_run_folder
+from tidemark.session import new_run_folder, path_exists
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
 
 # Upper bound on distinct ingestion days touched by one incremental build that
@@ -149,15 +149,50 @@ def mart_full_refresh(
     """First or forced build: replace the whole mart, then rewrite its watermark table.
 
     The only wide steps are the dump's distinct (partial aggregate first) and
-    the rebalance that gathers each ingestion day into few files.  With
-    ``table_name`` the mart and its watermark are registered in the catalog.
+    the rebalance that gathers each ingestion day into few files.  When the
+    new build covers every day already in the mart (the usual case) days are
+    replaced at job commit, so a failed build changes nothing; otherwise the
+    folder is replaced as a whole.  With ``table_name`` the mart and its
+    watermark are registered in the catalog.
     """
     rows = with_day(mart_rows(staged_feed, staged_dump))
-    write_partitioned(rows, mart_root, [MART_DAY_COLUMN], mode="overwrite")
+    if _new_build_covers_existing_days(spark, staged_feed, staged_dump, mart_root):
+        # Every existing day is rewritten: replace day by day at job commit, so a
+        # failed build leaves the previous mart as it was.
+        overwrite_partitions(rows, mart_root, [MART_DAY_COLUMN])
+    else:
+        write_partitioned(rows, mart_root, [MART_DAY_COLUMN], mode="overwrite")
     write_watermark(spark, mart_root)
     register_mart(spark, mart_root, table_name)
 
 
+def _new_build_covers_existing_days(
+    spark: SparkSession, staged_feed: DataFrame, staged_dump: DataFrame, mart_root: str
+) -> bool:
+    """Whether a full build writes every day the mart already has.
+
+    Both day sets come from cheap reads: the mart's day folders, the feed's
+    stamps (a partition column when read from staging) and whether the dump
+    has any six-hour row at all.  Bounded by the number of days.
+    """
+    if not path_exists(spark, mart_root):
+        return False
+    try:
+        existing = {r[0] for r in _read_mart_with_day(spark, mart_root).select(MART_DAY_COLUMN).distinct().collect()}
+    except AnalysisException:
+        return False
+    if len(existing) > MAX_DAYS_PER_BUILD:
+        return False
+    new = {r[0] for r in staged_feed.select(F.to_date(STAMP_COLUMN)).distinct().collect()}
+    if not granularity_filter(staged_dump).isEmpty():
+        new.add(_dump_day())
+    return existing <= new
+
+
+def _dump_day() -> dt.date:
+    return dt.datetime.fromisoformat(DUMP_INGESTION_STAMP.replace("Z", "+00:00")).date()
+
+
 @dataclass(frozen=True)
 class IncrementalResult:
     """The mart watermark a build started from and the days it rebuilt."""
@@ -189,7 +224,7 @@ def mart_incremental(
     # Filtering on the stamp partition column prunes staging to the touched days.
     touched = staged_feed.where(F.to_date(STAMP_COLUMN).isin(days))
     rows = with_day(conform_feed(touched))
-    dump_day = dt.datetime.fromisoformat(DUMP_INGESTION_STAMP.replace("Z", "+00:00")).date()
+    dump_day = _dump_day()
     if dump_day in days:
         rows = rows.unionByName(_carried_dump_rows(spark, mart_root, dump_day))
     overwrite_partitions(rows, mart_root, [MART_DAY_COLUMN])
