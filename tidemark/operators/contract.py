@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.times import CONVERSION_ERROR
 from tidemark.schemas import STAGED_FEED_COLUMNS
@@ -27,15 +26,6 @@ from tidemark.schemas import STAGED_FEED_COLUMNS
 # Start of the task error raised for a null in a required column.
 NULL_ERROR = "contract violation: null value in required column "
 
-REPORT_SCHEMA = StructType(
-    [
-        StructField("column_name", StringType()),
-        StructField("present", BooleanType()),
-        StructField("null_rows", LongType()),
-    ]
-)
-
-
 class ContractViolation(Exception):
     """Raised when a frame breaks its contract; nothing may be written after it."""
 
