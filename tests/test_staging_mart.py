@@ -238,3 +238,14 @@ def test_failed_full_refresh_keeps_the_previous_mart(spark, scratch):
         mart_plan.mart_full_refresh(spark, staged.unionByName(bad), _dump(spark), mart_root)
     after = sorted(map(tuple, mart_plan.read_mart(spark, mart_root).collect()), key=str)
     assert after == before and len(after) == 7
+
+
+def test_enforce_contract(spark):
+    from tidemark.operators.contract import enforce_contract
+
+    cast = staging_cast(raw_df(spark))
+    assert enforce_contract(cast).rows == 5
+    for broken in (cast.drop("quality"), cast.withColumn("extra", F.lit(1)),
+                   cast.withColumn("location", F.when(cast.quality == 2, None).otherwise(cast.location))):
+        with pytest.raises(ContractViolation):
+            enforce_contract(broken)

@@ -32,6 +32,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import to_iso_text
+
 # The functions this module hands to Python workers are shipped by value, so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -185,8 +187,8 @@ def request_plan(
         "items",
         "n_keys",
         "key_chars",
-        F.date_format(window_start, "yyyy-MM-dd'T'HH:mm:ss").alias("date"),
-        F.date_format(window_end, "yyyy-MM-dd'T'HH:mm:ss").alias("end_date"),
+        to_iso_text(window_start).alias("date"),
+        to_iso_text(window_end).alias("end_date"),
     )
 
 

@@ -27,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import to_iso_text
 from tidemark.sinks.files import overwrite_partitions
 
 # The functions this module hands to Python workers are shipped by value, so
@@ -107,8 +108,8 @@ def date_slices(spark: SparkSession, start: str, end: str, days: int = 30) -> Da
     )
     stop = F.least(F.date_add("slice_start", days), F.lit(end).cast("date"))
     return bounds.select(
-        F.date_format(F.col("slice_start").cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss").alias("date"),
-        F.date_format(stop.cast("timestamp") - F.expr("INTERVAL 1 SECOND"), "yyyy-MM-dd'T'HH:mm:ss").alias("end_date"),
+        to_iso_text(F.col("slice_start").cast("timestamp")).alias("date"),
+        to_iso_text(stop.cast("timestamp") - F.expr("INTERVAL 1 SECOND")).alias("end_date"),
     )
 
 
