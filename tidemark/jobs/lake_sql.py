@@ -31,7 +31,8 @@ WHERE regexp_full_match(path, 'staging/history_stage/ingestion_timestamp=.*/.*\.
 # Files, bytes, empty files and newest change per dataset folder and partition.
 LAKE_PARTITION_INVENTORY_SQL = """
 SELECT dataset, "partition", count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes,
-       count(*) FILTER (WHERE length = 0) AS empty_files, max(modification_time) AS latest
+       count(*) FILTER (WHERE length = 0) AS empty_files,
+       CAST(max(modification_time) AT TIME ZONE 'UTC' AS TIMESTAMP) AS latest
 FROM (
   SELECT length, modification_time,
          CASE WHEN k = 0 THEN array_to_string(folders, '/')
