@@ -249,3 +249,17 @@ def test_enforce_contract(spark):
                    cast.withColumn("location", F.when(cast.quality == 2, None).otherwise(cast.location))):
         with pytest.raises(ContractViolation):
             enforce_contract(broken)
+
+
+def test_staging_without_the_rebalance_shuffle(spark, scratch):
+    from tidemark.schemas import without
+    from tidemark.sinks.files import write_partitioned
+    from tidemark.sources.files import partitioned_parquet_scan
+
+    write_partitioned(raw_df(spark), f"{scratch}/raw", ["ingestion_timestamp"])
+    raw = partitioned_parquet_scan(spark, f"{scratch}/raw", without(RAW_FEED, "ingestion_timestamp"), ["ingestion_timestamp"])
+    result = staging.incremental_stage(spark, raw, f"{scratch}/stage", rebalance=False)
+    assert result.rows_written == 5
+    assert sorted(map(tuple, staging.read_staged(spark, f"{scratch}/stage").collect()), key=str) == sorted(
+        map(tuple, staging_cast(raw_df(spark)).collect()), key=str
+    )

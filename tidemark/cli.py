@@ -95,7 +95,9 @@ def main(argv: list[str] | None = None) -> None:
         raw = partitioned_parquet_scan(spark, args.raw, without(RAW_FEED, STAMP_COLUMN), [STAMP_COLUMN])
         lines = dump_text_scan(spark, args.dump_glob) if args.dump_glob else None
         layout = pipeline.LakeLayout(args.lake.rstrip("/"))
-        result = pipeline.run(spark, raw, layout, lines, args.full_refresh, args.table_prefix)
+        result = pipeline.run(
+            spark, raw, layout, lines, args.full_refresh, args.table_prefix, raw_by_stamp_folders=True
+        )
         print(result)
         return
     if args.command == "list":

@@ -70,15 +70,21 @@ def run(
     dump_lines: DataFrame | None = None,
     full_refresh: bool = False,
     table_prefix: str | None = None,
+    raw_by_stamp_folders: bool = False,
 ) -> RunResult:
     """Stage ``raw``'s new batches; rebuild the staged dump from ``dump_lines`` if given
-    (a new dump calls for a full refresh, which this then forces); build the mart."""
+    (a new dump calls for a full refresh, which this then forces); build the mart.
+
+    ``raw_by_stamp_folders`` says ``raw`` was read from a raw zone laid out by
+    stamp folders, so staging can skip its file-sizing shuffle."""
     names = (
         {k: f"{table_prefix}{k}" for k in ("history_stage", "market_history", "market_price")}
         if table_prefix
         else {}
     )
-    staged = staging.incremental_stage(spark, raw, layout.staging, names.get("history_stage"))
+    staged = staging.incremental_stage(
+        spark, raw, layout.staging, names.get("history_stage"), rebalance=not raw_by_stamp_folders
+    )
     if dump_lines is not None:
         staging.dump_to_table(spark, dump_lines, layout.dump, names.get("market_history"))
         full_refresh = True

@@ -66,7 +66,7 @@ def _new_rows(raw: DataFrame, predicate) -> DataFrame:
     return raw.where(predicate | (parsed.isNull() & F.col(STAMP_COLUMN).isNotNull()))
 
 
-def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append") -> bool:
+def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append", rebalance: bool = True) -> bool:
     """Write ``staged`` partitioned by run stamp, holding it to the contract in the same pass.
 
     A null or unconvertible value fails the write job, which then publishes
@@ -79,9 +79,9 @@ def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append") ->
     checked = require_non_null(staged)
     with contract_errors():
         if mode == "replace_stamps":
-            overwrite_partitions(checked, staging_root, [STAMP_COLUMN])
+            overwrite_partitions(checked, staging_root, [STAMP_COLUMN], rebalance=rebalance)
         else:
-            write_partitioned(checked, staging_root, [STAMP_COLUMN], mode="append")
+            write_partitioned(checked, staging_root, [STAMP_COLUMN], mode="append", rebalance=rebalance)
     return True
 
 
@@ -107,6 +107,7 @@ def incremental_stage(
     raw: DataFrame,
     staging_root: str,
     table_name: str | None = None,
+    rebalance: bool = True,
 ) -> StageResult:
     """Stage raw feed batches newer than the staging watermark.
 
@@ -117,11 +118,13 @@ def incremental_stage(
     checked for nulls and appended by run stamp in one pass, and any breach
     fails the job so that nothing is published.  With no new batch nothing
     is written.  The staged table is registered after every run.
+    ``rebalance=False`` writes without the file-sizing shuffle, for a raw zone
+    read by stamp folders (each input split then holds a single stamp).
     """
     _check_raw_columns(raw)
     watermark = staged_watermark(spark, staging_root)
     newer = stamp_after(STAMP_COLUMN, watermark or FLOOR_STAMP)
-    wrote = stage_batches(staging_cast(_new_rows(raw, newer)), staging_root)
+    wrote = stage_batches(staging_cast(_new_rows(raw, newer)), staging_root, rebalance=rebalance)
     written = _staged_rows_since(spark, staging_root, newer) if wrote else 0
     register_staging(spark, staging_root, table_name)
     return StageResult(watermark=watermark, rows_written=written)

@@ -55,29 +55,34 @@ def write_partitioned(
     fmt: str = "parquet",
     mode: str = "append",
     header: bool = True,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` into nested ``key=value`` folders, one level per partition column.
 
     Partition columns leave the files.  Null values go to the default
     partition folder and values are escaped in folder names, so every row
     survives a round trip.  A partition column missing from the frame is an
-    error raised before anything is written.
+    error raised before anything is written.  ``rebalance=False`` skips the
+    file-sizing shuffle, for input whose splits already hold one partition
+    value each (such as a raw zone read by stamp folders).
     """
     _check_partition_columns(df, partition_columns)
     if not partition_columns:
         _writer(df, fmt, header).mode(mode).save(path)
         return
-    balanced = df.hint("rebalance", *partition_columns)
+    balanced = df.hint("rebalance", *partition_columns) if rebalance else df
     _writer(balanced, fmt, header).mode(mode).partitionBy(*partition_columns).save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_columns: list[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_columns: list[str], fmt: str = "parquet", rebalance: bool = True
+) -> None:
     """Replace only the partitions present in ``df``; all others keep their files.
 
-    An empty ``df`` changes nothing.
+    An empty ``df`` changes nothing.  ``rebalance`` as in :func:`write_partitioned`.
     """
     _check_partition_columns(df, partition_columns)
-    balanced = df.hint("rebalance", *partition_columns)
+    balanced = df.hint("rebalance", *partition_columns) if rebalance else df
     (
         _writer(balanced, fmt, header=True)
         .mode("overwrite")
