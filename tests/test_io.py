@@ -290,3 +290,13 @@ def test_gold_backfill_slices_and_lands(spark, scratch):
     points = read_gold(spark, run.raw_root)
     assert points.count() == 10 * 24
     assert points.select("timestamp").distinct().count() == 240
+
+
+def test_has_data_files(spark, scratch):
+    os.makedirs(f"{scratch}/empty/_temporary/x")
+    open(f"{scratch}/empty/_SUCCESS", "w").close()
+    open(f"{scratch}/empty/_temporary/x/part-0.parquet", "w").close()
+    assert not sources.has_data_files(spark, f"{scratch}/empty")
+    assert not sources.has_data_files(spark, f"{scratch}/absent")
+    sinks.write_partitioned(people(spark), f"{scratch}/p", ["gender"])
+    assert sources.has_data_files(spark, f"{scratch}/p")
