@@ -27,6 +27,7 @@ PHRASE_WORDS = 10
 SHARD_WORDS = 1 << 21
 # Benchmark text that a task searches at once; larger benchmarks are read in several parts.
 PHRASE_TEXT_BYTES = 8 << 20
+LOCATED_AT_ONCE = 1 << 16
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -62,7 +63,7 @@ class Phrases:
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
 
     def find(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """``(positions, length, items)`` of each phrase found in ``text``, symbols cut by zeros."""
+        """``(positions, length, phrases)`` of all phrases found in ``text``, symbols cut by zeros."""
         if not self.by_length:
             return
         # Leave out what no phrase fits in: stretches shorter than the shortest phrase.
@@ -73,11 +74,15 @@ class Phrases:
             return
         at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         index = FMIndex(np.append(text, 0)[at])
-        for length, (phrases, owners) in self.by_length.items():
+        for length, (phrases, _) in self.by_length.items():
             low, high = index.search(phrases)
-            for p in np.flatnonzero(high > low):
-                for start in range(low[p], high[p], 1 << 16):
-                    yield at[index.locate(np.arange(start, min(start + (1 << 16), high[p])))], length, owners[p]
+            found = high - low
+            ends = np.cumsum(found)
+            for start in range(0, int(ends[-1]), LOCATED_AT_ONCE):
+                number = np.arange(start, min(start + LOCATED_AT_ONCE, int(ends[-1])))
+                phrase = np.searchsorted(ends, number, side="right")
+                rows = low[phrase] + number - (ends[phrase] - found[phrase])
+                yield at[index.locate(rows)], length, phrase
 
 
 def phrase_parts(folder: str, window: int) -> Iterator[Phrases]:
@@ -133,11 +138,12 @@ def find_passages(
             for ids, end in zip(coded, ends, strict=True):
                 joined[end - 1 - len(ids) : end - 1] = ids
             edges = np.zeros(len(joined) + 1, np.int64)
-            for positions, length, owners in phrases.find(joined):
+            for positions, length, found in phrases.find(joined):
                 np.add.at(edges, positions, 1)
                 np.add.at(edges, positions + length, -1)
-                for doc in np.unique(np.searchsorted(ends, positions, side="right")):
-                    items[doc].update(phrases.items[o] for o in owners)
+                owners = phrases.by_length[length][1]
+                for doc, phrase in np.unique([np.searchsorted(ends, positions, side="right"), found], axis=1).T:
+                    items[doc].update(phrases.items[o] for o in owners[phrase])
             found = np.cumsum(edges[:-1]) > 0
             hits = found if hits is None else hits | found
         if sizes is None:  # an empty benchmark

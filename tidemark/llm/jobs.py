@@ -5,19 +5,21 @@ Each job takes ``(spark, tables_dir)`` and returns its whole result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, simhash, token_files, warc
+from tidemark.llm import backoff, decontaminate, language, licenses, personal_data, pieces, quality, simhash, token_files, warc
 from tidemark.session import new_run_folder
 from tidemark.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -75,3 +77,73 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select(F.col("key").alias("doc_id"), fingerprint.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from a model that has seen only two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.train(docs.where(~held_out_of("doc_id", 3, 1)))
+    found = language.identify(docs, model, carry=["doc_id"])
+    return found.select("row.doc_id", held_out_of("row.doc_id", 3, 1), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def held_out_of(key: str, parts: int, remainder: int) -> Column:
+    """Whether a row is kept from training, by the checksum of its key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == remainder, F.lit(False)).alias("held_out")
+
+
+def piece_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    with open(tokenizer_file(PIECE_MODEL), "rb") as file:
+        model = file.read()
+    docs = read_table(spark, tables_dir, "documents")
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, model, carry=["doc_id"]), model)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [hashlib.sha256(",".join(map(str, i.values.to_pylist())).encode()).hexdigest() for i in batch.column(1)]
+            texts = [hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch.column(2)]
+            sizes = batch.column(1).value_lengths().cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(ids, pa.string()), pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return decoded.select("row.doc_id", "ids", "decoded").mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and digests of the spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).select("doc_id", "personal_data")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = ["email", "ip", "card", "phone"]
+    counts = [F.size(F.filter("personal_data", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the fixed and the learned quality rules."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality.learn(docs, read_table(spark, tables_dir, "labels"))
+    found = quality.with_statistics(docs).withColumn("rule", quality.failed_rule(rules))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.col("rule") == 0)).alias("kept"), "rule",
+    )
+
+
+def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return backoff.score_texts(docs, held_out_of("doc_id", 10, 0)).withColumnsRenamed({"key": "doc_id", "held": "held_out"})
+
+
+def license_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document states."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = licenses.scan_licenses(docs, licenses.license_texts(spark))
+    return found.select("doc_id", F.size("licenses").alias("n_licenses"), F.array_join("licenses", ",").alias("licenses"))
