@@ -22,7 +22,7 @@ from tidemark.session import new_run_folder
 ORDER = 2
 BLOCK_TOKENS = 1 << 19
 # N-grams of all blocks that are counted in one task, about.
-RANGE_GRAMS = 2 << 20
+RANGE_GRAMS = 1 << 20
 ADDED = 0.1  # to every word count, so that unseen words have a share
 PRIOR = 4.0  # weight of the shorter context's estimate, in occurrences
 END = b""  # closes every text, and comes before its first word
@@ -129,7 +129,8 @@ def corpus_counts(blocks: DataFrame, ranges: int, order: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 grams = grams_of(row, order)
                 used = np.repeat(~np.array(row["held"], bool), row["sizes"])
                 for n in range(1, order + 1):
@@ -246,29 +247,29 @@ def score_texts(docs: DataFrame, held: Column, key: str = "doc_id", text: str =
     of_words = counts.where(F.col("block").isNull() & (F.col("range") % order == 0))
     total, distinct = of_words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                grams, found = grams_of(row, order), []
-                answers = {a["range"]: a["counts"] for a in row["answers"]}
-                for n in range(1, order + 1):
-                    by_hash, borders = hash_order(grams.hashes[n - 1], ranges)
-                    parts = [unpacked(answers[r * order + n - 1], b - a) for r, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if b > a]
-                    found.append(np.zeros(len(by_hash), np.int64))
-                    found[-1][by_hash] = np.concatenate(parts)
-                automaton = Automaton(grams, found, total, distinct)
-                ends = np.cumsum(row["sizes"])
-                texts = [grams.codes[e - s : e] for s, e in zip(row["sizes"], ends, strict=True)]
-                columns = [
-                    row["keys"],
-                    row["held"],
-                    row["sizes"],
-                    [int((found[0][t] > 0).sum()) for t in texts],
-                    [float(automaton.base[t].sum()) for t in texts],
-                    [automaton.score(t.tolist()) for t in texts],
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, scored, strict=True)], schema=scored)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        grams, found = grams_of(row, order), []
+        counts = dict(zip(answers["range"].to_pylist(), answers["counts"].to_pylist(), strict=True))
+        for n in range(1, order + 1):
+            by_hash, borders = hash_order(grams.hashes[n - 1], ranges)
+            parts = [unpacked(counts[r * order + n - 1], b - a) for r, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if b > a]
+            found.append(np.zeros(len(by_hash), np.int64))
+            found[-1][by_hash] = np.concatenate(parts)
+        automaton = Automaton(grams, found, total, distinct)
+        ends = np.cumsum(row["sizes"])
+        texts = [grams.codes[e - s : e] for s, e in zip(row["sizes"], ends, strict=True)]
+        columns = [
+            row["keys"],
+            row["held"],
+            row["sizes"],
+            [int((found[0][t] > 0).sum()) for t in texts],
+            [float(automaton.base[t].sum()) for t in texts],
+            [automaton.score(t.tolist()) for t in texts],
+        ]
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, scored, strict=True)], schema=scored)
 
     scored = pa.schema([("key", pa.int64()), ("held", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    answers = counts.where(F.col("block").isNotNull()).groupBy("block").agg(F.collect_list(F.struct("range", "counts")).alias("answers"))
-    return blocks.join(answers, "block").mapInArrow(run, SCORED).withColumn("train_tokens", F.lit(total).cast("long"))
+    answers = counts.where(F.col("block").isNotNull()).select("block", "range", "counts")
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORED)
+    return found.withColumn("train_tokens", F.lit(total).cast("long"))

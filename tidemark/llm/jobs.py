@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,13 +47,8 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens.write.parquet(f"{folder}/tokens")
     token_files.write_token_files(spark.read.parquet(f"{folder}/tokens"), f"{folder}/files", vocabulary=49_408)
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(ids.as_buffer()) for ids in batch.column(3)], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    stored = token_files.read_token_files(spark, f"{folder}/files")
-    return stored.mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    stored = token_files.read_token_files(spark, f"{folder}/files", with_ids=False)
+    return stored.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
 
 
 def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

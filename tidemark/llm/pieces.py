@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SPACE = "▁"  # how pieces write a space
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 NO_PAIR = np.int64(1) << 30
 
 

@@ -13,6 +13,7 @@ import posixpath
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ BLOCK_IDS = 1 << 20
 # Ids of one file; a task holds one block and the file's index in memory.
 FILE_IDS = 8 << 20
 # Distinct words a task remembers the ids of.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 # Words made only of these characters split into letters, digits and other
 # runs alike in every step of the tokenizer; others go through it whole.
@@ -37,67 +38,75 @@ PLAIN_WORD = re.compile(r'[A-Za-zÀ-ÖØ-öø-ÿ0-9!"#$%&()*+,\-./:;=?@\[\\\]^_`
 PLAIN_RUN = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
 
 
-class WordEncoder:
-    """Encodes texts with a ``tokenizers`` vocabulary that drops white space.
+def id_type(vocabulary: int) -> str:
+    """Type code of the smallest unsigned integers that hold all ids."""
+    return "H" if vocabulary <= 1 << 16 else "I"
 
-    No token spans white space, so each distinct word is encoded once.
-    """
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+class RunIds(dict):
+    """Ids of runs of like characters, as the vocabulary's model splits them."""
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+    def __init__(self, model, kind: str):
+        self.model, self.kind = model, kind
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         # Byte-level vocabularies write each byte as a printable character.
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
-    def run_ids(self, run: str) -> bytes:
-        ids = self.runs.get(run)
-        if ids is None:
-            spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-            ids = self.runs[run] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], np.uint32).tobytes()
+    def __missing__(self, run: str) -> bytes:
+        spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+        ids = self[run] = array(self.kind, [t.id for t in self.model.tokenize(spelled)]).tobytes()
         return ids
 
-    def word_ids(self, word: str) -> bytes:
-        if PLAIN_WORD.fullmatch(word):
-            return b"".join(map(self.run_ids, PLAIN_RUN.findall(word.lower())))
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+
+class WordEncoder(dict):
+    """Encodes texts with a ``tokenizers`` vocabulary that drops white space.
+
+    No token spans white space, so the ids of each distinct word are kept.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.kind = id_type(self.tokenizer.get_vocab_size())
+        self.runs = RunIds(self.tokenizer.model, self.kind)
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            ids = self.runs[word.lower()]
+        elif PLAIN_WORD.fullmatch(word):
+            ids = b"".join(map(self.runs.__getitem__, PLAIN_RUN.findall(word.lower())))
+        else:
+            ids = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+        """The text's ids as integers of type ``kind``."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+            self.runs.clear()
         # str.split also splits at these four control characters, the tokenizer doesn't.
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
-        words = re.split("[ \t\n\r]+", text) if odd else text.split()
-        known = self.words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                self.runs.clear()
-            for word in set(words).difference(known):
-                known[word] = self.word_ids(word)
-            return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, re.split("[ \t\n\r]+", text) if odd else text.split()))
 
 
 def tokenize(docs: DataFrame, key: str, text: str, definition: str, end_id: int | None = None) -> DataFrame:
-    """``key``, ``n_tokens`` and ``ids`` (binary, unsigned 32-bit) of every text.
+    """``key``, ``n_tokens`` and ``ids`` (binary, see ``id_type``) of every text.
 
     ``definition`` is the JSON text of the tokenizer's file.  Null texts count
     as empty; ``end_id`` closes each document.
     """
-    closing = b"" if end_id is None else struct.pack("<I", end_id)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition)
+        closing = array(encoder.kind, [] if end_id is None else [end_id]).tobytes()
+        width = array(encoder.kind).itemsize
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 ids = [encoder.encode(t or "") + closing for t in part.column(1).to_pylist()]
-                lengths = pa.array([len(i) // 4 for i in ids], pa.int64())
+                lengths = pa.array([len(i) // width for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), lengths, pa.array(ids, pa.binary())], names=["key", "n_tokens", "ids"])
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text)).mapInArrow(run, "key long, n_tokens long, ids binary")
@@ -113,9 +122,9 @@ def id_counts(tokens: DataFrame, vocabulary: int) -> np.ndarray:
                 waiting.append(ids.as_buffer())
                 size += waiting[-1].size
                 if size > 4 * BLOCK_IDS:
-                    total += np.bincount(np.frombuffer(b"".join(waiting), np.uint32), minlength=vocabulary)
+                    total += np.bincount(np.frombuffer(b"".join(waiting), id_type(vocabulary)), minlength=vocabulary)
                     waiting, size = [], 0
-        total += np.bincount(np.frombuffer(b"".join(waiting), np.uint32), minlength=vocabulary)
+        total += np.bincount(np.frombuffer(b"".join(waiting), id_type(vocabulary)), minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], names=["id", "n"])
 
@@ -215,7 +224,7 @@ def write_token_files(tokens: DataFrame, folder: str, vocabulary: int, file_ids:
                     number = shard
                     out = shards.TemporaryFile(folder, ".tok")
                     writer = FileWriter(out, Codebook(lengths), starts[shard])
-                writer.add(key, np.frombuffer(ids, np.uint32))
+                writer.add(key, np.frombuffer(ids, id_type(vocabulary)))
         if writer is not None:
             writer.close()
             row = {"file_no": number, "temporary_name": out.name, "file_name": f"tokens-{number:06d}.tok", "documents": len(writer.keys), "bytes": out.size}
@@ -226,8 +235,9 @@ def write_token_files(tokens: DataFrame, folder: str, vocabulary: int, file_ids:
     return shards.publish(written, folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``key``, ``start`` (ids of all documents before), ``n_tokens`` and ``ids`` of every stored document."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """``key``, ``start`` (ids of all documents before), ``n_tokens``, ``crc32`` (of the ids as
+    unsigned 32-bit integers) and ``ids`` of every stored document; without ``with_ids`` these are null."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(folder)
@@ -236,17 +246,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 with filesystem.open_input_file(posixpath.join(root, name)) as source:
                     rows, held = [], 0
                     for key, start, ids in read_file(source):
-                        rows.append((key, start, len(ids), ids.tobytes()))
-                        held += len(ids)
+                        data = ids.tobytes()
+                        rows.append((key, start, len(ids), zlib.crc32(data), data if with_ids else None))
+                        held += len(ids) if with_ids else 1
                         if held > BLOCK_IDS:
                             yield as_batch(rows)
                             rows, held = [], 0
-                    yield as_batch(rows)
+                    if rows:
+                        yield as_batch(rows)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["key", "start", "n_tokens", "ids"])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        names = ["key", "start", "n_tokens", "crc32", "ids"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     files = shards.one_task_per_file(shards.manifest_of(spark, folder))
-    return files.mapInArrow(read, "key long, start long, n_tokens long, ids binary")
+    return files.mapInArrow(read, "key long, start long, n_tokens long, crc32 long, ids binary")
