@@ -150,13 +150,19 @@ def close_pairs(values: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     parts = plan_parts(np.array(sample, dtype=np.int64).view(np.uint64), rows, distance)
     lookups = F.array(
         *[
-            F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(p.mask)).bitwiseXOR(F.lit(change)).alias("value"))
+            F.struct(
+                F.lit(i).alias("part"),
+                F.col("fingerprint").bitwiseAND(F.lit(p.mask)).bitwiseXOR(F.lit(change)).alias("value"),
+                F.lit(int(change == 0)).alias("own"),
+            )
             for i, p in enumerate(parts)
             for change in p.changes()
         ]
     )
     entries = values.select("fingerprint", F.inline(lookups)).withColumn("bucket", F.xxhash64("part", "value"))
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # A changed value finds something only where it is some fingerprint's own.
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.max("own").alias("own"))
+    sizes = sizes.where("size > 1 and own = 1").drop("own")
     members = spread_join(entries.select("bucket", "fingerprint"), sizes, "bucket", "fingerprint")
 
     small = members.where(F.col("size") <= PAIRWISE_BUCKET).groupBy("bucket").agg(F.sort_array(F.collect_set("fingerprint")).alias("all"))
