@@ -95,7 +95,7 @@ def piece_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [hashlib.sha256(",".join(map(str, i.values.to_pylist())).encode()).hexdigest() for i in batch.column(1)]
+            ids = [hashlib.sha256(",".join(map(str, i.values.to_numpy().tolist())).encode()).hexdigest() for i in batch.column(1)]
             texts = [hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch.column(2)]
             sizes = batch.column(1).value_lengths().cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(ids, pa.string()), pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

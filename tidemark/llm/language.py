@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 DIMENSIONS = 16
 MAX_GRAM = 3
 CHARS_AT_ONCE = 1 << 20
@@ -57,7 +57,7 @@ def gram_counts(text: str, letters: np.ndarray) -> np.ndarray:
         mixed = np.zeros(len(codes), np.uint32)
         for n in range(1, min(MAX_GRAM, len(codes)) + 1):
             mixed = (mixed[: len(codes) - n + 1] ^ codes[n - 1 :]) * np.uint32(0x9E3779B1)
-            counts += np.bincount(mixed >> np.uint32(18), minlength=BUCKETS)
+            counts += np.bincount(mixed >> np.uint32(20), minlength=BUCKETS)
     counts[0] = 0  # edges alone
     return counts
 
@@ -92,7 +92,7 @@ def fit(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
     what guessing would score, so that texts in a known language are kept.
     """
     random = np.random.default_rng(seed)
-    shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     order = random.permutation(len(labels))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
     embed = random.normal(0, 0.1, (counts.shape[1], DIMENSIONS)).astype(np.float32)

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SPACE = "▁"  # how pieces write a space
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 NO_PAIR = np.int64(1) << 30
 
 
@@ -181,7 +181,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                texts = [library.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in part.column(1)]
+                texts = [library.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
 
     return encoded.select("row", "ids").mapInArrow(run, result)
