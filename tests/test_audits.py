@@ -91,3 +91,12 @@ def test_path_keys_match_a_plain_split(spark, paths):
     df = spark.createDataFrame([(p, 1, dt.datetime(2024, 1, 1)) for p in paths], "path string, length long, modification_time timestamp")
     got = {r.path: dict(r["keys"]) for r in lake_listing.partition_path_keys(df).collect()}
     assert got == {p: _python_path_keys(p) for p in paths}
+
+
+def test_source_overlap_sums_each_source_once(spark):
+    from tidemark.operators.history import source_overlap
+
+    feed = spark.createDataFrame([(S1, T0, "I", 1, "L", 5, 500), (S1, T0, "I", 2, "L", 1, None), (S2, T0, "I", 1, "L", 6, 600)], MART)
+    dump = spark.createDataFrame([(S1, T0, "I", 1, "L", 4, 400), (S1, None, None, 1, None, None, 7)], MART)
+    got = {r.item_id: tuple(r)[3:] for r in source_overlap(feed, dump).collect()}
+    assert got == {"I": (True, True, 7, 4, 3, 600, 400, 200), None: (False, True, None, None, None, None, 7, None)}

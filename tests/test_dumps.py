@@ -114,3 +114,26 @@ def test_line_cut_inside_a_tuple_fails(spark, scratch):
     spaced = "INSERT INTO `market_history` VALUES (1,5,500,'A',1003,1,'2020-01-01 06:00:00',6), (2,5,500,'B',1003,1,'2020-01-01 06:00:00',6) ;"
     dump_to_table(spark, lines_df(spark, [spaced]), f"{scratch}/dump2")
     assert read_staged_dump(spark, f"{scratch}/dump2").count() == 2
+
+
+def test_spacing_case_comments_and_empty_fields(spark):
+    line = (
+        "INSERT INTO `market_history` (`id`, `values`) values (1, 2, 3, 'a, b', 5, 6, '2020-01-01 00:00:00', 6) , "
+        "(2,,3,'',5,6, NULL ,6); -- made-up (trailing) comment"
+    )
+    rows = dumps.explode_rows(lines_df(spark, [line])).orderBy("tuple_no").collect()
+    assert [r.fields for r in rows] == [
+        ["1", "2", "3", "a, b", "5", "6", "2020-01-01 00:00:00", "6"],
+        ["2", "", "3", "", "5", "6", None, "6"],
+    ]
+
+
+def test_cut_line_fails_every_reader_and_keeps_the_old_table(spark, scratch):
+    dump_to_table(spark, lines_df(spark, LINES), f"{scratch}/dump")
+    # Made-up statement that ends inside its second tuple.
+    cut = "INSERT INTO `market_history` VALUES (1,5,500,'I',1003,1,'2020-01-01 06:00:00',6),(2,5,50"
+    with pytest.raises(ContractViolation):
+        dump_to_table(spark, lines_df(spark, [cut]), f"{scratch}/dump")
+    assert read_staged_dump(spark, f"{scratch}/dump").count() == 4
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        parse_dump(lines_df(spark, [cut])).collect()

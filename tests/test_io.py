@@ -300,3 +300,19 @@ def test_has_data_files(spark, scratch):
     assert not sources.has_data_files(spark, f"{scratch}/absent")
     sinks.write_partitioned(people(spark), f"{scratch}/p", ["gender"])
     assert sources.has_data_files(spark, f"{scratch}/p")
+
+
+def test_limit_rows_takes_some_rows_and_keeps_the_schema(spark):
+    from tidemark.operators.relational import limit_rows
+
+    df = spark.range(50)
+    some = [r.id for r in limit_rows(df, 7).collect()]
+    assert len(set(some)) == 7 and set(some) <= set(range(50))
+    assert limit_rows(df, 0).count() == 0 and limit_rows(df, 0).schema == df.schema
+
+
+def test_csv_keeps_white_space_at_the_edges(spark, scratch):
+    from tidemark.sinks.files import append_files
+
+    append_files(spark.createDataFrame([(" Ann ",), ("Bo",)], "name string"), f"{scratch}/csv", fmt="csv")
+    assert sorted(r.name for r in spark.read.csv(f"{scratch}/csv", header=True).collect()) == [" Ann ", "Bo"]

@@ -31,6 +31,9 @@ WRITING = [
     (files.replace_table_as_job, files_sql.REPLACE_TABLE_AS_SQL),
 ]
 READING = [
+    (reports.observation_versions_job, reports_sql.OBSERVATION_VERSIONS_SQL),
+    (reports.item_prices_in_gold_job, reports_sql.ITEM_PRICES_IN_GOLD_SQL),
+    (lake.stamp_partition_health_job, lake_sql.STAMP_PARTITION_HEALTH_SQL),
     (market.staging_cast_job, market_sql.STAGED_FEED_SQL),
     (market.new_batches_job, market_sql.NEW_BATCHES_SQL),
     (market.high_watermark_job, market_sql.HIGH_WATERMARK_SQL),

@@ -78,4 +78,4 @@ def test_incremental_build_reads_only_touched_days(spark, scratch):
     touched = staged.where(staged.ingestion_timestamp > dt.datetime(2024, 1, 7, 18))
     assert "ingestion_timestamp" in partition_filters(touched)
     result = mart_plan.mart_incremental(spark, staged, mart_root)
-    assert result.days_rebuilt == [dt.date(2024, 1, 8)]
+    assert result.rebuilt_from == dt.date(2024, 1, 8)

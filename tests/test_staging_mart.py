@@ -128,11 +128,11 @@ def test_full_refresh_and_incremental_builds_agree(spark, scratch):
     mart_plan.mart_full_refresh(spark, staging.read_staged(spark, stage_root), _dump(spark), mart_root)
     staging.incremental_stage(spark, raw_df(spark, RAW_ROWS[:4]), stage_root)
     result = mart_plan.mart_incremental(spark, staging.read_staged(spark, stage_root), mart_root)
-    assert result.days_rebuilt == [dt.date(2024, 1, 7)]
+    assert result.rebuilt_from == dt.date(2024, 1, 7)
     staging.incremental_stage(spark, raw_df(spark), stage_root)
     mart_plan.mart_incremental(spark, staging.read_staged(spark, stage_root), mart_root)
     again = mart_plan.mart_incremental(spark, staging.read_staged(spark, stage_root), mart_root)
-    assert again.days_rebuilt == []
+    assert again.rebuilt_from is None
     mart_plan.mart_full_refresh(spark, staging.read_staged(spark, stage_root), _dump(spark), full_root)
     incremental = sorted(map(tuple, mart_plan.read_mart(spark, mart_root).collect()), key=str)
     full = sorted(map(tuple, mart_plan.read_mart(spark, full_root).collect()), key=str)
@@ -183,13 +183,13 @@ def test_incremental_build_keeps_dump_rows_of_a_rebuilt_day(spark, scratch):
     mart_plan.mart_full_refresh(spark, staging.read_staged(spark, stage_root), _dump(spark), mart_root)
     staging.incremental_stage(spark, raw_df(spark, late + RAW_ROWS[:1]), stage_root)
     # The late batch is older than the mart's newest stamp, so the watermark skips it.
-    assert mart_plan.mart_incremental(spark, staging.read_staged(spark, stage_root), mart_root).days_rebuilt == []
+    assert mart_plan.mart_incremental(spark, staging.read_staged(spark, stage_root), mart_root).rebuilt_from is None
     fresh_stage, fresh_mart = f"{scratch}/stage2", f"{scratch}/mart2"
     staging.incremental_stage(spark, raw_df(spark, [RAW_ROWS[0][:6] + ("2020-08-29T06:00:00Z",)]), fresh_stage)
     mart_plan.mart_full_refresh(spark, staging.read_staged(spark, fresh_stage), _dump(spark), fresh_mart)
     staging.incremental_stage(spark, raw_df(spark, late), fresh_stage)
     result = mart_plan.mart_incremental(spark, staging.read_staged(spark, fresh_stage), fresh_mart)
-    assert result.days_rebuilt == [dt.date(2020, 8, 29)]
+    assert result.rebuilt_from == dt.date(2020, 8, 29)
     rows = mart_plan.read_mart(spark, fresh_mart).collect()
     assert len(rows) == 2 + 2
     assert sum(1 for r in rows if r.ingestion_timestamp == dt.datetime(2020, 8, 29, 11, 11, 11)) == 2
@@ -207,10 +207,10 @@ def test_pipeline_runs_full_then_incremental(spark, scratch):
     assert first.full_refresh and first.staged_rows == 3
     second = run(spark, raw_df(spark), layout, table_prefix="pipe_")
     assert not second.full_refresh and second.staged_rows == 2
-    assert second.days_rebuilt == [dt.date(2024, 1, 7), dt.date(2024, 1, 8)]
+    assert second.rebuilt_from == dt.date(2024, 1, 7)
     assert spark.table("pipe_market_price").count() == 5 + 1
     third = run(spark, raw_df(spark), layout, table_prefix="pipe_")
-    assert third.staged_rows == 0 and third.days_rebuilt == []
+    assert third.staged_rows == 0 and third.rebuilt_from is None
 
 
 def test_jobs_pin_utc_on_a_session_in_another_zone(spark, tiny_dir):
@@ -263,3 +263,37 @@ def test_staging_without_the_rebalance_shuffle(spark, scratch):
     assert sorted(map(tuple, staging.read_staged(spark, f"{scratch}/stage").collect()), key=str) == sorted(
         map(tuple, staging_cast(raw_df(spark)).collect()), key=str
     )
+
+
+def test_feed_batch_with_the_stamp_of_the_dump(spark, scratch):
+    stage_root, mart_root = f"{scratch}/stage", f"{scratch}/mart"
+    early = [RAW_ROWS[0][:6] + ("2020-08-29T06:00:00Z",), RAW_ROWS[0][:6] + ("2020-08-29T11:11:11Z",)]
+    late = [RAW_ROWS[1][:6] + ("2020-08-29T20:00:00Z",)]
+    staging.incremental_stage(spark, raw_df(spark, early), stage_root)
+    mart_plan.mart_full_refresh(spark, staging.read_staged(spark, stage_root), _dump(spark), mart_root)
+    staging.incremental_stage(spark, raw_df(spark, late), stage_root)
+    staged = staging.read_staged(spark, stage_root)
+    mart_plan.mart_incremental(spark, staged, mart_root)
+    mart_plan.mart_full_refresh(spark, staged, _dump(spark), f"{scratch}/whole")
+    rows = lambda root: sorted(map(str, mart_plan.read_mart(spark, root).collect()))
+    assert rows(mart_root) == rows(f"{scratch}/whole") and len(rows(mart_root)) == 3 + 2
+
+
+def test_batch_staging_refuses_a_folder_written_by_a_stream(spark, scratch):
+    os.makedirs(f"{scratch}/stage/_spark_metadata")
+    with pytest.raises(ValueError):
+        staging.incremental_stage(spark, raw_df(spark), f"{scratch}/stage")
+
+
+def test_null_stamps_and_bare_times_fail(spark, scratch):
+    for row in (RAW_ROWS[0][:6] + (None,), (*RAW_ROWS[0][:2], "12:30", *RAW_ROWS[0][3:])):
+        with pytest.raises(ContractViolation):
+            staging.incremental_stage(spark, raw_df(spark, [row]), f"{scratch}/stage")
+
+
+def test_contract_holds_for_readers_of_few_columns(spark):
+    from tidemark.operators.contract import require_non_null
+
+    row = (*RAW_ROWS[0][:4], None, *RAW_ROWS[0][5:])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        require_non_null(staging_cast(raw_df(spark, [row]))).select("quality").collect()

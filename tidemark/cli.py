@@ -65,6 +65,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "file_inventory": lake.file_inventory_job,
     "lake_partition_inventory": lake.lake_partition_inventory_job,
     "raw_new_batch_files": lake.raw_new_batch_files_job,
+    "mart_source_overlap": reports.mart_source_overlap_job,
+    "observation_versions": reports.observation_versions_job,
+    "item_prices_in_gold": reports.item_prices_in_gold_job,
+    "stamp_partition_health": lake.stamp_partition_health_job,
     "limit_rows": files.limit_rows_job,
     "parquet_overwrite_sink": files.parquet_overwrite_sink_job,
     "append_sink": files.append_sink_job,

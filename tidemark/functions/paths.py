@@ -18,7 +18,7 @@ def _key(segment: Column) -> Column:
 
 
 def _value(segment: Column) -> Column:
-    return F.substring(segment, F.instr(segment, "=") + 1, 1 << 30)
+    return F.substr(segment, F.instr(segment, "=") + 1)
 
 
 def path_segments_with_keys(path: Column | str) -> Column:

@@ -2,44 +2,14 @@
 
 from __future__ import annotations
 
-import re
+import fnmatch
 
 
 def wildcard_to_regex(pattern: str) -> str:
-    """Translate a listing wildcard into a Java regular expression.
+    """A listing wildcard as a regular expression for Spark.
 
     ``*`` matches any run of characters including ``/`` (object stores have no
     real folders), ``?`` one character, ``[...]`` one character of a set
     (``[!...]`` negates); everything else matches itself, case-sensitively.
     """
-    out = ["(?s)^"]
-    i, n = 0, len(pattern)
-    while i < n:
-        ch = pattern[i]
-        if ch == "*":
-            out.append(".*")
-        elif ch == "?":
-            out.append(".")
-        elif ch == "[":
-            j = i + 1
-            if j < n and pattern[j] in "!^":
-                j += 1
-            if j < n and pattern[j] == "]":
-                j += 1
-            while j < n and pattern[j] != "]":
-                j += 1
-            if j >= n:
-                out.append(re.escape(ch))
-            else:
-                body = pattern[i + 1 : j]
-                negate = body[:1] in ("!", "^")
-                if negate:
-                    body = body[1:]
-                body = body.replace("\\", "\\\\").replace("[", "\\[")
-                out.append("[" + ("^" if negate else "") + body + "]")
-                i = j
-        else:
-            out.append(re.escape(ch) if not ch.isalnum() else ch)
-        i += 1
-    out.append("$")
-    return "".join(out)
+    return "^" + fnmatch.translate(pattern).removesuffix(r"\Z").removesuffix(r"\z") + "$(?![\\n\\r])"

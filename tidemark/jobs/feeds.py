@@ -10,7 +10,7 @@ from tidemark.operators.contract import contract_report
 from tidemark.operators.feed import staging_cast
 from tidemark.plans import feed_landing
 from tidemark.session import new_run_folder, use_utc
-from tidemark.tables import read_table, spread
+from tidemark.tables import read_table
 
 # Run window used by the registered request-plan job.
 PLAN_WINDOW = ("2024-01-10", "2024-01-11")
@@ -35,11 +35,11 @@ def feed_request_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(_table(spark, tables_dir, "feed_responses"))
+    return _table(spark, tables_dir, "feed_responses")
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(_table(spark, tables_dir, "gold_responses"))
+    return _table(spark, tables_dir, "gold_responses")
 
 
 def json_flatten_nested_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,10 @@ def lake_partition_inventory_job(spark: SparkSession, tables_dir: str) -> DataFr
 def raw_new_batch_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed files newer than the newest staged stamp folder."""
     return lake_listing.raw_new_batch_files(_listing(spark, tables_dir))
+
+
+def stamp_partition_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged stamp partitions compared with the raw batches they come from."""
+    use_utc(spark)
+    files = read_table(spark, tables_dir, "batch_files")
+    return lake_listing.stamp_partition_health(files, "raw/history_feed/ingestion_timestamp=*/*.parquet", INVENTORY_PATTERN)

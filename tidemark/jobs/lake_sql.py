@@ -65,3 +65,24 @@ WHERE regexp_full_match(path, 'raw/history_feed/ingestion_timestamp=.*/.*\.parqu
     SELECT coalesce(max({_STAMP}), TIMESTAMP '0001-01-01 00:00:00') FROM lake_files
     WHERE regexp_full_match(path, 'staging/history_stage/ingestion_timestamp=.*/.*\.parquet', 's'))
 """
+
+# Files, rows and bytes per run stamp in the raw and the staged zone.
+STAMP_PARTITION_HEALTH_SQL = """
+SELECT *, CASE WHEN staged_files = 0 THEN 'missing' WHEN raw_files = 0 THEN 'orphan' WHEN staged_rows < raw_rows THEN 'partial'
+               WHEN staged_rows > raw_rows THEN 'repeated' ELSE 'complete' END AS finding
+FROM (
+  SELECT stamp,
+         count(*) FILTER (zone = 'raw') AS raw_files,
+         CAST(coalesce(sum(row_count) FILTER (zone = 'raw'), 0) AS BIGINT) AS raw_rows,
+         CAST(coalesce(sum(length) FILTER (zone = 'raw'), 0) AS BIGINT) AS raw_bytes,
+         count(*) FILTER (zone = 'staged') AS staged_files,
+         CAST(coalesce(sum(row_count) FILTER (zone = 'staged'), 0) AS BIGINT) AS staged_rows,
+         CAST(coalesce(sum(length) FILTER (zone = 'staged'), 0) AS BIGINT) AS staged_bytes
+  FROM (
+    SELECT *, TRY_CAST(replace(regexp_extract(path, 'ingestion_timestamp=([^/]*)/', 1), '%3A', ':') AS TIMESTAMP) AS stamp,
+           CASE WHEN path GLOB 'raw/history_feed/ingestion_timestamp=*/*.parquet' THEN 'raw'
+                WHEN path GLOB 'staging/history_stage/ingestion_timestamp=*/*.parquet' THEN 'staged' END AS zone
+    FROM batch_files)
+  WHERE stamp IS NOT NULL AND zone IS NOT NULL
+  GROUP BY stamp)
+"""

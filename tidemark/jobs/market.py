@@ -10,7 +10,7 @@ from tidemark.plans import mart as mart_plan
 from tidemark.plans import staging
 from tidemark.schemas import MART_COLUMNS, STAGED_FEED
 from tidemark.session import new_run_folder, use_utc
-from tidemark.tables import read_table, spread
+from tidemark.tables import read_table
 
 # Parameters of the registered jobs.
 NEW_BATCHES_WATERMARK = "2024-02-15T00:00:00Z"
@@ -100,7 +100,7 @@ def dump_statement_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dump_explode_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of unquoted text fields per ``market_history`` tuple."""
-    return dumps.explode_rows(dumps.statement_filter(spread(_lines(spark, tables_dir))))
+    return dumps.explode_rows(dumps.statement_filter(_lines(spark, tables_dir)))
 
 
 def dump_typed_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:

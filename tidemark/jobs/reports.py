@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.jobs.feeds import gold_hourly_series_job
 from tidemark.jobs.market import _lines, _raw
-from tidemark.operators import audits
+from tidemark.operators import audits, history
 from tidemark.operators.contract import require_non_null
-from tidemark.operators.feed import staging_cast
+from tidemark.operators.feed import conform_feed, staging_cast
 from tidemark.plans import mart as mart_plan
 from tidemark.plans import staging
+from tidemark.tables import read_table
 
 # The reports read the mart or the staged feed.  Over bare input tables they
 # use the rows a full build would write, computed in the same plan: the raw
@@ -80,3 +82,20 @@ def item_price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_price_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item, quality and day, the cheapest and dearest market and the price spread between them."""
     return audits.market_price_spread(item_daily_prices_job(spark, tables_dir))
+
+
+def mart_source_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, market and time, whether the feed and the dumps hold it and how their amounts differ."""
+    later = staging.parse_dump(read_table(spark, tables_dir, "recent_dump_lines")).drop("line_id", "tuple_no")
+    dump = mart_plan.dump_mart_rows(_dump(spark, tables_dir).union(later))
+    return history.source_overlap(conform_feed(_staged(spark, tables_dir)), dump)
+
+
+def observation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of every observation over the feed runs that returned it."""
+    return history.observation_versions(staging_cast(_raw(spark, tables_dir)))
+
+
+def item_prices_in_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation's silver price in gold."""
+    return history.prices_in_gold(staging_cast(_raw(spark, tables_dir)), gold_hourly_series_job(spark, tables_dir))

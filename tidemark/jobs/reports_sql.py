@@ -141,3 +141,33 @@ FROM (
 WHERE n_markets >= 2
 GROUP BY item_id, quality, day, n_markets
 """
+
+# The gold price last known at the time of every observation.
+ITEM_PRICES_IN_GOLD_SQL = f"""
+SELECT s.item_id, s.quality, s.location, s."timestamp", s.avg_price, g.hour AS gold_hour, g.price AS gold_price,
+       CASE WHEN g.price <> 0 THEN s.avg_price / g.price END AS price_in_gold
+FROM (
+  SELECT * FROM ({STAGED_FEED_SQL})
+  QUALIFY row_number() OVER (PARTITION BY item_id, quality, location, "timestamp"
+    ORDER BY ingestion_timestamp DESC NULLS LAST, item_count DESC NULLS LAST, avg_price DESC NULLS LAST) = 1) AS s
+ASOF LEFT JOIN (SELECT * FROM ({GOLD_HOURLY_SERIES_SQL}) WHERE price IS NOT NULL) AS g ON s."timestamp" >= g.hour
+"""
+
+# Runs of equal states of an observation over the stamps that returned it.
+OBSERVATION_VERSIONS_SQL = f"""
+WITH states AS (
+  SELECT * FROM ({STAGED_FEED_SQL})
+  QUALIFY row_number() OVER (PARTITION BY item_id, quality, location, "timestamp", ingestion_timestamp
+    ORDER BY item_count DESC NULLS LAST, avg_price DESC NULLS LAST) = 1),
+changes AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND item_count IS NOT DISTINCT FROM lag(item_count) OVER w
+                  AND avg_price IS NOT DISTINCT FROM lag(avg_price) OVER w THEN 0 ELSE 1 END AS changed
+  FROM states WINDOW w AS (PARTITION BY item_id, quality, location, "timestamp" ORDER BY ingestion_timestamp)),
+numbered AS (
+  SELECT *, CAST(sum(changed) OVER (PARTITION BY item_id, quality, location, "timestamp" ORDER BY ingestion_timestamp) AS INTEGER) AS version_no
+  FROM changes)
+SELECT item_id, quality, location, "timestamp", version_no, item_count, avg_price, min(ingestion_timestamp) AS valid_from,
+       lead(min(ingestion_timestamp)) OVER (PARTITION BY item_id, quality, location, "timestamp" ORDER BY version_no) AS valid_to,
+       count(*) AS n_stamps
+FROM numbered GROUP BY item_id, quality, location, "timestamp", version_no, item_count, avg_price
+"""

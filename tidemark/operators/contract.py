@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import CONVERSION_ERROR
+from tidemark.operators.dumps import STATEMENT_ERROR
 from tidemark.schemas import STAGED_FEED_COLUMNS
 
 # Start of the task error raised for a null in a required column.
 NULL_ERROR = "contract violation: null value in required column "
 
+
 class ContractViolation(Exception):
     """Raised when a frame breaks its contract; nothing may be written after it."""
 
@@ -108,14 +110,13 @@ def enforce_contract(df: DataFrame, required: list[str] = STAGED_FEED_COLUMNS) -
 
 
 def require_non_null(df: DataFrame, required: list[str] = STAGED_FEED_COLUMNS) -> DataFrame:
-    """``df`` unchanged, but a null in any ``required`` column fails the task that meets it."""
-
-    def guarded(c: str):
-        return (
-            F.when(F.col(c).isNull(), F.raise_error(F.lit(NULL_ERROR + c))).otherwise(F.col(c)).alias(c)
-        )
+    """``df`` unchanged, but a null in any ``required`` column fails the task that meets it.
 
-    return df.select(*[guarded(c) if c in required else F.col(c) for c in df.columns])
+    The check is a filter over all these columns, so it also holds for readers
+    that use only some of them.
+    """
+    checks = [F.when(F.col(c).isNull(), F.raise_error(F.lit(NULL_ERROR + c)).cast("boolean")) for c in required if c in df.columns]
+    return df.where(F.coalesce(*checks, F.lit(True)))
 
 
 @contextmanager
@@ -127,7 +128,7 @@ def contract_errors():
         raise
     except Exception as err:
         text = str(err)
-        for marker in (NULL_ERROR, CONVERSION_ERROR):
+        for marker in (NULL_ERROR, CONVERSION_ERROR, STATEMENT_ERROR):
             if marker in text:
                 start = text.index(marker)
                 detail = text[start : start + 200].splitlines()[0]

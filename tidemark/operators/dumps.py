@@ -19,8 +19,16 @@ DUMP_INGESTION_STAMP = "2020-08-29T11:11:11Z"
 
 # One parenthesised tuple; group 1 is its content.
 TUPLE_PATTERN = r"\(((?:[^'()]++|'(?:[^'\\]++|\\.)*+')*+)\)"
-# One field of a tuple: a quoted string (adjacent quoted runs stay one field) or bare text.
-FIELD_PATTERN = r"(?:'(?:[^'\\]++|\\.)*+')++|[^,']++"
+# Tuples, commas between them and white space.
+TUPLES_PATTERN = r"^\s*+(?:\((?:[^'()]++|'(?:[^'\\]++|\\.)*+')*+\)[\s,]*+)*+"
+# What may follow them: the end of the statement and comments.
+END_PATTERN = r"(?s)^;?(?:\s++|/\*.*?\*/|--.*|#.*)*$"
+# Everything up to the VALUES keyword, which may stand in any case, outside quotes and backquotes.
+HEAD_PATTERN = r"(?is)^(?:`[^`]*+`|'(?:[^'\\]++|\\.)*+'|(?!\bvalues\b)[^`'])*+values\b"
+# One field with the comma before it: a quoted string (adjacent quoted runs stay one field) or bare text.
+FIELD_PATTERN = r"\G,\s*+((?:'(?:[^'\\]++|\\.)*+')++|[^,']*+)\s*+(?=,|$)"
+# Start of the task error raised for a statement or tuple that can't be read.
+STATEMENT_ERROR = "unreadable dump statement: "
 # Escapes inside a quoted field: backslash + character, or a doubled quote.
 ESCAPE_PATTERN = r"(?s)\\(.)|'(')"
 DUMP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -41,25 +49,29 @@ def statement_filter(lines: DataFrame, table: str = "market_history", column: st
     return lines.where(F.col(column).startswith(insert_prefix(table)))
 
 
-def _values_text(statement: Column) -> Column:
-    # Everything after the first VALUES keyword: drops the table name and any column list.
-    return F.substring(statement, F.locate("VALUES", statement) + 6, 1 << 30)
-
-
 def tuple_texts(statement: Column) -> Column:
-    """``array<string>``: the content of every parenthesised tuple after ``VALUES``."""
-    return F.regexp_extract_all(_values_text(statement), F.lit(TUPLE_PATTERN), 1)
+    """``array<string>``: the content of every parenthesised tuple after ``VALUES``.
+
+    A statement with anything else there than tuples and comments, such as one
+    cut inside a tuple, fails the task.
+    """
+    values = F.regexp_replace(statement, HEAD_PATTERN, "")
+    rest = F.regexp_replace(values, TUPLES_PATTERN, "")
+    tuples = F.regexp_extract_all(F.regexp_extract(values, TUPLES_PATTERN, 0), F.lit(TUPLE_PATTERN), 1)
+    error = F.concat(F.lit(f"{STATEMENT_ERROR}text outside tuples: "), F.left(rest, F.lit(80)))
+    return F.when(rest.rlike(END_PATTERN), tuples).otherwise(F.raise_error(error))
 
 
 def field_tokens(tuple_text: Column) -> Column:
     """``array<string>``: the raw field tokens of one tuple, quotes still on."""
-    return F.regexp_extract_all(tuple_text, F.lit(FIELD_PATTERN), 0)
+    return F.regexp_extract_all(F.concat(F.lit(","), tuple_text), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(token: Column) -> Column:
     """Field token to value: bare ``NULL`` is null; a quoted string loses its quotes
     and escapes (``\\'`` is ``'``, ``\\\\`` is ``\\``, ``''`` inside is ``'``);
     ``''`` is the empty string; bare text is kept as written."""
+    token = F.rtrim(token)
     inner = F.substring(token, F.lit(2), F.length(token) - 2)
     return (
         F.when(token == "NULL", F.lit(None).cast("string"))
@@ -109,7 +121,7 @@ def typed_columns(tokens: DataFrame, keep: tuple[str, ...] = ("line_id", "tuple_
     n = len(DUMP_HISTORY_COLUMNS)
     checked = F.when(
         F.size("tokens") != n,
-        F.raise_error(F.concat(F.lit(f"dump tuple without {n} fields: "), F.array_join("tokens", ","))),
+        F.raise_error(F.concat(F.lit(f"{STATEMENT_ERROR}a tuple without {n} fields: "), F.array_join("tokens", ","))),
     ).otherwise(F.col("tokens"))
     checked_tokens = tokens.select(*[F.col(k) for k in keep], checked.alias("tokens"))
     values = [unquote(F.get(F.col("tokens"), i)) for i in range(n)]
@@ -119,21 +131,6 @@ def typed_columns(tokens: DataFrame, keep: tuple[str, ...] = ("line_id", "tuple_
     )
 
 
-def statement_problems(
-    statements: DataFrame, column: str = "value", expected: int = len(DUMP_HISTORY_COLUMNS)
-) -> DataFrame:
-    """One row: ``bad_lines``, statements whose ``VALUES`` text is not wholly made of
-    tuples (a line cut inside a tuple, an unbalanced quote), and ``bad_tuples``,
-    tuples without exactly ``expected`` fields.  One pass over the lines."""
-    values = _values_text(F.col(column))
-    leftover = F.regexp_replace(values, TUPLE_PATTERN, "")
-    wrong = F.filter(F.transform(tuple_texts(F.col(column)), field_tokens), lambda t: F.size(t) != expected)
-    return statements.agg(
-        F.count_if(leftover.rlike(r"[^\s,;]")).alias("bad_lines"),
-        F.coalesce(F.sum(F.size(wrong)), F.lit(0)).alias("bad_tuples"),
-    )
-
-
 def granularity_filter(dump: DataFrame, hours: int = 6) -> DataFrame:
     """Dump rows aggregated at ``hours`` (the feed's point size); null aggregation is dropped."""
     return dump.where(F.col("aggregation") == hours)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.paths import path_key, path_keys
 from tidemark.functions.times import FLOOR_STAMP, INSTANT_FORMAT, parse_instant
 from tidemark.functions.wildcard import wildcard_to_regex
+from tidemark.schemas import STAMP_COLUMN
 
 
 def partition_path_keys(listing: DataFrame) -> DataFrame:
@@ -96,3 +97,30 @@ def raw_new_batch_files(
     raw = listing.where(F.col("path").rlike(wildcard_to_regex(raw_pattern)))
     stamped = raw.select("path", "length", stamp_of().alias("stamp"))
     return stamped.where(F.col("stamp") > F.lit(watermark).try_cast("timestamp"))
+
+
+def stamp_partition_health(files: DataFrame, raw_pattern: str, staged_pattern: str) -> DataFrame:
+    """Files, rows and bytes per run stamp in the raw and the staged zone, and what is wrong.
+
+    ``finding`` is the first that holds: ``missing`` (nothing staged), ``orphan``
+    (nothing raw), ``partial`` or ``repeated`` (fewer or more rows staged than
+    landed), ``complete``.  Files with an unreadable stamp are left out.
+    """
+    folder = F.regexp_extract("path", f"(?:^|/){STAMP_COLUMN}=([^/]*)/", 1)
+    stamp = F.regexp_replace(folder, "(?i)%3A", ":").try_cast("timestamp")
+    zone = F.when(F.col("path").rlike(wildcard_to_regex(raw_pattern)), "raw").when(F.col("path").rlike(wildcard_to_regex(staged_pattern)), "staged")
+    placed = files.select(stamp.alias("stamp"), zone.alias("zone"), "row_count", "length").where("stamp is not null and zone is not null")
+    total = lambda value, of: F.coalesce(F.sum(F.when(F.col("zone") == of, value)), F.lit(0)).cast("bigint")
+    sums = [
+        total(value, of).alias(f"{of}_{name}")
+        for of in ("raw", "staged")
+        for name, value in (("files", F.lit(1)), ("rows", F.col("row_count")), ("bytes", F.col("length")))
+    ]
+    finding = (
+        F.when(F.col("staged_files") == 0, "missing")
+        .when(F.col("raw_files") == 0, "orphan")
+        .when(F.col("staged_rows") < F.col("raw_rows"), "partial")
+        .when(F.col("staged_rows") > F.col("raw_rows"), "repeated")
+        .otherwise("complete")
+    )
+    return placed.groupBy("stamp").agg(*sums).withColumn("finding", finding)

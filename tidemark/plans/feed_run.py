@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.batching import DEFAULT_LIMIT, request_plan, size_bounded_batches
 from tidemark.plans.feed_landing import history_rows, ingest_gold_responses
-from tidemark.sinks.files import land_batch
+from tidemark.sinks.files import overwrite_partitions
 from tidemark.sources.price_service import (
     Transport,
     date_slices,
@@ -75,7 +75,9 @@ def feed_backfill(
     landed = (
         spark.read.schema(LANDED_RESPONSES).parquet(responses_root).where(F.col("ingestion_timestamp") == stamp)
     )
-    land_batch(history_rows(landed).drop("ingestion_timestamp"), raw_root, stamp)
+    # Replaces the stamp's folder, so that a repeated run adds nothing.
+    rows = history_rows(landed).withColumn("ingestion_timestamp", F.lit(stamp))
+    overwrite_partitions(rows, raw_root, ["ingestion_timestamp"])
     return FeedRun(stamp=stamp, responses_root=responses_root, raw_root=raw_root)
 
 

@@ -3,8 +3,8 @@ by UTC day of ingestion, with a one-row watermark table beside it.
 
 A full refresh rebuilds everything; an incremental build takes staged feed
 rows newer than the mart's watermark and rebuilds each day they touch in
-full from staging (so an earlier batch of the same day is never lost),
-carrying over dump rows, which are not re-read.
+full from staging (so an earlier batch of the same day is never lost).  Feed
+and dump rows have partitions of their own, so dump rows stay as they are.
 """
 
 from __future__ import annotations
@@ -14,25 +14,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidemark.catalog.tables import external_table, external_table_partitioned
 from tidemark.functions.times import INSTANT_FORMAT
 from tidemark.operators.dumps import (
-    DUMP_INGESTION_STAMP,
     conform_dump,
     distinct_observations,
     granularity_filter,
 )
 from tidemark.operators.feed import conform_feed
 from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
-from tidemark.session import new_run_folder, path_exists
+from tidemark.session import newest_partition, path_exists, replacing
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
 
-# Upper bound on distinct ingestion days touched by one incremental build that
-# are sent to the driver as a filter list (about 27 years of daily runs).
-MAX_DAYS_PER_BUILD = 10_000
+# Folder levels of the mart: the UTC day of ingestion, then where the rows come from.
+SOURCE_COLUMN = "source"
+MART_PARTITIONS = [MART_DAY_COLUMN, SOURCE_COLUMN]
+MART_STORED = StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType()), StructField(SOURCE_COLUMN, StringType())])
 
 
 def union_all_sources(feed_rows: DataFrame, dump_rows: DataFrame) -> DataFrame:
@@ -56,19 +55,14 @@ def mart_rows(staged_feed: DataFrame, staged_dump: DataFrame) -> DataFrame:
     return union_all_sources(conform_feed(staged_feed), dump_mart_rows(staged_dump))
 
 
-def with_day(rows: DataFrame) -> DataFrame:
-    """Add the UTC day of ``ingestion_timestamp``, the mart's partition column."""
-    return rows.withColumn(MART_DAY_COLUMN, F.to_date(F.col("ingestion_timestamp")))
-
-
-def _read_mart_with_day(spark: SparkSession, mart_root: str) -> DataFrame:
-    schema = StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType())])
-    return spark.read.schema(schema).parquet(mart_root)
+def with_partitions(rows: DataFrame, source: str) -> DataFrame:
+    """Add the mart's partition columns: the UTC day of ``ingestion_timestamp`` and the source."""
+    return rows.withColumns({MART_DAY_COLUMN: F.to_date(F.col("ingestion_timestamp")), SOURCE_COLUMN: F.lit(source)})
 
 
 def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
     """The mart's rows in mart columns (the day folder column is dropped)."""
-    return _read_mart_with_day(spark, mart_root).select(*MART_COLUMNS)
+    return spark.read.schema(MART_STORED).parquet(mart_root).select(*MART_COLUMNS)
 
 
 def newest_mart_stamp(spark: SparkSession, mart_root: str) -> DataFrame:
@@ -77,12 +71,10 @@ def newest_mart_stamp(spark: SparkSession, mart_root: str) -> DataFrame:
     The newest day comes from the day folders alone; only that day's files
     are then read, so the cost does not grow with the mart's history.
     """
-    mart = _read_mart_with_day(spark, mart_root)
-    newest_day = mart.agg(F.max(MART_DAY_COLUMN).alias("d")).first()["d"]
-    stamps = mart.where(F.col("ingestion_timestamp").isNotNull())
-    if newest_day is not None:
-        stamps = stamps.where(F.col(MART_DAY_COLUMN) == F.lit(newest_day))
-    return stamps.agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
+    mart = spark.read.schema(MART_STORED).parquet(mart_root)
+    day = newest_partition(spark, mart_root, MART_DAY_COLUMN)
+    newest = mart.where(F.col(MART_DAY_COLUMN) == F.lit(day).cast("date"))
+    return newest.agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
 
 
 def watermark_path(mart_root: str) -> str:
@@ -103,21 +95,14 @@ def read_watermark_table(spark: SparkSession, mart_root: str) -> DataFrame:
 
 def mart_watermark(spark: SparkSession, mart_root: str) -> str | None:
     """The mart's newest stamp as UTC text, from its watermark table (from the mart if absent)."""
-    try:
-        row = read_watermark_table(spark, mart_root).select(
-            F.date_format("ingestion_timestamp", INSTANT_FORMAT).alias("w")
-        ).first()
-        if row is not None:
-            return row["w"]
-    except AnalysisException:
-        pass
-    try:
-        row = newest_mart_stamp(spark, mart_root).select(
-            F.date_format("ingestion_timestamp", INSTANT_FORMAT).alias("w")
-        ).first()
-    except AnalysisException:
+    if path_exists(spark, watermark_path(mart_root)):
+        stamps = read_watermark_table(spark, mart_root)
+    elif path_exists(spark, mart_root):
+        stamps = newest_mart_stamp(spark, mart_root)
+    else:
         return None
-    return row["w"]
+    row = stamps.select(F.date_format("ingestion_timestamp", INSTANT_FORMAT).alias("w")).first()
+    return row["w"] if row else None
 
 
 def register_mart(spark: SparkSession, mart_root: str, table_name: str | None) -> None:
@@ -128,8 +113,8 @@ def register_mart(spark: SparkSession, mart_root: str, table_name: str | None) -
         spark,
         table_name,
         f"{mart_root}/*.parquet",
-        partition_types={MART_DAY_COLUMN: "date"},
-        schema=StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType())]),
+        partition_types={MART_DAY_COLUMN: "date", SOURCE_COLUMN: "string"},
+        schema=MART_STORED,
     )
     external_table(spark, watermark_table_name(table_name), watermark_path(mart_root))
 
@@ -149,96 +134,47 @@ def mart_full_refresh(
     """First or forced build: replace the whole mart, then rewrite its watermark table.
 
     The only wide steps are the dump's distinct (partial aggregate first) and
-    the rebalance that gathers each ingestion day into few files.  When the
-    new build covers every day already in the mart (the usual case) days are
-    replaced at job commit, so a failed build changes nothing; otherwise the
-    folder is replaced as a whole.  With ``table_name`` the mart and its
-    watermark are registered in the catalog.
+    the rebalance that gathers each ingestion day into few files.  The new mart
+    is written beside the old one and then takes its place, so a failed build
+    changes nothing.  With ``table_name`` the mart and its watermark are
+    registered in the catalog.
     """
-    rows = with_day(mart_rows(staged_feed, staged_dump))
-    if _new_build_covers_existing_days(spark, staged_feed, staged_dump, mart_root):
-        # Every existing day is rewritten: replace day by day at job commit, so a
-        # failed build leaves the previous mart as it was.
-        overwrite_partitions(rows, mart_root, [MART_DAY_COLUMN])
-    else:
-        write_partitioned(rows, mart_root, [MART_DAY_COLUMN], mode="overwrite")
+    feed = with_partitions(conform_feed(staged_feed), "feed")
+    rows = feed.union(with_partitions(dump_mart_rows(staged_dump), "dump"))
+    with replacing(spark, mart_root) as building:
+        write_partitioned(rows, building, MART_PARTITIONS, mode="overwrite")
     write_watermark(spark, mart_root)
     register_mart(spark, mart_root, table_name)
 
 
-def _new_build_covers_existing_days(
-    spark: SparkSession, staged_feed: DataFrame, staged_dump: DataFrame, mart_root: str
-) -> bool:
-    """Whether a full build writes every day the mart already has.
-
-    Both day sets come from cheap reads: the mart's day folders, the feed's
-    stamps (a partition column when read from staging) and whether the dump
-    has any six-hour row at all.  Bounded by the number of days.
-    """
-    if not path_exists(spark, mart_root):
-        return False
-    try:
-        existing = {r[0] for r in _read_mart_with_day(spark, mart_root).select(MART_DAY_COLUMN).distinct().collect()}
-    except AnalysisException:
-        return False
-    if len(existing) > MAX_DAYS_PER_BUILD:
-        return False
-    new = {r[0] for r in staged_feed.select(F.to_date(STAMP_COLUMN)).distinct().collect()}
-    if not granularity_filter(staged_dump).isEmpty():
-        new.add(_dump_day())
-    return existing <= new
-
-
-def _dump_day() -> dt.date:
-    return dt.datetime.fromisoformat(DUMP_INGESTION_STAMP.replace("Z", "+00:00")).date()
-
-
 @dataclass(frozen=True)
 class IncrementalResult:
-    """The mart watermark a build started from and the days it rebuilt."""
+    """The mart watermark a build started from and the first day it rebuilt (none: nothing was new)."""
 
     watermark: str | None
-    days_rebuilt: list[dt.date]
+    rebuilt_from: dt.date | None
 
 
 def mart_incremental(
     spark: SparkSession, staged_feed: DataFrame, mart_root: str, table_name: str | None = None
 ) -> IncrementalResult:
-    """Later build: rebuild every ingestion day that gets staged rows newer than the mart.
+    """Later build: rebuild the ingestion days from the first staged stamp newer than the mart.
 
-    Days are rebuilt in full from ``staged_feed`` so that earlier batches of
-    the same day stay; dump rows already in a rebuilt day are carried over
-    (the dump is not re-read).  Other days are not rewritten.  With nothing
-    new, nothing is written.  The watermark table is rewritten afterwards.
+    New stamps lie above the watermark, so the days they touch are the last
+    ones.  They are rebuilt from ``staged_feed`` in full, so that earlier
+    batches of the first day stay.  Dump rows and earlier days are not
+    rewritten.  With nothing new, nothing is written.
     """
     watermark = mart_watermark(spark, mart_root)
     new = staged_feed
     if watermark is not None:
         new = staged_feed.where(F.col(STAMP_COLUMN) > F.lit(watermark).try_cast("timestamp"))
-    day_rows = new.select(F.to_date(STAMP_COLUMN).alias("d")).distinct().limit(MAX_DAYS_PER_BUILD + 1).collect()
-    days = sorted(r["d"] for r in day_rows if r["d"] is not None)
-    if not days:
-        return IncrementalResult(watermark, [])
-    if len(days) > MAX_DAYS_PER_BUILD:
-        raise ValueError(f"more than {MAX_DAYS_PER_BUILD} ingestion days to rebuild; run a full refresh")
-    # Filtering on the stamp partition column prunes staging to the touched days.
-    touched = staged_feed.where(F.to_date(STAMP_COLUMN).isin(days))
-    rows = with_day(conform_feed(touched))
-    dump_day = _dump_day()
-    if dump_day in days:
-        rows = rows.unionByName(_carried_dump_rows(spark, mart_root, dump_day))
-    overwrite_partitions(rows, mart_root, [MART_DAY_COLUMN])
+    first_day = new.agg(F.to_date(F.min(STAMP_COLUMN)).alias("d")).first()["d"]
+    if first_day is None:
+        return IncrementalResult(watermark, None)
+    # A literal range on the stamp partition column prunes staging to these days.
+    touched = staged_feed.where(F.col(STAMP_COLUMN) >= F.lit(first_day).cast("timestamp"))
+    overwrite_partitions(with_partitions(conform_feed(touched), "feed"), mart_root, MART_PARTITIONS)
     write_watermark(spark, mart_root)
     register_mart(spark, mart_root, table_name)
-    return IncrementalResult(watermark, days)
-
-
-def _carried_dump_rows(spark: SparkSession, mart_root: str, day: dt.date) -> DataFrame:
-    """Dump rows of ``day`` copied aside, so the day can be rewritten without reading itself."""
-    held = new_run_folder(spark, "carried-dump-rows")
-    current = _read_mart_with_day(spark, mart_root).where(
-        (F.col(MART_DAY_COLUMN) == F.lit(day))
-        & (F.col("ingestion_timestamp") == F.lit(DUMP_INGESTION_STAMP).try_cast("timestamp"))
-    )
-    overwrite_dataset(current.select(*MART_COLUMNS), held)
-    return with_day(spark.read.schema(MART).parquet(held))
+    return IncrementalResult(watermark, first_day)

@@ -7,6 +7,7 @@ the driver on the way.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ class RunResult:
     staged_rows: int
     dump_rebuilt: bool
     full_refresh: bool
-    days_rebuilt: list
+    rebuilt_from: dt.date | None
 
 
 def build_mart(
@@ -60,7 +61,7 @@ def build_mart(
         mart_plan.mart_full_refresh(spark, staged_feed, staged_dump, mart_root, table_name)
         return RunResult(0, False, True, [])
     result = mart_plan.mart_incremental(spark, staged_feed, mart_root, table_name)
-    return RunResult(0, False, False, result.days_rebuilt)
+    return RunResult(0, False, False, result.rebuilt_from)
 
 
 def run(
@@ -91,4 +92,4 @@ def run(
     staged_dump = staging.read_staged_dump(spark, layout.dump) if path_exists(spark, layout.dump) else None
     staged_feed = staging.read_staged(spark, layout.staging)
     built = build_mart(spark, staged_feed, layout.mart, staged_dump, full_refresh, names.get("market_price"))
-    return RunResult(staged.rows_written, dump_lines is not None, built.full_refresh, built.days_rebuilt)
+    return RunResult(staged.rows_written, dump_lines is not None, built.full_refresh, built.rebuilt_from)

@@ -8,22 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.catalog.tables import external_table, external_table_partitioned
-from tidemark.functions.times import FLOOR_STAMP, INSTANT_FORMAT
+from tidemark.functions.times import FLOOR_STAMP
 from tidemark.operators.contract import (
     ContractViolation,
     column_set_difference,
     contract_errors,
     require_non_null,
 )
-from tidemark.operators.dumps import explode_tokens, statement_filter, statement_problems, typed_columns
+from tidemark.operators.dumps import explode_tokens, statement_filter, typed_columns
 from tidemark.operators.feed import stamp_after, stamp_at_or_after, staging_cast
 from tidemark.schemas import DUMP_HISTORY, RAW_FEED_COLUMNS, STAGED_FEED, STAMP_COLUMN
-from tidemark.session import path_exists
+from tidemark.session import newest_partition, path_exists, replacing
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
-from tidemark.tables import spread
 
 
 @dataclass(frozen=True)
@@ -42,15 +40,10 @@ def read_staged(spark: SparkSession, staging_root: str) -> DataFrame:
 def staged_watermark(spark: SparkSession, staging_root: str) -> str | None:
     """Newest run stamp already staged, or ``None`` when staging is absent or empty.
 
-    Only the partition column is read, so the scan touches file footers and
-    folder names, not row data.
+    Read from the names of the stamp folders.
     """
-    try:
-        staged = read_staged(spark, staging_root)
-        row = staged.agg(F.date_format(F.max(STAMP_COLUMN), INSTANT_FORMAT).alias("w")).first()
-    except AnalysisException:
-        return None
-    return row["w"] if row else None
+    newest = newest_partition(spark, staging_root, STAMP_COLUMN)
+    return dt.datetime.fromisoformat(newest).isoformat(timespec="microseconds") + "Z" if newest else None
 
 
 def _check_raw_columns(raw: DataFrame) -> None:
@@ -60,10 +53,9 @@ def _check_raw_columns(raw: DataFrame) -> None:
 
 
 def _new_rows(raw: DataFrame, predicate) -> DataFrame:
-    # A stamp that does not parse is never silently skipped: it is selected and
-    # then fails the strict cast.
-    parsed = F.col(STAMP_COLUMN).try_cast("timestamp")
-    return raw.where(predicate | (parsed.isNull() & F.col(STAMP_COLUMN).isNotNull()))
+    # A stamp that is null or does not parse is never silently skipped: it is
+    # selected and then fails the contract.
+    return raw.where(predicate | F.col(STAMP_COLUMN).try_cast("timestamp").isNull())
 
 
 def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append", rebalance: bool = True) -> bool:
@@ -74,6 +66,9 @@ def stage_batches(staged: DataFrame, staging_root: str, mode: str = "append", re
     nothing is written (a probe reads at most one row).  Returns whether
     anything was written.
     """
+    if path_exists(staged.sparkSession, f"{staging_root}/_spark_metadata"):
+        # Spark reads only the files in a stream's own log, so rows written here would be lost to readers.
+        raise ValueError(f"{staging_root} is written by a stream; stage batches into another folder")
     if staged.isEmpty():
         return False
     checked = require_non_null(staged)
@@ -154,7 +149,7 @@ def stage_replay_from_stamp(
 
 def parse_dump(lines: DataFrame, table: str = "market_history", id_column: str = "line_id") -> DataFrame:
     """Typed rows of ``table`` from dump lines (``value`` text, one statement per line)."""
-    tokens = explode_tokens(statement_filter(spread(lines), table), id_column)
+    tokens = explode_tokens(statement_filter(lines, table), id_column)
     return typed_columns(tokens, keep=(id_column, "tuple_no"))
 
 
@@ -168,24 +163,17 @@ def dump_to_table(
     """Rebuild the staged dump table from all dump lines.
 
     Keeps the table's ``INSERT`` lines, splits tuples and fields, types them
-    and replaces ``destination`` with Snappy Parquet, then registers the
-    table over it.  A tuple without eight fields, or a statement with text
-    outside its tuples (cut short, unbalanced quotes), fails the job before
-    the destination is touched.  ``lines`` needs a ``value`` column (as from
+    and writes Snappy Parquet beside ``destination``, which it then replaces.
+    A tuple without eight fields, or a statement with text outside its tuples
+    (cut short, unbalanced quotes), fails the job and leaves the old table.  ``lines`` needs a ``value`` column (as from
     :func:`tidemark.sources.files.dump_text_scan`); a line id column is added
     when absent.  Returns 0 (problems raise).
     """
     if "line_id" not in lines.columns:
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    statements = statement_filter(spread(lines), table)
-    problems = statement_problems(statements).first()
-    if problems["bad_lines"] or problems["bad_tuples"]:
-        raise ContractViolation(
-            f"{problems['bad_lines']} statements with text outside tuples, "
-            f"{problems['bad_tuples']} tuples without {len(DUMP_HISTORY.fields)} fields"
-        )
-    rows = typed_columns(explode_tokens(statements, "line_id"), keep=()).select(*DUMP_HISTORY.fieldNames())
-    overwrite_dataset(rows, destination)
+    rows = typed_columns(explode_tokens(statement_filter(lines, table), "line_id"), keep=())
+    with contract_errors(), replacing(spark, destination) as building:
+        overwrite_dataset(rows.select(*DUMP_HISTORY.fieldNames()), building)
     if table_name:
         external_table(spark, table_name, destination)
     return 0

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -82,3 +84,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and its path object."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def newest_partition(spark: SparkSession, root: str, column: str) -> str | None:
+    """The greatest value among the ``column=value`` folders right below ``root``.
+
+    Reads folder names only, and keeps one of them; ``None`` when there is no
+    such folder.
+    """
+    if not path_exists(spark, root):
+        return None
+    fs, path = file_system(spark, root)
+    newest, entries = None, fs.listStatusIterator(path)
+    while entries.hasNext():
+        key, _, value = entries.next().getPath().getName().partition("=")
+        if key == column and value != "__HIVE_DEFAULT_PARTITION__":
+            newest = max(newest or "", unquote(value))
+    return newest
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str):
+    """A new folder beside ``target`` that takes its place when the block ends well.
+
+    A failure leaves ``target`` as it was.  The folder that was replaced is kept
+    beside it as ``<target>__replaced-<id>``, for its owner to remove.
+    """
+    run = uuid.uuid4().hex[:12]
+    target = target.rstrip("/")
+    building, replaced = f"{target}__building-{run}", f"{target}__replaced-{run}"
+    fs, new = file_system(spark, building)
+    try:
+        yield building
+        old = file_system(spark, target)[1]
+        if fs.exists(old) and not fs.rename(old, file_system(spark, replaced)[1]):
+            raise OSError(f"cannot move {target} aside")
+        if not fs.rename(new, old):
+            raise OSError(f"cannot move the new build to {target}")
+        spark.catalog.refreshByPath(target)
+    finally:
+        if fs.exists(new):
+            fs.delete(new, True)

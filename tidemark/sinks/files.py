@@ -25,6 +25,7 @@ def _writer(df: DataFrame, fmt: str, header: bool):
         writer = writer.option("compression", "snappy")
     if fmt.lower() == "csv":
         writer = writer.option("header", str(header).lower())
+        writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     return writer
 
 

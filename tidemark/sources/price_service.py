@@ -137,17 +137,13 @@ def fetch_responses(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bodies = []
-            for url in batch["url"]:
+            for i, url in enumerate(batch["url"]):
                 if len(url) >= MAX_URL_LENGTH:
                     raise FetchError(f"request URL of {len(url)} characters is too long")
                 status, body = transport.get(url)
                 if status >= 400:
                     raise FetchError(f"HTTP {status} for {url[:200]}")
-                bodies.append(body)
-            out = batch[keep + ["url"]].copy()
-            out["body"] = bodies
-            yield out
+                yield batch.iloc[[i]][keep + ["url"]].assign(body=body)
 
     return requests.select(*keep, "url").repartition(max_concurrency).mapInPandas(run, schema)
 

@@ -16,18 +16,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored below ``tables_dir`` as ``<name>.parquet``."""
     use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a narrow input over the cluster's cores before heavy per-row work.
-
-    Inputs such as dump text or feed responses can be a few very wide rows in
-    a single file split, which would leave all parsing to one task.  When the
-    input already has at least as many splits as cores (the normal case on
-    large data) nothing is shuffled.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
