@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.simhash import LOWER
+from tidemark.llm.workers import giving_back_memory
 from tidemark.session import new_run_folder
 
 ORDER = 2
@@ -42,6 +43,7 @@ class Numbers(dict):
 def code_blocks(docs: DataFrame, key: str, text: str, held: Column) -> DataFrame:
     """Documents in blocks of about ``BLOCK_TOKENS`` words: each word's number in its block and hash."""
 
+    @giving_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, held, sizes, codes, numbers, total = [], [], [], [], Numbers({END: 0}), 0
 

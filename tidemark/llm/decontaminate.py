@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.llm.fm_index import FMIndex
+from tidemark.llm.workers import giving_back_memory
 from tidemark.session import new_run_folder
 
 PHRASE_WORDS = 10
@@ -162,6 +163,7 @@ def find_passages(
             yield pa.RecordBatch.from_arrays([batch.column(0), *part], names=schema.names)
             done += len(batch)
 
+    @giving_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[Phrases] | None = []
         for phrases in phrase_parts(folder, window):

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.llm.workers import giving_back_memory
+
 BUCKETS = 1 << 12
 DIMENSIONS = 16
 MAX_GRAM = 3
@@ -167,6 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: l
     result = StructType([chosen.schema["row"], *StructType.fromDDL("language string, score double, accepted boolean")])
     schema = to_arrow_schema(result)
 
+    @giving_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
         for batch in batches:

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.llm.workers import giving_back_memory
+
 SPACE = "▁"  # how pieces write a space
-REMEMBERED = 500_000
+# Stretches whose ids a task remembers, about.
+REMEMBERED = 150_000
 NO_PAIR = np.int64(1) << 30
 
 
@@ -137,10 +140,10 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit integers."""
         cut = [self.stretches.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = set().union(*cut).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*cut)
+        used = set().union(*cut)
+        if len(self.known) > REMEMBERED:  # go on with what is in use just now, common stretches among it
+            self.known = {s: self.known[s] for s in used.intersection(self.known)}
+        new = used.difference(self.known)
         if new:
             self.learn(sorted(new))
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
@@ -156,6 +159,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", carry: list[
     result = StructType([chosen.schema["row"], *StructType.fromDDL("ids array<int>")])
     names = to_arrow_schema(result).names
 
+    @giving_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
         for batch in batches:
@@ -174,6 +178,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     result = StructType([*encoded.select("row", "ids").schema, *StructType.fromDDL("decoded string")])
     names = to_arrow_schema(result).names
 
+    @giving_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import shards
 from tidemark.llm.huffman import Codebook, code_lengths
+from tidemark.llm.workers import giving_back_memory
 
 MAGIC = b"TIDETOK1"
 BLOCK_IDS = 1 << 20
@@ -98,6 +99,7 @@ def tokenize(docs: DataFrame, key: str, text: str, definition: str, end_id: int
     ``definition`` is the JSON text of the tokenizer's file.  Null texts count
     as empty; ``end_id`` closes each document.
     """
+    @giving_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition)
         closing = array(encoder.kind, [] if end_id is None else [end_id]).tobytes()
