@@ -7,8 +7,9 @@ import json
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tidemark.catalog import tables
 from tidemark.operators import json_feeds
@@ -292,14 +293,14 @@ def test_gold_backfill_slices_and_lands(spark, scratch):
     assert points.select("timestamp").distinct().count() == 240
 
 
-def test_has_data_files(spark, scratch):
+def test_first_data_file(spark, scratch):
     os.makedirs(f"{scratch}/empty/_temporary/x")
     open(f"{scratch}/empty/_SUCCESS", "w").close()
     open(f"{scratch}/empty/_temporary/x/part-0.parquet", "w").close()
-    assert not sources.has_data_files(spark, f"{scratch}/empty")
-    assert not sources.has_data_files(spark, f"{scratch}/absent")
+    assert not sources.first_data_file(spark, f"{scratch}/empty")
+    assert not sources.first_data_file(spark, f"{scratch}/absent")
     sinks.write_partitioned(people(spark), f"{scratch}/p", ["gender"])
-    assert sources.has_data_files(spark, f"{scratch}/p")
+    assert sources.first_data_file(spark, f"{scratch}/p")
 
 
 def test_limit_rows_takes_some_rows_and_keeps_the_schema(spark):
@@ -316,3 +317,14 @@ def test_csv_keeps_white_space_at_the_edges(spark, scratch):
 
     append_files(spark.createDataFrame([(" Ann ",), ("Bo",)], "name string"), f"{scratch}/csv", fmt="csv")
     assert sorted(r.name for r in spark.read.csv(f"{scratch}/csv", header=True).collect()) == [" Ann ", "Bo"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_partitioned_scan_finds_keys_and_keeps_them_text(spark, scratch, fmt):
+    rows = [("a", "2022", "01"), ("", "2022", "02"), (None, "2022", "02"), ("d", "2023", "01")]
+    df = spark.createDataFrame(rows, "name string, year string, month string").withColumn("note", F.lit("x"))
+    sinks.write_partitioned(df, f"{scratch}/p", ["year", "month"], fmt=fmt)
+    scan = sources.partitioned_csv_scan if fmt == "csv" else sources.partitioned_parquet_scan
+    assert bag(scan(spark, f"{scratch}/p").select("name", "year", "month")) == bag(df.drop("note"))
+    part = scan(spark, f"{scratch}/p", pattern=f"year=2022/month=*/*.{fmt}" if fmt == "csv" else "year=2022/month=*")
+    assert bag(part.select("name", "year", "month")) == bag(df.drop("note").where("year = 2022"))

@@ -11,15 +11,12 @@ into shards of at most ``shard_span`` consecutive positions and the fold is
 treated as a scan over a finite state (the carried total, ``0..limit``):
 
 1. every shard computes, for each possible carried-in total, how many
-   batches close inside it and what total it carries out (a piecewise
-   constant table, small because it only changes within the shard's first
-   batch);
-2. the shards' tables are chained in position order, which gives each
+   batches close inside it and what total it carries out;
+2. neighbouring shards' tables are combined level by level, which gives each
    shard its true carried-in total and the number of batches before it;
 3. every shard replays its keys from that state and numbers their batches.
 
-Steps 1 and 3 are grouped pandas functions over bounded shards; step 2
-touches one small table per shard.
+All steps are grouped pandas functions over groups of bounded size.
 """
 
 from __future__ import annotations
@@ -33,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import to_iso_text
+from tidemark.session import new_run_folder
 
 # The functions this module hands to Python workers are shipped by value, so
 # executors need not have the package installed.
@@ -42,6 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_LIMIT = 3500
 # Consecutive positions handled by one task in the parallel scan.
 DEFAULT_SHARD_SPAN = 1 << 16
+# Neighbouring tables combined by one task.
+FANOUT = 64
 
 
 def _prefix(lengths: np.ndarray) -> np.ndarray:
@@ -68,50 +68,61 @@ def _runs_from_zero(prefix: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndar
     return close, closes, carry
 
 
-def _shard_table(shard: int, lengths: np.ndarray, min_position: int, limit: int) -> pd.DataFrame:
-    """Piecewise table of the shard's effect for every carried-in total ``0..limit``."""
+def _shard_table(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Batches closed in the shard and total carried out, for every carried-in total ``0..limit``."""
     prefix = _prefix(lengths)
     n = len(lengths)
     _, closes_from, carry_from = _runs_from_zero(prefix, limit)
     carried = np.arange(limit + 1, dtype=np.int64)
     first = np.minimum(np.searchsorted(prefix, limit - carried, side="right") - 1, n)
-    # Segments of carried-in totals that share their first closing key.
-    starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
-    ends = np.concatenate([starts[1:] - 1, [limit]])
-    seg_first = first[starts]
-    no_close = seg_first >= n
-    nxt = np.minimum(seg_first + 1, n)
-    return pd.DataFrame(
-        {
-            "shard": shard,
-            "min_position": min_position,
-            "carry_lo": starts.astype(np.int64),
-            "carry_hi": ends.astype(np.int64),
-            "closes": np.where(no_close, 0, 1 + closes_from[nxt]).astype(np.int64),
-            # Carried out: a fixed total, or (when nothing closes) carried-in plus the shard's total.
-            "carry_out": np.where(no_close, prefix[n], carry_from[nxt]).astype(np.int64),
-            "adds_carry": no_close,
-        }
-    )
+    after = np.minimum(first + 1, n)
+    stays_open = first >= n
+    closes = np.where(stays_open, 0, 1 + closes_from[after])
+    return closes, np.where(stays_open, carried + prefix[n], carry_from[after])
+
 
+TABLE_SCHEMA = "node long, closes array<long>, carry array<long>"
 
-TABLE_SCHEMA = (
-    "shard long, min_position long, carry_lo long, carry_hi long, closes long, carry_out long, adds_carry boolean"
-)
 
+def _shard_starts(tables: DataFrame, folder: str, limit: int) -> DataFrame:
+    """``node``, ``total`` (carried in) and ``before`` (batches closed earlier) of every table.
 
-def _chain(tables: pd.DataFrame) -> dict[int, tuple[int, int]]:
-    """Carried-in total and batches before each shard, walking shards in position order."""
-    state: dict[int, tuple[int, int]] = {}
-    carry, before = 0, 0
-    order = tables.groupby("shard")["min_position"].min().sort_values()
-    for shard in order.index:
-        segs = tables[tables["shard"] == shard]
-        seg = segs[(segs["carry_lo"] <= carry) & (segs["carry_hi"] >= carry)].iloc[0]
-        state[int(shard)] = (carry, before)
-        before += int(seg["closes"])
-        carry = int(seg["carry_out"]) + (carry if bool(seg["adds_carry"]) else 0)
-    return state
+    Tables of ``FANOUT`` neighbours are combined into one until one group is
+    left; the starts then pass down the same levels.  No task holds more than
+    one group.
+    """
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("node")
+        closes, carry = np.zeros(limit + 1, np.int64), np.arange(limit + 1)
+        for closed, carried in zip(pdf["closes"], pdf["carry"]):
+            closes, carry = closes + closed[carry], carried[carry]
+        return pd.DataFrame({"node": [int(pdf["node"].iloc[0]) // FANOUT], "closes": [closes], "carry": [carry]})
+
+    def pass_down(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("node")
+        total, before, starts = int(pdf["total"].iloc[0]), int(pdf["before"].iloc[0]), []
+        for node, closed, carried in zip(pdf["node"], pdf["closes"], pdf["carry"]):
+            starts.append((node, total, before))
+            total, before = int(carried[total]), before + int(closed[total])
+        return pd.DataFrame(starts, columns=["node", "total", "before"])
+
+    parent = F.floor(F.col("node") / F.lit(FANOUT)).alias("parent")
+    levels, highest = [tables], tables.agg(F.max("node")).first()[0] or 0
+    while highest >= FANOUT:
+        path = f"{folder}/{len(levels)}"
+        levels[-1].groupBy(parent).applyInPandas(combine, TABLE_SCHEMA).write.parquet(path)
+        levels.append(tables.sparkSession.read.parquet(path))
+        highest //= FANOUT
+    starts = None
+    for level in reversed(levels):
+        children = level.select("*", parent)
+        if starts is None:
+            children = children.withColumns({"total": F.lit(0), "before": F.lit(0)})
+        else:
+            children = children.join(starts.withColumnRenamed("node", "parent"), "parent")
+        starts = children.groupBy("parent").applyInPandas(pass_down, "node long, total long, before long")
+    return starts
 
 
 def size_bounded_batches(
@@ -126,30 +137,30 @@ def size_bounded_batches(
     Key lengths count characters of the text exactly as written.  Every
     batch but the last has a length sum above ``limit``.
     """
+    lowest = keys.agg(F.min(F.col(position).cast("bigint"))).first()[0] or 0
     sharded = keys.select(
         F.col(position).cast("bigint").alias("position"),
         F.col(key).alias("item_id"),
         F.length(F.col(key)).cast("bigint").alias("key_len"),
-        F.floor(F.col(position) / F.lit(shard_span)).cast("bigint").alias("shard"),
+        F.floor((F.col(position) - F.lit(lowest)) / F.lit(shard_span)).cast("bigint").alias("node"),
     )
 
-    def tables_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def in_order(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
         pdf = pdf.sort_values("position", kind="stable")
-        lengths = pdf["key_len"].fillna(0).to_numpy(dtype=np.int64)
-        return _shard_table(int(pdf["shard"].iloc[0]), lengths, int(pdf["position"].iloc[0]), limit)
+        return pdf, pdf["key_len"].fillna(0).to_numpy(dtype=np.int64)
 
-    tables = sharded.groupBy("shard").applyInPandas(tables_fn, TABLE_SCHEMA).toPandas()
-    state = _chain(tables)
+    def tables_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        closes, carry = _shard_table(in_order(pdf)[1], limit)
+        return pd.DataFrame({"node": [int(pdf["node"].iloc[0])], "closes": [closes], "carry": [carry]})
 
-    def assign_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="stable")
-        lengths = pdf["key_len"].fillna(0).to_numpy(dtype=np.int64)
-        carry, before = state[int(pdf["shard"].iloc[0])]
+    def assign_fn(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        pdf, lengths = in_order(pdf)
+        total, before = int(start["total"].iloc[0]), int(start["before"].iloc[0])
         prefix = _prefix(lengths)
         n = len(lengths)
         close, _, _ = _runs_from_zero(prefix, limit)
         closes_at = []
-        t = int(np.searchsorted(prefix, limit - carry, side="right") - 1)
+        t = int(np.searchsorted(prefix, limit - total, side="right") - 1)
         while t < n:
             closes_at.append(t)
             t = int(close[t + 1])
@@ -162,7 +173,14 @@ def size_bounded_batches(
             }
         )
 
-    return sharded.groupBy("shard").applyInPandas(assign_fn, "position long, item_id string, batch_no int")
+    folder = new_run_folder(keys.sparkSession, "batches")
+    sharded.groupBy("node").applyInPandas(tables_fn, TABLE_SCHEMA).write.parquet(f"{folder}/0")
+    starts = _shard_starts(keys.sparkSession.read.parquet(f"{folder}/0"), folder, limit)
+    return (
+        sharded.groupBy("node")
+        .cogroup(starts.groupBy("node"))
+        .applyInPandas(assign_fn, "position long, item_id string, batch_no int")
+    )
 
 
 def request_plan(
