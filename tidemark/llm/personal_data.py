@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.expressions import let
+
 CONTEXT_CHARS = 40
 
 
@@ -65,8 +67,9 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", parts_at_most_255, 0.6, ("ip", "address", "host", "server")),
     Kind(
         "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
-        lambda m: F.length(digits_of(m)).between(14, 19) & luhn_valid(digits_of(m)),
+        # Whole runs of 14 to 19 digits; shorter and longer ones are no cards.
+        r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
+        lambda m: luhn_valid(digits_of(m)),
         0.7,
         ("card", "visa", "credit", "payment"),
     ),
@@ -88,33 +91,34 @@ KINDS = (
 
 
 def spans_of(text: Column, kind: Kind, order: int) -> Column:
-    """Confirmed matches of one kind: ``start`` and ``end`` in characters, ``kind``, ``score``."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-    # Fold over the matches, carrying the end of the last one.
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("end"), F.lit("").alias("match"))
-    place = lambda done, number: F.concat(
-        done,
-        F.array(
-            F.struct(
-                (F.element_at(done, -1)["end"] + F.length(F.get(gaps, number))).alias("at"),
-                (F.element_at(done, -1)["end"] + F.length(F.get(gaps, number)) + F.length(F.get(matches, number))).alias("end"),
-                F.get(matches, number).alias("match"),
-            )
-        ),
-    )
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), F.array(start), place)
-    around = lambda m: F.lower(F.substr(text, F.greatest(m["at"] - CONTEXT_CHARS + 1, F.lit(1)), F.lit(CONTEXT_CHARS)))
+    """Confirmed matches of one kind: ``start`` and ``end`` in characters, ``kind``, ``score``.
+
+    One pass over the matches and the text before each, carrying where the last one ended.
+    """
     near = f"(?<![a-z])(?:{'|'.join(kind.words)})"
-    span = lambda m: F.struct(
-        m["at"].alias("start"),
-        F.lit(order).alias("order"),
-        m["end"].alias("end"),
-        F.lit(kind.name).alias("kind"),
-        F.when(around(m).rlike(near), F.lit(min(1.0, kind.score + 0.25))).otherwise(F.lit(kind.score)).alias("score"),
+
+    def step(done: Column, part: Column) -> Column:
+        start = done["end"] + F.length(part["gap"])
+        end = start + F.length(part["match"])
+        context = F.lower(F.substring(part["gap"], -CONTEXT_CHARS, CONTEXT_CHARS))
+        score = F.when(context.rlike(near), min(1.0, kind.score + 0.25)).otherwise(kind.score)
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
+        holds = part["match"].isNotNull() & kind.valid(part["match"])  # nothing follows the last gap
+        return F.struct(end.alias("end"), F.when(holds, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
+
+    def placed(matches: Column) -> Column:
+        gaps = F.split(text, kind.pattern, -1)
+        parts = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("end"), no_spans().alias("found")), step, lambda done: done["found"])
+
+    return let(
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+        lambda matches: F.when(F.size(matches) == 0, no_spans()).otherwise(placed(matches)),
     )
-    confirmed = F.filter(F.slice(placed, 2, F.size(matches)), lambda m: kind.valid(m["match"]))
-    return F.when(F.size(matches) > 0, F.transform(confirmed, span))
+
+
+def no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,score:double>>)")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", found: str = "personal_data") -> DataFrame:
@@ -126,8 +130,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", found: str = "person
     have none.  A column of the name ``found`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    none = F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,score:double>>)")
-    by_kind = [F.coalesce(spans_of(whole, kind, i), none) for i, kind in enumerate(KINDS)]
+    by_kind = [spans_of(whole, kind, i) for i, kind in enumerate(KINDS)]
     return docs.withColumn(found, F.sort_array(F.concat(*by_kind)))
 
 
