@@ -146,6 +146,20 @@ def test_language_is_found_on_unseen_texts(spark):
     assert all((found[i].language, found[i].score, found[i].accepted) == ("und", 0.0, False) for i in (900, 901))
 
 
+def test_texts_in_unknown_languages_are_rejected(spark):
+    # Made-up languages that share syllables; the last one has no labelled text.
+    random = np.random.default_rng(2)
+    syllables = {"a": ["ka", "to", "mi", "ser"], "b": ["über", "sch", "ung", "ser"], "c": ["lo", "ven", "mi", "qua"]}
+    text = lambda parts: " ".join("".join(random.choice(parts, 3)) for _ in range(40))
+    rows = [(i, text(syllables["abc"[i % 3]]), "abc"[i % 3]) for i in range(600)]
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    rows += [(i, " ".join("".join(random.choice(letters, 6)) for _ in range(40)), "junk") for i in range(600, 650)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = language.identify(table, language.train(table.where("lang in ('a', 'b') and doc_id < 450"))).where("row.doc_id >= 450").collect()
+    kept = Counter(r.row.lang for r in found if r.accepted)
+    assert set(kept) == {"a", "b"} and min(kept.values()) >= 49
+
+
 def test_scores_are_probabilities(spark, docs):
     found = backoff.score_texts(docs, F.coalesce(F.col("doc_id") == 6, F.lit(False))).collect()
     counts = Counter(w for r in docs.collect() if r.doc_id != 6 for w in [*re.findall("[^\x20\x09-\x0d]+", lower(r.text)), ""])

@@ -4,6 +4,10 @@ A text's letter n-grams are hashed to buckets; the mean of their embeddings
 goes through a linear softmax.  Both layers are trained by stochastic gradient
 descent in numpy.  As both are linear, prediction needs one score per bucket
 and language only.
+
+The softmax only compares the known languages, and is just as sure of texts in
+none of them.  Whether a text is in the language found is told by how usual its
+n-grams are there.
 """
 
 from __future__ import annotations
@@ -26,6 +30,12 @@ MAX_GRAM = 3
 CHARS_AT_ONCE = 1 << 20
 # Labelled texts per language that the model is fitted to.
 ROWS_PER_LANGUAGE = 1000
+# The share of n-grams that are taken to be new to a language.
+NEW_GRAMS = 0.01
+# The mean over fewer n-grams than this scatters too much to be taken at full weight.
+ENOUGH_GRAMS = 100
+# Texts less usual than all but this share of right answers are rejected, with as much again allowed.
+LEAST_USUAL, ALLOWANCE = 0.005, 2.0
 UNDETERMINED = "und"
 
 
@@ -66,12 +76,14 @@ def gram_counts(text: str, letters: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Scores per bucket and language, a temperature and the probability below which a text is rejected."""
+    """Scores per bucket and language, a temperature, how usual each bucket is in each
+    language, and how usual a text has to be to be accepted."""
 
     languages: list[str]
     scores: np.ndarray
+    usual: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.0
+    reject_below: float = -np.inf
 
     def logits(self, counts: np.ndarray) -> np.ndarray:
         """Mean score of the n-grams; ``counts`` has a row per text."""
@@ -80,6 +92,19 @@ class LanguageModel:
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         return softmax(self.logits(counts) / self.temperature)
 
+    def usualness(self, counts: np.ndarray, language: int) -> np.ndarray:
+        """Mean log share of the texts' n-grams in a language, against that of its own texts (0)."""
+        grams = counts.sum(axis=-1)
+        return counts @ self.usual[:, language] / np.maximum(grams, 1) * np.sqrt(grams / (grams + ENOUGH_GRAMS))
+
+
+def usual_grams(shares: np.ndarray) -> np.ndarray:
+    """The log share of each bucket in a language's texts, less the mean over these texts."""
+    mean = shares.sum(axis=0, dtype=np.float64)
+    mean /= max(mean.sum(), 1e-12)
+    logs = np.log((1 - NEW_GRAMS) * mean + NEW_GRAMS / len(mean))
+    return (logs - mean @ logs).astype(np.float32)
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
@@ -90,8 +115,8 @@ def fit(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
     """Train on four fifths of the rows, calibrate on the rest.
 
     The temperature is the one with the least log loss there.  The rejection
-    limit lies below every score that a right answer had there and close to
-    what guessing would score, so that texts in a known language are kept.
+    limit lies below how usual nearly all texts with a right answer were there,
+    so that texts in a known language are kept.
     """
     random = np.random.default_rng(seed)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -110,14 +135,16 @@ def fit(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
             back = error @ weights.T
             weights -= 0.05 * rate * mean.T @ error
             embed -= rate * shares[rows].T @ back
-    model = LanguageModel(languages, (embed @ weights).astype(np.float32))
+    usual = np.stack([usual_grams(shares[used[labels[used] == k]]) for k in range(len(languages))], axis=1)
+    model = LanguageModel(languages, (embed @ weights).astype(np.float32), usual)
     if len(held):
         logits = model.logits(counts[held])
         loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(held)), labels[held]] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.02, 5, 60), key=loss))
-        found = softmax(logits / model.temperature)
-        right = found.argmax(axis=1) == labels[held]
-        model.reject_below = min(0.5, 1.25 / len(languages), 0.9 * float(found.max(axis=1)[right].min(initial=1.0)))
+        right = held[(logits.argmax(axis=1) == labels[held]) & counts[held].any(axis=1)]
+        if len(right):
+            scores = np.array([model.usualness(counts[i], labels[i]) for i in right])
+            model.reject_below = ALLOWANCE * min(0.0, float(np.quantile(scores, LEAST_USUAL)))
     return model
 
 
@@ -131,7 +158,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", rows_
     rows = rows.withColumn("hash", F.xxhash64("text"))
     sizes = dict(rows.groupBy("language").agg(F.approx_count_distinct("hash")).collect())
     if not sizes:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
+        return LanguageModel([], *np.zeros((2, BUCKETS, 0), np.float32))
     languages = sorted(sizes)
     every = F.coalesce(*[F.when(F.col("language") == k, F.lit(max(1, n // rows_per_language))) for k, n in sizes.items()])
     chosen = rows.where(F.pmod("hash", every) == 0)
@@ -162,8 +189,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: l
     """The likeliest language of every row's whole text.
 
     Returns ``row`` (a struct of the ``carry`` columns, by default all), ``language``,
-    ``score`` (its calibrated probability) and ``accepted``.  A text that is
-    null or has no letter is undetermined, with score 0, and not accepted.
+    ``score`` (its calibrated probability among the known languages) and
+    ``accepted``: whether the text reads like that language at all.  A text that
+    is null or has no letter is undetermined, with score 0, and not accepted.
     """
     chosen = docs.select(F.struct(*(carry or docs.columns)).alias("row"), F.col(text).cast("string").alias("text"))
     result = StructType([chosen.schema["row"], *StructType.fromDDL("language string, score double, accepted boolean")])
@@ -181,7 +209,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: l
                     continue
                 shares = model.probabilities(counts)
                 best = int(shares.argmax())
-                found.append((model.languages[best], float(shares[best]), bool(shares[best] >= model.reject_below)))
+                found.append((model.languages[best], float(shares[best]), bool(model.usualness(counts, best) >= model.reject_below)))
             columns = [pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), list(schema)[1:], strict=True)] if found else [pa.array([], f.type) for f in list(schema)[1:]]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
