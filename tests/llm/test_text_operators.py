@@ -229,6 +229,26 @@ def test_license_texts_are_found(spark, docs):
         assert (r.expected in r.licenses) if r.expected else not r.licenses
 
 
+def test_licenses_with_similar_texts_are_told_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    gpl2, gpl3, agpl3 = header.format("program", "General", 2), header.format("program", "General", 3), header.format("program", "Affero General", 3)
+    texts = [
+        (gpl2, "GPL-2.0"),
+        (gpl3, "GPL-3.0"),
+        (agpl3, "AGPL-3.0"),
+        (header.format("library", "Lesser General", "2.1"), "LGPL-2.1"),
+        (header.format("library", "Lesser General", 3), "LGPL-3.0"),
+        (f"{agpl3} {LONG[:500]} {gpl3}", "AGPL-3.0,GPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License.", "GPL"),
+        ("This article is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ]
+    texts += [(text, name) for name, group in licenses.LICENSES.items() for text in group]
+    table = spark.createDataFrame([(f"{LONG[:300]} {text} {LONG[:300]}", name) for text, name in texts], "text string, expected string")
+    found = licenses.scan_licenses(table, licenses.license_texts(spark)).collect()
+    assert [",".join(r.licenses) for r in found] == [r.expected for r in found]
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
