@@ -27,13 +27,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
-    A repeated id counts as one document.  Documents without an id can't be
-    told apart and stay.
+    Rows are told apart by a number of their own, stored so that it stays the
+    same: ids can be missing or stand on different texts.  Documents without an
+    id come last in their group.
     """
-    found = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = found.where("key = component").select(F.col("key").alias("doc_id")).distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    folder = new_run_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(numbered, key="_row").select(F.col("key").alias("_row"), "component")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = numbered.select("doc_id", "_row").join(groups, "_row").groupBy("component").agg(F.min(rank).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

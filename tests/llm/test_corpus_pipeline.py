@@ -22,3 +22,11 @@ def test_stages_take_odd_rows(spark, tiny_dir):
         assert kept.columns == odd.columns and kept.count() >= 1, name
     assert corpus_pipeline.encode_pieces(spark, odd, tiny_dir).count() == len(rows)
     assert corpus_pipeline.drop_near_duplicates(spark, odd, tiny_dir).where("doc_id = 3").count() == 1
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark, tiny_dir):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(60)) for word in ("river", "stone", "cloud"))
+    rows = [(1, one), (1, two), (2, two), (None, three), (None, three), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_dir).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, 1), (two, 1), (three, None)])
