@@ -13,7 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import backoff, decontaminate, language, licenses, personal_data, pieces, quality, simhash, token_files, warc
+from tidemark.llm import (
+    backoff,
+    decontaminate,
+    divergence,
+    language,
+    licenses,
+    personal_data,
+    pieces,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from tidemark.session import new_run_folder
 from tidemark.tables import read_table
 
@@ -141,3 +154,17 @@ def license_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = licenses.scan_licenses(docs, licenses.license_texts(spark))
     return found.select("doc_id", F.size("licenses").alias("n_licenses"), F.array_join("licenses", ",").alias("licenses"))
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in word use, and the terms that set each apart."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents").select("lang", "source", "text"))
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, from a model that has seen four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").dropna()
+    model = toxicity.train(docs.where(~held_out_of("doc_id", 5, 0)).join(labels, "doc_id"))
+    found = toxicity.score_texts(docs, model, carry=["doc_id"])
+    return found.select("row.doc_id", held_out_of("row.doc_id", 5, 0), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
