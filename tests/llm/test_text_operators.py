@@ -201,7 +201,8 @@ def test_pieces_equal_the_library(docs):
         assert (r.ids, r.decoded) == (ids, library.decode(ids))
     encoder = pieces.PieceEncoder(model)
     stretches = ["▁the", "▁▁▁Donaudampfschiff,", "中文🎉", "▁aaaaaaa"]
-    assert [m.tolist() for m in encoder.merge(stretches)] == [library.encode("\n" + s.replace("▁", " "))[2:] for s in stretches]
+    ids, edges = encoder.merge(stretches)
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:], strict=False)] == [library.encode("\n" + s.replace("▁", " "))[2:] for s in stretches]
 
 
 def test_quality_statistics_and_rules(spark, docs):

@@ -9,6 +9,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tidemark.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+PIECES = 32_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -107,8 +109,9 @@ def piece_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = pieces.decode_ids(pieces.encode_texts(docs, model, carry=["doc_id"]), model)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = np.array([f"{i}," for i in range(PIECES)], object)  # numbers are looked up, not written anew each time
         for batch in batches:
-            ids = [hashlib.sha256(",".join(map(str, i.values.to_numpy().tolist())).encode()).hexdigest() for i in batch.column(1)]
+            ids = [hashlib.sha256("".join(listed[i.values.to_numpy()].tolist())[:-1].encode()).hexdigest() for i in batch.column(1)]
             texts = [hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch.column(2)]
             sizes = batch.column(1).value_lengths().cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(ids, pa.string()), pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

@@ -3,11 +3,12 @@
 Adjacent symbols are merged in the order of their joint piece's score, best
 first, from an agenda of pairs.  Texts are cut where no piece could span, and
 each distinct stretch is merged once.  What is new in an Arrow batch is checked
-against the sentencepiece library in one call, whose answer counts.
+against the sentencepiece library, whose answer counts.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -22,7 +23,9 @@ from tidemark.llm.workers import giving_back_memory
 
 SPACE = "▁"  # how pieces write a space
 # Stretches whose ids a task remembers, about.
-REMEMBERED = 150_000
+REMEMBERED = 600_000
+# Stretches that the library gets in one text; it is slower on long ones.
+AT_ONCE = 500
 NO_PAIR = np.int64(1) << 30
 
 
@@ -75,8 +78,8 @@ class PieceEncoder:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, at, -1)
 
-    def merge(self, stretches: list[str]) -> list[np.ndarray]:
-        """Ids of each stretch by score-ordered merging, all stretches side by side.
+    def merge(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all stretches by score-ordered merging, side by side, and where each stretch begins.
 
         The agenda holds a place for every pair of adjacent symbols.  Each turn
         merges the best pair of every stretch and renews the pairs around it.
@@ -120,22 +123,26 @@ class PieceEncoder:
         order = np.argsort(owner, kind="stable")
         owner, symbols = owner[order], symbols[order]
         ids = self.piece_ids[np.minimum(symbols, len(self.piece_ids) - 1)]
-        edges = np.searchsorted(owner, np.arange(len(stretches) + 1))
-        out = [ids[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-        for stretch in np.unique(owner[symbols >= len(self.piece_ids)]):  # characters without a piece: their bytes
-            found = symbols[edges[stretch] : edges[stretch + 1]]
-            own = [[self.piece_ids[s]] if s < len(self.piece_ids) else [self.bytes[b] for b in chr(s - len(self.piece_ids)).encode()] for s in found]
-            out[stretch] = np.array([i for part in own for i in part], np.int32)
-        return out
+        unknown = np.flatnonzero(symbols >= len(self.piece_ids))
+        if len(unknown):  # characters without a piece: their bytes
+            written = [chr(s - len(self.piece_ids)).encode() for s in symbols[unknown]]
+            repeats = np.ones(len(ids), np.int64)
+            repeats[unknown] = [len(w) for w in written]
+            owner, ids, unknown = np.repeat(owner, repeats), np.repeat(ids, repeats), np.repeat(np.isin(np.arange(len(ids)), unknown), repeats)
+            ids[unknown] = [self.bytes[b] for w in written for b in w]
+        return ids, np.searchsorted(owner, np.arange(len(stretches) + 1))
 
     def learn(self, stretches: list[str]) -> None:
-        """Encode new stretches and compare them with the library's ids in one call."""
-        found = self.merge(stretches)
-        line = np.array([self.bytes[10]], np.int32)
-        own = np.concatenate([[self.space], *(part for ids in found for part in (line, ids))])
-        if not np.array_equal(own, self.library.encode_as_numpy("\n" + "\n".join(stretches).replace(SPACE, " "))):
-            found = [np.array(self.library.encode("\n" + s.replace(SPACE, " "))[2:], np.int32) for s in stretches]
-        self.known.update(zip(stretches, map(np.ndarray.tobytes, found), strict=True))
+        """Encode new stretches and compare them with the library's ids, many to a call."""
+        ids, edges = self.merge(stretches)
+        own = np.insert(ids, edges[:-1], self.bytes[10])
+        lines = ("\n" + "\n".join(stretches[i : i + AT_ONCE]).replace(SPACE, " ") for i in range(0, len(stretches), AT_ONCE))
+        if np.array_equal(own, np.concatenate([self.library.encode_as_numpy(text)[1:] for text in lines])):
+            coded = ids.tobytes()
+            found = [coded[a:b] for a, b in itertools.pairwise((4 * edges).tolist())]
+        else:
+            found = [np.array(self.library.encode("\n" + s.replace(SPACE, " "))[2:], np.int32).tobytes() for s in stretches]
+        self.known.update(zip(stretches, found, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit integers."""
@@ -145,7 +152,7 @@ class PieceEncoder:
             self.known = {s: self.known[s] for s in used.intersection(self.known)}
         new = used.difference(self.known)
         if new:
-            self.learn(sorted(new))
+            self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
 

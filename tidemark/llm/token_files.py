@@ -31,7 +31,7 @@ BLOCK_IDS = 1 << 20
 # Ids of one file; a task holds one block and the file's index in memory.
 FILE_IDS = 8 << 20
 # Distinct words a task remembers the ids of.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 # Words made only of these characters split into letters, digits and other
 # runs alike in every step of the tokenizer; others go through it whole.
@@ -44,26 +44,11 @@ def id_type(vocabulary: int) -> str:
     return "H" if vocabulary <= 1 << 16 else "I"
 
 
-class RunIds(dict):
-    """Ids of runs of like characters, as the vocabulary's model splits them."""
-
-    def __init__(self, model, kind: str):
-        self.model, self.kind = model, kind
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        # Byte-level vocabularies write each byte as a printable character.
-        self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
-
-    def __missing__(self, run: str) -> bytes:
-        spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-        ids = self[run] = array(self.kind, [t.id for t in self.model.tokenize(spelled)]).tobytes()
-        return ids
-
-
 class WordEncoder(dict):
-    """Encodes texts with a ``tokenizers`` vocabulary that drops white space.
+    """Encodes texts with a ``tokenizers`` vocabulary that drops white space and case.
 
-    No token spans white space, so the ids of each distinct word are kept.
+    No token spans white space, so the ids of each distinct word are kept.  A
+    word's runs of like characters are words of their own.
     """
 
     def __init__(self, definition: str):
@@ -71,13 +56,22 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = id_type(self.tokenizer.get_vocab_size())
-        self.runs = RunIds(self.tokenizer.model, self.kind)
+        self.split = self.tokenizer.model.tokenize
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        # Byte-level vocabularies write each byte as a printable character.
+        self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
     def __missing__(self, word: str) -> bytes:
+        low = word.lower()
         if word.isascii() and word.isalpha():
-            ids = self.runs[word.lower()]
+            ids = array(self.kind, [t.id for t in self.split(low)]).tobytes() if low == word else self[low]
         elif PLAIN_WORD.fullmatch(word):
-            ids = b"".join(map(self.runs.__getitem__, PLAIN_RUN.findall(word.lower())))
+            runs = PLAIN_RUN.findall(low)
+            if len(runs) > 1 or low != word:
+                ids = b"".join(map(self.__getitem__, runs))
+            else:
+                ids = array(self.kind, [t.id for t in self.split(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
         else:
             ids = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
@@ -87,7 +81,6 @@ class WordEncoder(dict):
         """The text's ids as integers of type ``kind``."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-            self.runs.clear()
         # str.split also splits at these four control characters, the tokenizer doesn't.
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
         return b"".join(map(self.__getitem__, re.split("[ \t\n\r]+", text) if odd else text.split()))

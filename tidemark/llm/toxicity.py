@@ -63,6 +63,15 @@ def features(text: str, hashes: WordHashes) -> np.ndarray:
     return found[1] if len(found) == 2 else np.unique(np.concatenate(found))
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Sorted buckets by the steps between them, which compress well."""
+    return zlib.compress(np.diff(found, prepend=np.uint32(0)).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.uint32), dtype=np.uint32)
+
+
 @dataclass
 class ToxicityModel:
     """Buckets with a weight, sorted, their weights and the intercept."""
@@ -123,12 +132,12 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_lab
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [features(t.as_py(), hashes).tobytes() for t in batch.column(0)]
+            found = [packed(features(t.as_py(), hashes)) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(1), pa.array(found, pa.binary())], names=["hash", "label", "buckets"])
 
     texts = chosen.mapInArrow(run, "hash long, label int, buckets binary").groupBy("hash").agg(F.max(F.struct("label", "buckets")).alias("t"))
     found = sorted(texts.select("hash", "t.*").collect(), key=lambda r: r["hash"])
-    return fit([np.frombuffer(r["buckets"], np.uint32) for r in found], np.array([r["label"] for r in found]))
+    return fit([unpacked(r["buckets"]) for r in found], np.array([r["label"] for r in found]))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
