@@ -52,14 +52,16 @@ def strict(converted: Column, original: Column | str, what: str) -> Column:
     ).otherwise(converted)
 
 
-def strict_instant(c: Column | str, what: str) -> Column:
-    """:func:`parse_instant`, failing the task on non-null text that does not parse.
-
-    Text must start with a whole date: a bare time would mean another day on
-    each day it is read.
-    """
+def dated_instant(c: Column | str) -> Column:
+    """:func:`parse_instant` of text that starts with a whole date, else null: a bare
+    time would mean another day on each day it is read."""
     dated = _col(c).cast("string").rlike(r"^\s*[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}")
-    return strict(F.when(dated, parse_instant(c)), c, what)
+    return F.when(dated, parse_instant(c))
+
+
+def strict_instant(c: Column | str, what: str) -> Column:
+    """:func:`dated_instant`, failing the task on non-null text that does not parse."""
+    return strict(dated_instant(c), c, what)
 
 
 def to_stamp_text(c: Column | str) -> Column:

@@ -19,8 +19,9 @@ from tidemark.operators.contract import (
 )
 from tidemark.operators.dumps import explode_tokens, statement_filter, typed_columns
 from tidemark.operators.feed import stamp_after, stamp_at_or_after, staging_cast
+from tidemark.operators.quarantine import QUARANTINED, judge_points, loose_history_rows
 from tidemark.schemas import DUMP_HISTORY, RAW_FEED_COLUMNS, STAGED_FEED, STAMP_COLUMN
-from tidemark.session import newest_partition, path_exists, replacing
+from tidemark.session import NO_VALUE, move_folder, new_run_folder, newest_partition, partition_values, path_exists, replacing
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
 
 
@@ -182,3 +183,37 @@ def dump_to_table(
 def read_staged_dump(spark: SparkSession, destination: str) -> DataFrame:
     """The staged dump table at ``destination`` with its declared types."""
     return spark.read.schema(DUMP_HISTORY).parquet(destination)
+
+
+def stage_with_quarantine(spark: SparkSession, responses: DataFrame, staging_root: str, quarantine_root: str) -> None:
+    """Stage the good points of fetched feed responses and set the bad ones aside.
+
+    A point with a null or unconvertible value goes to ``quarantine_root`` with its
+    values as given and the names of the bad columns; all others are staged.  Both
+    are laid out by run stamp, the quarantine by its text.  A stamp's folders are
+    replaced in both places, so running again, also after a stop, doubles nothing,
+    and points that were mended since move over.  If a stamp has no more rows in
+    one place, its old folder there moves to ``<root>__replaced-<id>``.
+    """
+    folder = new_run_folder(spark, "judged")
+    judge_points(loose_history_rows(responses)).write.parquet(folder)  # judged once for both places
+    judged, given = spark.read.parquet(folder), F.col("given").getField(STAMP_COLUMN)
+    good = F.size("broken") == 0
+    staged = judged.where(good).select(*STAGED_FEED.fieldNames())
+    bad = judged.where(~good).withColumnRenamed(STAMP_COLUMN, "stamp").withColumn(STAMP_COLUMN, given)
+    for rows, root in ((staged, staging_root), (bad.select(*QUARANTINED.fieldNames()), quarantine_root)):
+        overwrite_partitions(rows, root, [STAMP_COLUMN])
+
+    run = folder.rsplit("-", 1)[-1]
+    for root, stamp, here in ((staging_root, F.col(STAMP_COLUMN), good), (quarantine_root, given, ~good)):
+        by_stamp = judged.groupBy(stamp.cast("string").alias("stamp")).agg(F.bool_or(here).alias("here"))
+        emptied = {row["stamp"] or NO_VALUE for row in by_stamp.where("not here").toLocalIterator()}
+        for value, name in list(partition_values(spark, root, STAMP_COLUMN)):
+            if value in emptied:
+                move_folder(spark, f"{root}/{name}", f"{root}__replaced-{run}/{name}")
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Quarantined points in staging columns, with ``broken`` and the values as ``given``."""
+    rows = spark.read.schema(QUARANTINED).parquet(quarantine_root)
+    return rows.drop(STAMP_COLUMN).withColumnRenamed("stamp", STAMP_COLUMN).select(*STAGED_FEED.fieldNames(), "broken", "given")

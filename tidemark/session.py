@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 # Event times carry no zone and run stamps are UTC: every job reads and
 # writes times in UTC so that casts, day boundaries and folder names agree.
 SESSION_TIME_ZONE = "UTC"
+# How folder names write a null or empty partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def build_session(app_name: str = "tidemark", master: str | None = None, **conf: str) -> SparkSession:
@@ -92,42 +95,70 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def partition_values(spark: SparkSession, root: str, column: str) -> Iterator[tuple[str, str]]:
+    """Value and name of every ``column=value`` folder right below ``root``, read one by one."""
+    if not path_exists(spark, root):
+        return
+    fs, path = file_system(spark, root)
+    entries = fs.listStatusIterator(path)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        key, _, value = name.partition("=")
+        if key == column:
+            yield unquote(value), name
+
+
 def newest_partition(spark: SparkSession, root: str, column: str) -> str | None:
     """The greatest value among the ``column=value`` folders right below ``root``.
 
     Reads folder names only, and keeps one of them; ``None`` when there is no
     such folder.
     """
-    if not path_exists(spark, root):
-        return None
-    fs, path = file_system(spark, root)
-    newest, entries = None, fs.listStatusIterator(path)
-    while entries.hasNext():
-        key, _, value = entries.next().getPath().getName().partition("=")
-        if key == column and value != "__HIVE_DEFAULT_PARTITION__":
-            newest = max(newest or "", unquote(value))
-    return newest
+    return max((value for value, _ in partition_values(spark, root, column) if value != NO_VALUE), default=None)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; its new parent is made if needed."""
+    fs, old = file_system(spark, source)
+    new = file_system(spark, target)[1]
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def swap_folder(spark: SparkSession, new: str, target: str, aside: str) -> None:
+    """Put ``new`` in the place of ``target``, which moves to ``aside`` if it exists.
+
+    If ``new`` can't take the place, the old folder gets it back and ``new`` stays.
+    """
+    had = path_exists(spark, target)
+    if had:
+        move_folder(spark, target, aside)
+    try:
+        move_folder(spark, new, target)
+    except Exception:
+        if had:
+            move_folder(spark, aside, target)
+        raise
 
 
 @contextmanager
 def replacing(spark: SparkSession, target: str):
     """A new folder beside ``target`` that takes its place when the block ends well.
 
-    A failure leaves ``target`` as it was.  The folder that was replaced is kept
-    beside it as ``<target>__replaced-<id>``, for its owner to remove.
+    A failure leaves ``target`` as it was.  A finished build that can't be moved
+    there is kept.  The folder that was replaced stays beside it as
+    ``<target>__replaced-<id>``, for its owner to remove.
     """
     run = uuid.uuid4().hex[:12]
     target = target.rstrip("/")
-    building, replaced = f"{target}__building-{run}", f"{target}__replaced-{run}"
-    fs, new = file_system(spark, building)
+    building = f"{target}__building-{run}"
     try:
         yield building
-        old = file_system(spark, target)[1]
-        if fs.exists(old) and not fs.rename(old, file_system(spark, replaced)[1]):
-            raise OSError(f"cannot move {target} aside")
-        if not fs.rename(new, old):
-            raise OSError(f"cannot move the new build to {target}")
-        spark.catalog.refreshByPath(target)
-    finally:
+    except BaseException:
+        fs, new = file_system(spark, building)
         if fs.exists(new):
             fs.delete(new, True)
+        raise
+    swap_folder(spark, building, target, f"{target}__replaced-{run}")
+    spark.catalog.refreshByPath(target)
