@@ -31,6 +31,10 @@ WRITING = [
     (files.replace_table_as_job, files_sql.REPLACE_TABLE_AS_SQL),
 ]
 READING = [
+    (reports.market_price_index_job, reports_sql.MARKET_PRICE_INDEX_SQL),
+    (feeds.item_key_answers_job, feeds_sql.ITEM_KEY_ANSWERS_SQL),
+    (feeds.feed_coverage_gaps_job, feeds_sql.FEED_COVERAGE_GAPS_SQL),
+    (feeds.stage_with_quarantine_job, feeds_sql.STAGE_WITH_QUARANTINE_SQL),
     (reports.observation_versions_job, reports_sql.OBSERVATION_VERSIONS_SQL),
     (reports.item_prices_in_gold_job, reports_sql.ITEM_PRICES_IN_GOLD_SQL),
     (lake.stamp_partition_health_job, lake_sql.STAMP_PARTITION_HEALTH_SQL),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import batching, json_feeds
+from tidemark.operators import batching, coverage, json_feeds, market_index
 from tidemark.operators.contract import contract_report
 from tidemark.operators.feed import staging_cast
-from tidemark.plans import feed_landing
+from tidemark.plans import feed_landing, staging
 from tidemark.session import new_run_folder, use_utc
 from tidemark.tables import read_table
 
@@ -84,3 +84,27 @@ def data_contract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw_root = f"{new_run_folder(spark, 'raw')}/history_feed"
     feed_landing.ingest_history_responses(_responses(spark, tables_dir), raw_root)
     return contract_report(staging_cast(feed_landing.read_raw(spark, raw_root)))
+
+
+def stage_with_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All history-feed points, the good ones read from staging and the bad ones from quarantine."""
+    root = new_run_folder(spark, "judged-feed")
+    staging.stage_with_quarantine(spark, _responses(spark, tables_dir), f"{root}/history_stage", f"{root}/quarantine")
+    no_faults = F.array().cast("array<string>").alias("broken")
+    staged = staging.read_staged_or_empty(spark, f"{root}/history_stage").select("*", no_faults)
+    return staged.union(staging.read_quarantine(spark, f"{root}/quarantine").drop("given"))
+
+
+def feed_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days for which each listed item key was never requested."""
+    return coverage.coverage_gaps(_table(spark, tables_dir, "item_keys"), _responses(spark, tables_dir))
+
+
+def backfill_request_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that close all gaps in the feed's coverage."""
+    return coverage.backfill_requests(_table(spark, tables_dir, "item_keys"), feed_coverage_gaps_job(spark, tables_dir))
+
+
+def item_key_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the feed was asked for each listed item key, and what it answered."""
+    return market_index.key_answers(_table(spark, tables_dir, "item_keys"), _responses(spark, tables_dir))

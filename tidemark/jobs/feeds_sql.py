@@ -107,3 +107,45 @@ SELECT column_name, true AS present, null_rows FROM (
   UNION ALL SELECT 7, 'ingestion_timestamp', count(*) - count(ingestion_timestamp) FROM ({_CAST_HISTORY_ROWS}) t
 ) AS r
 """
+
+_LOOSE_BODY = _HISTORY_BODY.replace("BIGINT", "VARCHAR")
+# Every history point in staging types, unconvertible values null, with the names of its null columns.
+STAGE_WITH_QUARANTINE_SQL = f"""
+SELECT *, list_filter([CASE WHEN item_count IS NULL THEN 'item_count' END, CASE WHEN avg_price IS NULL THEN 'avg_price' END,
+  CASE WHEN "timestamp" IS NULL THEN 'timestamp' END, CASE WHEN location IS NULL THEN 'location' END,
+  CASE WHEN item_id IS NULL THEN 'item_id' END, CASE WHEN quality IS NULL THEN 'quality' END,
+  CASE WHEN ingestion_timestamp IS NULL THEN 'ingestion_timestamp' END], lambda x: x IS NOT NULL) AS broken
+FROM (
+  SELECT TRY_CAST(item_count AS BIGINT) AS item_count, TRY_CAST(avg_price AS BIGINT) AS avg_price,
+         date_trunc('second', TRY_CAST("timestamp" AS TIMESTAMP)) AS "timestamp", location, item_id,
+         TRY_CAST(quality AS BIGINT) AS quality, TRY_CAST(ingestion_timestamp AS TIMESTAMP) AS ingestion_timestamp
+  FROM ({_HISTORY_ROWS.replace(_HISTORY_BODY, _LOOSE_BODY)}) AS h
+) AS typed
+"""
+
+# Days from 2024-01-01 on which no response covers a listed key, in unbroken runs.
+FEED_COVERAGE_GAPS_SQL = """
+WITH windows AS (SELECT string_split(items, ',') AS keys, CAST(date AS TIMESTAMP) AS a, CAST(end_date AS TIMESTAMP) AS b FROM feed_responses),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 DAY) AS r(d)),
+covered AS (SELECT DISTINCT unnest(keys) AS item_id, day FROM windows JOIN days ON day >= a AND day + INTERVAL 86399 SECOND <= b),
+missing AS (
+  SELECT item_id, day FROM (SELECT DISTINCT item_id FROM item_keys WHERE item_id IS NOT NULL) AS k, days
+  WHERE day >= DATE '2024-01-01' AND day <= (SELECT max(day) FROM covered)
+  EXCEPT SELECT item_id, day FROM covered
+)
+SELECT item_id, min(day) AS from_day, max(day) AS to_day, CAST(count(*) AS INTEGER) AS n_days
+FROM (SELECT item_id, day, day - CAST(row_number() OVER (PARTITION BY item_id ORDER BY day) AS INTEGER) AS run FROM missing) AS m
+GROUP BY item_id, run
+"""
+
+# Requests, answering requests, distinct points and newest point of every listed key.
+ITEM_KEY_ANSWERS_SQL = f"""
+WITH asked AS (SELECT DISTINCT request_id, unnest(string_split(items, ',')) AS item_id FROM feed_responses),
+points AS (SELECT p.* FROM ({JSON_FLATTEN_NESTED_SQL}) AS p JOIN asked AS a ON a.request_id = p.request_id AND a.item_id = p.item_id)
+SELECT k.item_id,
+       (SELECT count(*) FROM asked AS a WHERE a.item_id = k.item_id) AS n_requests,
+       (SELECT count(DISTINCT request_id) FROM points AS p WHERE p.item_id = k.item_id) AS n_answered,
+       (SELECT count(DISTINCT row(location, quality, "timestamp")) FROM points AS p WHERE p.item_id = k.item_id) AS n_points,
+       (SELECT date_trunc('second', max(TRY_CAST("timestamp" AS TIMESTAMP))) FROM points AS p WHERE p.item_id = k.item_id) AS last_event
+FROM (SELECT DISTINCT item_id FROM item_keys WHERE item_id IS NOT NULL) AS k
+"""

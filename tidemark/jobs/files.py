@@ -10,7 +10,7 @@ from tidemark.operators.relational import limit_rows
 from tidemark.schemas import PEOPLE, RAW_FEED
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sinks.files import append_files, overwrite_dataset, write_partitioned
-from tidemark.sources.files import partitioned_parquet_scan
+from tidemark.sources.files import csv_reader, partitioned_parquet_scan
 from tidemark.tables import read_table
 
 # Rows taken by the registered limit job.
@@ -44,8 +44,7 @@ def append_sink_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet")
     people = _table(spark, tables_dir, "people")
     append_files(people, path, fmt)
     append_files(people, path, fmt)
-    reader = spark.read.schema(PEOPLE)
-    return reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
+    return csv_reader(spark).schema(PEOPLE).csv(path) if fmt == "csv" else spark.read.schema(PEOPLE).parquet(path)
 
 
 def partitioned_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import dumps, feed
 from tidemark.plans import mart as mart_plan
@@ -73,14 +72,6 @@ def incremental_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-def _read_staged_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """The staged table, or an empty one when nothing was staged (no folder was written)."""
-    try:
-        return staging.read_staged(spark, path)
-    except AnalysisException:
-        return spark.createDataFrame([], STAGED_FEED)
-
-
 def stage_replay_job(spark: SparkSession, tables_dir: str, replay_from: str = REPLAY_FROM_STAMP) -> DataFrame:
     """Stage every raw batch, replay staging from ``replay_from`` and return the staged table."""
     root = new_run_folder(spark, "replay")
@@ -153,7 +144,7 @@ def build_full_mart(spark: SparkSession, tables_dir: str, root: str | None = Non
     staging_root, dump_root, mart_root = f"{root}/history_stage", f"{root}/market_history", f"{root}/mart"
     staging.incremental_stage(spark, _raw(spark, tables_dir), staging_root)
     staging.dump_to_table(spark, _lines(spark, tables_dir), dump_root)
-    staged = _read_staged_or_empty(spark, staging_root)
+    staged = staging.read_staged_or_empty(spark, staging_root)
     name = _table_name(root, "market_price_mart")
     mart_plan.mart_full_refresh(spark, staged, staging.read_staged_dump(spark, dump_root), mart_root, table_name=name)
     return name

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.feeds import gold_hourly_series_job
 from tidemark.jobs.market import _lines, _raw
-from tidemark.operators import audits, history
+from tidemark.operators import audits, history, market_index
 from tidemark.operators.contract import require_non_null
 from tidemark.operators.feed import conform_feed, staging_cast
 from tidemark.plans import mart as mart_plan
-from tidemark.plans import staging
+from tidemark.plans import staging, summaries
+from tidemark.session import new_run_folder
 from tidemark.tables import read_table
 
 # The reports read the mart or the staged feed.  Over bare input tables they
@@ -99,3 +100,15 @@ def observation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_prices_in_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every observation's silver price in gold."""
     return history.prices_in_gold(staging_cast(_raw(spark, tables_dir)), gold_hourly_series_job(spark, tables_dir))
+
+
+def rolling_distinct_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the feed runs of the seven days up to each day fetched, from one stored summary for each run."""
+    root = new_run_folder(spark, "summaries")
+    summaries.store_summaries(staging_cast(_raw(spark, tables_dir)), root)
+    return summaries.rolling_distinct_counts(spark, root)
+
+
+def market_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly price level of the whole market."""
+    return market_index.price_index(staging_cast(_raw(spark, tables_dir)))

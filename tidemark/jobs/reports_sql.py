@@ -122,9 +122,10 @@ SELECT item_id, quality, location, day, avg_price, prev_day, prev_avg_price,
        CASE WHEN prev_avg_price <> 0 THEN avg_price / prev_avg_price - 1.0 END AS change
 FROM (
   SELECT item_id, quality, location, day, avg_price,
-         lag(day) OVER w AS prev_day, lag(avg_price) OVER w AS prev_avg_price
+         last_value(CASE WHEN avg_price IS NOT NULL THEN day END IGNORE NULLS) OVER w AS prev_day,
+         last_value(avg_price IGNORE NULLS) OVER w AS prev_avg_price
   FROM ({ITEM_DAILY_PRICES_SQL}) AS d
-  WINDOW w AS (PARTITION BY item_id, quality, location ORDER BY day)
+  WINDOW w AS (PARTITION BY item_id, quality, location ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ) AS c
 """
 
@@ -171,3 +172,24 @@ SELECT item_id, quality, location, "timestamp", version_no, item_count, avg_pric
        count(*) AS n_stamps
 FROM numbered GROUP BY item_id, quality, location, "timestamp", version_no, item_count, avg_price
 """
+
+# Weekly price level: the previous week's amounts of goods traded in both weeks, at either week's prices.
+MARKET_PRICE_INDEX_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({STAGED_FEED_SQL})
+  QUALIFY row_number() OVER (PARTITION BY item_id, quality, location, "timestamp"
+    ORDER BY ingestion_timestamp DESC NULLS LAST, item_count DESC NULLS LAST, avg_price DESC NULLS LAST) = 1
+),
+goods AS (
+  SELECT item_id, quality, CAST(date_trunc('week', "timestamp") AS DATE) AS week, sum(item_count) AS amount, sum(item_count * avg_price) AS silver
+  FROM latest WHERE item_id IS NOT NULL AND "timestamp" IS NOT NULL AND item_count > 0 AND avg_price > 0 GROUP BY ALL
+),
+weeks AS (SELECT week, lag(week) OVER (ORDER BY week) AS before, n_goods FROM (SELECT week, count(*) AS n_goods FROM goods GROUP BY week) AS w),
+changes AS (
+  SELECT w.week, any_value(w.n_goods) AS n_goods, count(b.week) AS n_matched, sum(b.amount * (g.silver / g.amount)) / sum(b.silver) AS price_change
+  FROM weeks AS w JOIN goods AS g ON g.week = w.week
+  LEFT JOIN goods AS b ON b.week = w.before AND b.item_id = g.item_id AND b.quality IS NOT DISTINCT FROM g.quality
+  GROUP BY w.week
+)
+SELECT week, n_goods, n_matched, price_change, 100 * product(coalesce(price_change, 1)) OVER (ORDER BY week) AS price_index FROM changes
+"""

@@ -7,7 +7,7 @@ the shuffle.  None of them sorts or collects a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import parse_instant
@@ -205,23 +205,22 @@ def item_price_changes(daily: DataFrame) -> DataFrame:
     """Day-over-day change of the average price of each item, quality and market.
 
     Input: :func:`item_daily_prices`.  ``prev_day``/``prev_avg_price`` come from
-    the series' previous traded day; ``change`` is the relative change (null
+    the series' previous day with a price; ``change`` is the relative change (null
     on the first day or when either price is null or the previous is 0).
     The window is partitioned by series, so each window holds one series'
     days, bounded by the calendar.
     """
-    from pyspark.sql import Window
-
     series = Window.partitionBy("item_id", "quality", "location").orderBy("day")
-    prev_price = F.lag("avg_price").over(series)
+    priced = F.when(F.col("avg_price").isNotNull(), F.struct("day", "avg_price"))
+    previous = F.last(priced, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
     return daily.select(
         "item_id",
         "quality",
         "location",
         "day",
         "avg_price",
-        F.lag("day").over(series).alias("prev_day"),
-        prev_price.alias("prev_avg_price"),
+        previous["day"].alias("prev_day"),
+        previous["avg_price"].alias("prev_avg_price"),
     ).withColumn(
         "change",
         F.when(F.col("prev_avg_price") != 0, F.col("avg_price") / F.col("prev_avg_price") - 1.0),

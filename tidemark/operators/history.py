@@ -57,20 +57,27 @@ def observation_versions(staged: DataFrame) -> DataFrame:
     )
 
 
+def latest_prices(staged: DataFrame) -> DataFrame:
+    """One row per observation, with the amount and price of its latest stamp (then the greatest)."""
+    best = F.max(F.struct(STAMP_COLUMN, "item_count", "avg_price")).alias("best")
+    return staged.groupBy(*OBSERVATION).agg(best).select(*OBSERVATION, "best.item_count", "best.avg_price")
+
+
 def prices_in_gold(staged: DataFrame, gold_series: DataFrame) -> DataFrame:
     """Every observation's latest price with the gold price last known when its point began.
 
-    The gold price is looked up once for each distinct time; those and the
-    hours of the series grow with the calendar, not with the rows.
+    The gold price is looked up once for each distinct time, within its day; what
+    was last known before a day is found from one row per day.
     """
-    best = F.max(F.struct(STAMP_COLUMN, "item_count", "avg_price")).alias("best")
-    latest = staged.groupBy(*OBSERVATION).agg(best).select(*OBSERVATION, "best.avg_price")
     gold = gold_series.where("price is not null").select(F.col("hour").alias("at"), F.struct("hour", "price").alias("gold"))
     asked = staged.select(F.col("timestamp").alias("at")).where("at is not null").distinct()
-    known = F.max("gold").over(Window.orderBy("at"))
-    times = gold.union(asked.select("at", F.lit(None).cast(gold.schema["gold"].dataType))).select("at", known.alias("gold"))
+    times = gold.union(asked.select("at", F.lit(None).cast(gold.schema["gold"].dataType))).withColumn("day", F.to_date("at"))
+    days = times.groupBy("day").agg(F.max("gold").alias("gold"))
+    before = F.max("gold").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    known = F.coalesce(F.max("gold").over(Window.partitionBy("day").orderBy("at")), F.col("before"))
+    times = times.join(days.select("day", before.alias("before")), "day").select("at", known.alias("gold"))
     prices = times.groupBy(F.col("at").alias("timestamp")).agg(F.max("gold").alias("gold"))
     in_gold: Column = F.col("avg_price") / F.when(F.col("gold.price") != 0, F.col("gold.price"))
-    return latest.join(prices, "timestamp", "left").select(
+    return latest_prices(staged).join(prices, "timestamp", "left").select(
         *OBSERVATION, "avg_price", F.col("gold.hour").alias("gold_hour"), F.col("gold.price").alias("gold_price"), in_gold.alias("price_in_gold")
     )

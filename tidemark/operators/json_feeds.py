@@ -23,15 +23,21 @@ POINT_COLUMNS = ["item_count", "avg_price", "timestamp", "location", "item_id",
 STRICT_JSON = {"mode": "FAILFAST"}
 
 
-def flatten_history(responses: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
+def flatten_history(
+    responses: DataFrame, keep: list[str] | None = None, body: str = "body", asked: str | None = None
+) -> DataFrame:
     """One row per ``data`` element of every series of every body.
 
     Series fields are repeated on each of their points; a series with an
     empty or missing ``data`` gives no row; repeated series give repeated
-    rows.  ``keep`` columns of the response (such as ``request_id``) lead.
+    rows.  ``keep`` columns of the response (such as ``request_id``) lead.  With
+    ``asked``, an array column, only series of the items in it are unfolded.
     """
     keep = keep or []
-    series = responses.select(*keep, F.inline(F.from_json(F.col(body), HISTORY_BODY, STRICT_JSON)))
+    parsed = F.from_json(F.col(body), HISTORY_BODY, STRICT_JSON)
+    if asked:
+        parsed = F.filter(parsed, lambda s: F.array_contains(F.col(asked), s["item_id"]))
+    series = responses.select(*keep, F.inline(parsed))
     points = series.select(
         *keep, "location", "item_id", "quality", F.inline("data")
     )

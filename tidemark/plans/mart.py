@@ -10,6 +10,7 @@ and dump rows have partitions of their own, so dump rows stay as they are.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tidemark.operators.dumps import (
 )
 from tidemark.operators.feed import conform_feed
 from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
-from tidemark.session import newest_partition, path_exists, replacing
+from tidemark.session import NO_VALUE, move_folder, newest_partition, partition_values, path_exists, replacing, swap_folder
 from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
 
 # Folder levels of the mart: the UTC day of ingestion, then where the rows come from.
@@ -178,3 +179,51 @@ def mart_incremental(
     write_watermark(spark, mart_root)
     register_mart(spark, mart_root, table_name)
     return IncrementalResult(watermark, first_day)
+
+
+def replace_days(rows: DataFrame, mart_root: str) -> None:
+    """Replace the mart's days that ``rows`` (mart rows with partition columns) hold, whatever their source.
+
+    The days are written beside the mart and then take their places one by one.  The
+    old ones stay in ``<mart>__days-<id>``, for their owner to remove.
+    """
+    spark, beside = rows.sparkSession, f"{mart_root.rstrip('/')}__days-{uuid.uuid4().hex[:12]}"
+    write_partitioned(rows, f"{beside}/new", MART_PARTITIONS)
+    for _, day in list(partition_values(spark, f"{beside}/new", MART_DAY_COLUMN)):
+        swap_folder(spark, f"{beside}/new/{day}", f"{mart_root}/{day}", f"{beside}/old/{day}")
+    spark.catalog.refreshByPath(mart_root)
+
+
+def withdraw_run(spark: SparkSession, stamp: str, raw_root: str, staging_root: str, mart_root: str) -> None:
+    """Take the feed run stamped ``stamp`` (a UTC instant) out of the raw zone, staging and the mart.
+
+    Its folders move to ``<root>__withdrawn``, for their owner to remove.  Of the mart only
+    the day that holds the run is rewritten, then the watermark table.  A stamp
+    that isn't there changes nothing, and a run that stopped is completed by
+    running again.
+    """
+    instant = as_instant(stamp)
+    for root in (raw_root, staging_root):
+        for value, name in list(partition_values(spark, root, STAMP_COLUMN)):
+            if value != NO_VALUE and as_instant(value) == instant:
+                aside = f"{root.rstrip('/')}__withdrawn/{uuid.uuid4().hex[:12]}"
+                move_folder(spark, f"{root}/{name}", f"{aside}/{name}")
+        spark.catalog.refreshByPath(root)
+    day, folder = instant.date(), f"{mart_root}/{MART_DAY_COLUMN}={instant.date()}"
+    if path_exists(spark, folder):
+        rows = spark.read.schema(MART_STORED).parquet(mart_root).where(F.col(MART_DAY_COLUMN) == F.lit(day))
+        of_run = (F.col("ingestion_timestamp") == F.lit(instant)) & (F.col(SOURCE_COLUMN) != "dump")
+        if not rows.where(of_run).isEmpty():
+            left = rows.where(~of_run)
+            if left.isEmpty():
+                move_folder(spark, folder, f"{mart_root.rstrip('/')}__withdrawn/{uuid.uuid4().hex[:12]}/{MART_DAY_COLUMN}={day}")
+                spark.catalog.refreshByPath(mart_root)
+            else:
+                replace_days(left, mart_root)
+    write_watermark(spark, mart_root)
+
+
+def as_instant(stamp: str) -> dt.datetime:
+    """ISO text as a UTC instant; without a zone it is in UTC."""
+    found = dt.datetime.fromisoformat(stamp)
+    return found.astimezone(dt.timezone.utc) if found.tzinfo else found.replace(tzinfo=dt.timezone.utc)

@@ -38,6 +38,11 @@ def read_staged(spark: SparkSession, staging_root: str) -> DataFrame:
     return spark.read.schema(STAGED_FEED).parquet(staging_root)
 
 
+def read_staged_or_empty(spark: SparkSession, staging_root: str) -> DataFrame:
+    """:func:`read_staged`, without rows while nothing has been staged."""
+    return read_staged(spark, staging_root) if path_exists(spark, staging_root) else spark.createDataFrame([], STAGED_FEED)
+
+
 def staged_watermark(spark: SparkSession, staging_root: str) -> str | None:
     """Newest run stamp already staged, or ``None`` when staging is absent or empty.
 
@@ -215,5 +220,6 @@ def stage_with_quarantine(spark: SparkSession, responses: DataFrame, staging_roo
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """Quarantined points in staging columns, with ``broken`` and the values as ``given``."""
-    rows = spark.read.schema(QUARANTINED).parquet(quarantine_root)
+    found = path_exists(spark, quarantine_root)
+    rows = spark.read.schema(QUARANTINED).parquet(quarantine_root) if found else spark.createDataFrame([], QUARANTINED)
     return rows.drop(STAMP_COLUMN).withColumnRenamed("stamp", STAMP_COLUMN).select(*STAGED_FEED.fieldNames(), "broken", "given")
