@@ -30,3 +30,13 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark, tiny_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_dir).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, 1), (two, 1), (three, None)])
+
+
+def test_other_columns_and_empty_tables_pass_every_stage(spark, tiny_dir):
+    others = ["_found", "_row", "_personal", "row", "doc", "spans", "number", "language", "component", "key", "masked"]
+    schema = "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"{c} string" for c in others)
+    docs = spark.createDataFrame([(1, "The quick brown fox jumps over the lazy dog.", "en", 44, *others)], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, tiny_dir)
+        assert [tuple(r[c] for c in others) for r in kept.collect()] == [tuple(others)], name
+        assert stage(spark, docs.where("false"), tiny_dir).count() == 0

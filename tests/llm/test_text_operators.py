@@ -190,6 +190,23 @@ def test_personal_data_is_found_and_masked(spark):
     assert [len(rows[i].personal_data) for i in (1, 2, 4, 5, 6)] == [0, 0, 0, 0, 1]
 
 
+def test_context_decides_doubtful_addresses(spark):
+    text = "Since version 10.1.2.3 the server 10.1.2.3 answers; so does 10.1.2.4."
+    table = spark.createDataFrame([(text,)], "text string")
+    row = personal_data.find_personal_data(table).withColumn("masked", personal_data.masked(F.col("text"), F.col("personal_data"))).first()
+    assert [s.score for s in row.personal_data] == pytest.approx([0.35, 0.85, 0.6])
+    assert row.masked == "Since version 10.1.2.3 the server [ip] answers; so does [ip]."
+
+
+def test_masking_many_spans_equals_replacing_them(spark):
+    """More spans than are gathered at once, between characters of several bytes; invented addresses."""
+    texts = ["é ".join(f"a{i}@b.c" for i in range(n)) for n in (1, 199, 200, 201, 1000)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in personal_data.find_personal_data(table).withColumn("masked", personal_data.masked(F.col("text"), F.col("personal_data"))).collect():
+        assert [row.text[s.start : s.end] for s in row.personal_data] == re.findall(r"a\d+@b\.c", row.text)
+        assert row.masked == re.sub(r"a\d+@b\.c", "[email]", row.text)
+
+
 def test_pieces_equal_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 

@@ -131,6 +131,7 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         *counts,
         F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
+        F.transform("personal_data", lambda s: s["score"]).alias("scores"),
     )
 
 

@@ -8,6 +8,7 @@ or letters take linear time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.expressions import let
 
 CONTEXT_CHARS = 40
+# Findings that a fold gathers before it sets them aside.
+GATHERED = 200
 
 
 def digits_of(match: Column) -> Column:
@@ -47,13 +50,15 @@ def parts_at_most_255(address: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: how it is written, checked and talked about."""
+    """A kind of personal data: how it is written, checked and talked about, and what
+    else looks like it."""
 
     name: str
     pattern: str
     valid: object  # from a matched text to whether it holds
     score: float
     words: tuple[str, ...] = field(default=())
+    others: tuple[str, ...] = field(default=())
 
 
 KINDS = (
@@ -64,7 +69,7 @@ KINDS = (
         0.9,
         ("mail", "contact", "write"),
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", parts_at_most_255, 0.6, ("ip", "address", "host", "server")),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", parts_at_most_255, 0.6, ("ip", "address", "host", "server"), ("version", "release", "build", "section")),
     Kind(
         "card",
         # Whole runs of 14 to 19 digits; shorter and longer ones are no cards.
@@ -90,18 +95,44 @@ KINDS = (
 )
 
 
+def fold(items: Column, nothing: Column, step: Callable[..., Column], near: Callable[[Column, Column], Column] | None = None) -> Column:
+    """Go through ``items`` with ``step``, which gets and returns a struct of ``end`` and ``found``.
+
+    ``found`` starts as ``nothing``, an empty array.  It grows in blocks that are joined
+    at the end: adding to one long array would copy it each time.  ``step`` also gets
+    what ``near`` makes once of the end so far and the items of a block.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.size(items) - 1, F.lit(GATHERED)), lambda i: F.slice(items, i + 1, GATHERED))
+
+    def through(done: Column, block: Column) -> Column:
+        before = F.struct(done["end"].alias("end"), nothing.alias("found"))
+        if near:
+            part = let(near(done["end"], block), lambda local: F.aggregate(block, before, lambda d, item: step(d, item, local)))
+        else:
+            part = F.aggregate(block, before, step)
+        return let(part, lambda p: F.struct(p["end"].alias("end"), F.concat(done["found"], F.array(p["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("end"), F.slice(F.array(nothing), 1, 0).alias("found"))
+    return F.aggregate(blocks, start, through, lambda done: F.struct(done["end"].alias("end"), F.flatten(done["found"]).alias("found")))
+
+
 def spans_of(text: Column, kind: Kind, order: int) -> Column:
     """Confirmed matches of one kind: ``start`` and ``end`` in characters, ``kind``, ``score``.
 
-    One pass over the matches and the text before each, carrying where the last one ended.
+    One pass over the matches and the text before each, carrying where the last one
+    ended.  Words just before a match raise its score, or lower it if they speak of
+    something else that is written alike.
     """
-    near = f"(?<![a-z])(?:{'|'.join(kind.words)})"
+    near = lambda words: f"(?<![a-z])(?:{'|'.join(words)})"
 
     def step(done: Column, part: Column) -> Column:
         start = done["end"] + F.length(part["gap"])
         end = start + F.length(part["match"])
         context = F.lower(F.substring(part["gap"], -CONTEXT_CHARS, CONTEXT_CHARS))
-        score = F.when(context.rlike(near), min(1.0, kind.score + 0.25)).otherwise(kind.score)
+        score = F.when(context.rlike(near(kind.words)), min(1.0, kind.score + 0.25))
+        if kind.others:
+            score = score.when(context.rlike(near(kind.others)), kind.score - 0.25)
+        score = score.otherwise(kind.score)
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
         holds = part["match"].isNotNull() & kind.valid(part["match"])  # nothing follows the last gap
         return F.struct(end.alias("end"), F.when(holds, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
@@ -109,7 +140,7 @@ def spans_of(text: Column, kind: Kind, order: int) -> Column:
     def placed(matches: Column) -> Column:
         gaps = F.split(text, kind.pattern, -1)
         parts = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        return F.aggregate(parts, F.struct(F.lit(0).alias("end"), no_spans().alias("found")), step, lambda done: done["found"])
+        return let(parts, lambda p: fold(p, no_spans(), step)["found"])
 
     return let(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
@@ -139,15 +170,18 @@ def masked(text: Column, found: Column, least_score: float = 0.5) -> Column:
 
     Of overlapping spans the first names the replacement, which covers them all.
     """
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    step = lambda done, s: F.when(
-        s["start"] >= done["end"],
-        F.struct(
-            F.concat(done["text"], F.substr(text, done["end"] + 1, s["start"] - done["end"]), F.lit("["), s["kind"], F.lit("]")).alias("text"),
-            s["end"].alias("end"),
-        ),
-    ).otherwise(F.struct(done["text"].alias("text"), F.greatest(done["end"], s["end"]).alias("end")))
+
+    def near(end: Column, spans: Column) -> Column:
+        """The part of the text that these spans lie in: counting characters from the start takes long."""
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.struct(end.alias("from"), F.substr(text, end + 1, F.greatest(last - end, F.lit(0))).alias("text"))
+
+    def step(done: Column, s: Column, local: Column) -> Column:
+        before = F.substr(local["text"], done["end"] - local["from"] + 1, s["start"] - done["end"])
+        pieces = F.when(s["start"] >= done["end"], F.concat(done["found"], F.array(F.concat(before, F.lit("["), s["kind"], F.lit("]")))))
+        return F.struct(F.greatest(done["end"], s["end"]).alias("end"), pieces.otherwise(done["found"]).alias("found"))
+
     chosen = F.filter(found, lambda s: s["score"] >= least_score)
-    return F.when(F.size(chosen) == 0, text).otherwise(
-        F.aggregate(chosen, start, step, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
-    )
+    folded = let(chosen, lambda spans: fold(spans, F.expr("cast(array() as array<string>)"), step, near))
+    joined = let(folded, lambda done: F.concat(F.array_join(done["found"], ""), F.substr(text, done["end"] + 1)))
+    return F.when(F.size(chosen) == 0, text).otherwise(joined)
