@@ -8,11 +8,13 @@ import random
 
 import pytest
 
+from tidemark.jobs import files
+from tidemark.operators.audits import item_price_changes
 from tidemark.operators.changes import change_set
 from tidemark.operators.contract import ContractViolation
 from tidemark.operators.feed import conform_feed, staging_cast
-from tidemark.plans import mart, staging, summaries
-from tidemark.schemas import DUMP_HISTORY, RAW_FEED, STAGED_FEED
+from tidemark.plans import feed_landing, mart, staging, summaries
+from tidemark.schemas import DUMP_HISTORY, PEOPLE, RAW_FEED, STAGED_FEED
 from tidemark.streaming import mart_stream
 
 DUMP_DAY = "2020-08-29"
@@ -106,3 +108,38 @@ def test_counts_from_summaries(spark, scratch):
         held = [r for r in rows if (r[6] - start).days in of]
         assert found[day].observations == pytest.approx(len({r[3:6] for r in held}), rel=0.05)
         assert found[day].items == pytest.approx(len({r[4] for r in held}), rel=0.05)
+
+
+def test_new_stamps_join_the_registered_table(spark, scratch):
+    root, name = f"{scratch}/stage", "staged_" + os.path.basename(scratch).replace("-", "_")
+    for stamps in (["2024-01-02T06:00:00Z"], ["2024-01-02T06:00:00Z", "2024-01-03T06:00:01Z", "2024-01-04T00:00:00Z"]):
+        staging.incremental_stage(spark, spark.createDataFrame(raw_rows(*stamps), RAW_FEED), root, table_name=name)
+        assert spark.table(name).count() == 2 * len(stamps)
+    assert spark.table(name).where("ingestion_timestamp = '2024-01-03T06:00:01Z'").count() == 2
+
+
+def test_landed_nulls_stop_staging_before_any_write(spark, scratch):
+    raw_root, root = f"{scratch}/raw", f"{scratch}/stage"
+    rows = raw_rows("2024-01-02T06:00:00Z") + raw_rows("2024-01-03T06:00:00Z", price=None)
+    spark.createDataFrame(rows, RAW_FEED).write.partitionBy("ingestion_timestamp").parquet(raw_root)
+    with pytest.raises(ContractViolation, match="'avg_price': 2"):
+        feed_landing.stage_landed(spark, raw_root, root)
+    assert not os.path.exists(root)
+    feed_landing.ingest_history_responses(spark.createDataFrame([("2024-01-03T06:00:00Z", "[]")], "ingestion_timestamp string, body string"), raw_root)
+    mart.move_folder(spark, f"{raw_root}/ingestion_timestamp=2024-01-03T06%3A00%3A00Z", f"{scratch}/aside")
+    feed_landing.stage_landed(spark, raw_root, root)
+    assert staging.read_staged(spark, root).count() == 2
+
+
+def test_price_changes_pass_over_days_without_a_price(spark):
+    days = [("K1", 1, "here", dt.date(2024, 1, day), price) for day, price in ((1, 10.0), (2, None), (3, 15.0))]
+    found = item_price_changes(spark.createDataFrame(days, "item_id string, quality long, location string, day date, avg_price double")).orderBy("day").collect()
+    assert [(r.prev_day and r.prev_day.day, r.change) for r in found] == [(None, None), (1, None), (1, 0.5)]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_appended_text_comes_back_as_written(spark, scratch, fmt):
+    rows = [(" Ann ", None, "", "New York", 1), ("", None, None, " ", 2), (None, None, "x", 'a"b', 3)]
+    os.makedirs(f"{scratch}/tables")
+    spark.createDataFrame(rows, PEOPLE).write.parquet(f"{scratch}/tables/people.parquet")
+    assert sorted(map(str, files.append_sink_job(spark, f"{scratch}/tables", fmt).collect())) == sorted(2 * [str(r) for r in spark.createDataFrame(rows, PEOPLE).collect()])

@@ -116,6 +116,13 @@ def external_table_partitioned(
     return spark.table(name)
 
 
+def add_partitions(spark: SparkSession, name: str, column: str, values: list[str]) -> None:
+    """Make the folders of these ``column`` values visible in the partitioned table ``name``; known ones stay."""
+    for start in range(0, len(values), 200):
+        specs = " ".join(f"PARTITION (`{column}` = '{v.replace(chr(39), chr(92) + chr(39))}')" for v in values[start : start + 200])
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD IF NOT EXISTS {specs}", args={"t": name})
+
+
 def truncate_load(
     spark: SparkSession,
     name: str,

@@ -54,8 +54,9 @@ def feed_overlap_observations(staged: DataFrame) -> DataFrame:
     )
     report = per_version.groupBy(*key).agg(
         F.sum("c").alias("n_rows"),
-        F.count_distinct("ingestion_timestamp").alias("n_stamps"),
-        F.count_distinct(F.struct("item_count", "avg_price")).alias("n_versions"),
+        # An observation has few stamps and versions; counting them as sets needs no further shuffle.
+        F.size(F.collect_set("ingestion_timestamp")).alias("n_stamps"),
+        F.size(F.collect_set(F.struct("item_count", "avg_price"))).alias("n_versions"),
         F.min("ingestion_timestamp").alias("first_stamp"),
         F.max("ingestion_timestamp").alias("last_stamp"),
     )

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.contract import enforce_contract
+from tidemark.operators.feed import staging_cast
 from tidemark.operators.json_feeds import flatten_history, gold_points
+from tidemark.plans.staging import stage_batches
 from tidemark.schemas import RAW_FEED, STAMP_COLUMN
 from tidemark.sinks.files import land_batch, overwrite_partitions
 
@@ -36,6 +39,16 @@ def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.schema(RAW_FEED).parquet(raw_root)
 
 
+def stage_landed(spark: SparkSession, raw_root: str, staging_root: str) -> None:
+    """Stage the whole raw zone if it keeps the contract; otherwise raise with all faults, before any write.
+
+    Unlike a check inside the write, this names every column with nulls and how many it has.
+    """
+    staged = staging_cast(read_raw(spark, raw_root))
+    enforce_contract(staged)
+    stage_batches(staged, staging_root, mode="replace_stamps")
+
+
 def ingest_gold_responses(responses: DataFrame, root: str) -> None:
     """Replace the stamp folders of these gold responses with their typed points."""
     overwrite_partitions(gold_points(responses), root, [STAMP_COLUMN])

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.catalog.tables import external_table, external_table_partitioned
+from tidemark.catalog.tables import add_partitions, external_table, external_table_partitioned
 from tidemark.functions.times import FLOOR_STAMP
 from tidemark.operators.contract import (
     ContractViolation,
@@ -91,9 +91,18 @@ def _staged_rows_since(spark: SparkSession, staging_root: str, predicate) -> int
     return read_staged(spark, staging_root).where(predicate).count()
 
 
-def register_staging(spark: SparkSession, staging_root: str, table_name: str | None) -> None:
-    """(Re-)register the staged table over its folder; nothing to register before the first batch."""
-    if table_name and path_exists(spark, staging_root):
+def register_staging(spark: SparkSession, staging_root: str, table_name: str | None, staged_before: str | None = None) -> None:
+    """Register the staged table over its folder; nothing to register before the first batch.
+
+    If the table was registered when stamps up to ``staged_before`` were staged, only
+    later ones are added, so that the cost doesn't grow with the history.
+    """
+    if table_name and staged_before and spark.catalog.tableExists(table_name):
+        newest = dt.datetime.fromisoformat(staged_before).replace(tzinfo=None)
+        stamps = [v for v, _ in partition_values(spark, staging_root, STAMP_COLUMN) if v != NO_VALUE]
+        add_partitions(spark, table_name, STAMP_COLUMN, [v for v in stamps if dt.datetime.fromisoformat(v) > newest])
+        spark.catalog.refreshTable(table_name)
+    elif table_name and path_exists(spark, staging_root):
         external_table_partitioned(
             spark,
             table_name,
@@ -127,7 +136,7 @@ def incremental_stage(
     newer = stamp_after(STAMP_COLUMN, watermark or FLOOR_STAMP)
     wrote = stage_batches(staging_cast(_new_rows(raw, newer)), staging_root, rebalance=rebalance)
     written = _staged_rows_since(spark, staging_root, newer) if wrote else 0
-    register_staging(spark, staging_root, table_name)
+    register_staging(spark, staging_root, table_name, staged_before=watermark)
     return StageResult(watermark=watermark, rows_written=written)
 
 
