@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemark.llm import backoff, decontaminate, language, licenses, personal_data, pieces, quality, simhash, token_files, warc
+from tidemark.llm import backoff, decontaminate, language, licenses, personal_data, pieces, quality, shards, simhash, token_files, warc
 from tidemark.llm.components import connected_components
 from tidemark.llm.fm_index import FMIndex
 from tidemark.llm.huffman import Codebook, code_lengths
@@ -98,6 +98,32 @@ def test_archives_store_equal_payloads_once_and_repeat_exactly(spark, scratch):
     assert {(r.payload_bytes, r.payload_digest) for r in found if r.key == 1} == {(len(big), hashlib.sha1(big.encode()).hexdigest())}
 
 
+def test_archives_roll_to_new_files_and_read_back_whole(spark, scratch):
+    """Hardly compressible pages, a very long one and copies, in one shard with a small file limit."""
+    random = np.random.default_rng(4)
+    page = lambda size: random.bytes(size).hex()
+    texts = [page(700 + i) for i in range(40)] + [page(400_000)]
+    rows = [(i, f"http://a/{i}", texts[i % 41]) for i in range(60)]
+    written = warc.write_archive(spark.createDataFrame(rows, "page_id int, url string, html string"), scratch, file_bytes=4000)
+    assert written.count() > 5 and written.agg(F.sum("records")).first()[0] == 60
+    files = shards.one_task_per_file(shards.manifest_of(spark, scratch))
+    assert files.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 1
+    found = warc.read_archive(spark, scratch).collect()
+    stored = {text: max(i for i, _, t in rows if t == text) for text in texts}
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert sorted((r.key, r.url, r.payload_bytes, r.payload_digest, r.refers_to) for r in found) == [
+        (i, url, len(text), digest(text), None if stored[text] == i else stored[text]) for i, url, text in rows
+    ]
+    assert all(r.payload == texts[r.key % 41].encode() for r in found if r.record_type == "response")
+
+
+def test_shard_borders_follow_the_number_of_shards(spark):
+    keys = spark.range(100_000).withColumn("id", F.col("id") * 3)
+    cuts = shards.range_cuts(keys, "id", 100_000, 5000)
+    sizes = keys.groupBy(shards.shard_of(F.col("id"), cuts)).count().agg(F.max("count"), F.count("*")).first()
+    assert len(cuts) == 4999 and sizes[1] == 5000 and sizes[0] < 80
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     found = simhash.near_duplicates(docs, distance=2).collect()
     prints = {r.key: simhash.fingerprint(TEXTS[r.key]) for r in found if r.key is not None}

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-# Keys looked at to place the borders between shards, whatever the table's size.
+# Keys looked at to place the borders between shards: at least so many, and so many for each shard.
 KEYS_FOR_CUTS = 20_000
+KEYS_PER_SHARD = 16
 
 
 def range_cuts(df: DataFrame, key: str, rows: int, shards: int) -> list[int]:
@@ -32,10 +33,10 @@ def range_cuts(df: DataFrame, key: str, rows: int, shards: int) -> list[int]:
     """
     if shards <= 1:
         return []
-    every = max(1, rows // KEYS_FOR_CUTS)
+    every = max(1, rows // max(KEYS_FOR_CUTS, KEYS_PER_SHARD * shards))
     chosen = df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(key), F.lit(every)) == 0))
-    keys = sorted(row[0] for row in chosen.select(key).distinct().collect())
-    return sorted({keys[len(keys) * i // shards] for i in range(1, shards)}) if keys else []
+    keys = np.unique(chosen.select(F.col(key).cast("long")).toArrow()[0].to_numpy())
+    return np.unique(keys[len(keys) * np.arange(1, shards) // shards]).tolist() if len(keys) else []
 
 
 def shard_of(key: Column, cuts: list[int]) -> Column:
@@ -117,9 +118,7 @@ def manifest_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_task_per_file(manifest: DataFrame) -> DataFrame:
     """The manifest's ``file_name`` column, each file in a partition of its own."""
-    files = manifest.count()
-    numbered = manifest.select("file_name", "file_no")
-    return numbered.repartitionById(max(files, 1), F.pmod("file_no", F.lit(max(files, 1))).cast("int"))
+    return manifest.select("file_name", "file_no").repartitionByRange(max(manifest.count(), 1), "file_no")
 
 
 def published_files(folder: str) -> list[str]:

@@ -25,8 +25,9 @@ from tidemark.llm.skew import spread_join
 
 # Payloads below this size are stored again: a revisit record would be no smaller.
 SHARED_FROM_BYTES = 1000
-FILE_BYTES = 256 << 20
-SHARD_BYTES = 64 << 20
+# Payload of a shard, about, and the compressed size at which one of its files ends and the next begins.
+SHARD_BYTES = 128 << 20
+FILE_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = "key long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
