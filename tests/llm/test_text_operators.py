@@ -200,6 +200,49 @@ def test_scores_are_probabilities(spark, docs):
     assert trigrams[8] > {r.key: r.score for r in found}[8]
 
 
+def test_scores_equal_the_backoff_formula(spark, docs):
+    """Interpolated estimates for n-grams seen in training, discounted shorter ones for the others."""
+    found = backoff.score_texts(docs, F.coalesce(F.col("doc_id").isin(6, 10), F.lit(False)), order=3).collect()
+    words_of = lambda text: ["", *re.findall("[^\x20\x09-\x0d]+", lower(text)), ""]
+    counts = Counter()
+    for r in docs.collect():
+        if r.doc_id not in (6, 10):
+            words = words_of(r.text)
+            counts.update(tuple(words[max(i - n, 0) : i + 1]) for i in range(1, len(words)) for n in range(3) if n <= i)
+    total = sum(c for gram, c in counts.items() if len(gram) == 1)
+    distinct = sum(len(gram) == 1 for gram in counts)
+
+    def share(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / (total + 0.1 * (distinct + 1))
+        return (counts[gram] + 4 * share(gram[1:])) / (counts[gram[:-1]] + 4)
+
+    def log_share(gram):
+        if len(gram) == 1 or counts[gram]:
+            return np.log10(share(gram))
+        return np.log10(4 / (counts[gram[:-1]] + 4)) + log_share(gram[1:])
+
+    for r in found:
+        if r.key is not None:
+            words = words_of(TEXTS[r.key])
+            assert r.score == pytest.approx(sum(log_share(tuple(words[max(i - 2, 0) : i + 1])) for i in range(1, len(words))))
+
+
+def test_counts_are_the_same_in_one_step_and_in_several(spark, docs, scratch):
+    backoff.code_blocks(docs.repartition(9), "doc_id", "text", F.lit(False)).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.parquet(f"{scratch}/blocks")
+    results = []
+    for fan_out in (256, 3):
+        rows = backoff.corpus_counts(blocks, 20, 2, f"{scratch}/{fan_out}", fan_out).collect()
+        counts = defaultdict(list)
+        for r in sorted((r for r in rows if r.block), key=lambda r: r.range):
+            counts[r.block, r.range % 2].extend(backoff.unpacked([r.counts]).tolist())
+        sums = [sum(r[name] for r in rows if not r.block and r.range % 2 == n) for name in ("total", "distinct") for n in range(2)]
+        results.append((counts, sums))
+    assert results[0] == results[1]
+    assert backoff.steps_to(20, 3) == (3, 3) and backoff.steps_to(1, 3) == (1, 1)
+
+
 # Invented contact details.
 PERSONAL = "Mail a.b@x.example.com, c@d or q@r.s_t@u.v; card 4000-0000 0000 0002, call +1 (555) 010-9999 from 10.0.0.255, not 1.2.3.256. IBAN GB82 WEST 1234 5698 7654 32."
 

@@ -3,12 +3,16 @@
 The model is never held whole.  Documents are coded in blocks; every block
 asks for the corpus counts of the n-grams it holds, and from the answers builds
 the part of the automaton that its own texts can reach.  Questions are grouped
-by hash range, so that each range is counted in one small task.
+by hash range, so that each range is counted in one small task.  Where there are
+many ranges they are reached in several steps: a step deals n-grams to a bounded
+number of wider ranges and combines those of many blocks, so that the number of
+questions grows with the corpus and not with its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ ORDER = 2
 BLOCK_TOKENS = 1 << 19
 # N-grams of all blocks that are counted in one task, about.
 RANGE_GRAMS = 1 << 20
+# Ranges that n-grams are dealt to in one step, at most.
+FAN_OUT = 256
 ADDED = 0.1  # to every word count, so that unseen words have a share
 PRIOR = 4.0  # weight of the shorter context's estimate, in occurrences
 END = b""  # closes every text, and comes before its first word
@@ -110,24 +116,59 @@ def grams_of(row: dict, order: int) -> Grams:
     return Grams(sizes, np.frombuffer(row["codes"], np.int32), np.frombuffer(row["hashes"], np.uint64), order)
 
 
-def hash_order(hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of hashes by value and where each of equal ranges of values begins in it."""
-    order = np.argsort(hashes, kind="stable")
-    borders = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
-    return order, np.concatenate([[0], np.searchsorted(hashes[order], borders), [len(hashes)]]).astype(np.int64)
-
-
 def hash_width(n: int) -> int:
     """Bytes of a hash that are compared within a range: all for words; for longer n-grams
     six, with which about one in a hundred million of a range's n-grams shares a count."""
     return 8 if n == 1 else 6
 
 
-def corpus_counts(blocks: DataFrame, ranges: int, order: int) -> DataFrame:
+def packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes.  Most are small: one byte each, and the large ones whole behind them."""
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return np.uint32(len(counts)).tobytes() + small.tobytes() + counts[small == 255].astype(np.int64).tobytes()
+
+
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    """The counts of all ``parts``, one after the other."""
+    found = [np.zeros(0, np.int64)]
+    for data in parts:
+        size = int.from_bytes(data[:4], "little")
+        found.append(np.frombuffer(data, np.uint8, size, offset=4).astype(np.int64))
+        found[-1][found[-1] == 255] = np.frombuffer(data, np.int64, offset=4 + size)
+    return np.concatenate(found)
+
+
+def steps_to(ranges: int, fan_out: int) -> tuple[int, int]:
+    """In how many steps at least ``ranges`` ranges are reached, and how many ranges each step deals to."""
+    steps = next(s for s in count(1) if fan_out**s >= ranges)
+    return steps, next(f for f in count(1) if f**steps >= ranges)
+
+
+QUESTIONS = pa.schema([("range", pa.int64()), ("block", pa.string()), ("hashes", pa.binary()), ("counts", pa.binary())])
+ANSWERS = pa.schema([("range", pa.int64()), ("block", pa.string()), ("counts", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64())])
+QUESTIONS_DDL = "range long, block string, hashes binary, counts binary"
+ANSWERS_DDL = "range long, block string, counts binary, total long, distinct long"
+
+
+def deal(name: str, n: int, hashes: np.ndarray, counts: np.ndarray, order: int, inside: int, fan: int, step: int, last: bool) -> pa.RecordBatch:
+    """Questions about sorted ``hashes`` of n-grams, one for each range of this step inside the range of the step before."""
+    borders = np.array([(r << 64) // fan**step for r in range(inside * fan + 1, (inside + 1) * fan)], np.uint64)
+    borders = [0, *np.searchsorted(hashes, borders).tolist(), len(hashes)]
+    kept = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : hash_width(n) if last else 8]
+    rows = [
+        {"range": (inside * fan + r) * order + n - 1, "block": name, "hashes": kept[a:b].tobytes(), "counts": packed(counts[a:b])}
+        for r, (a, b) in enumerate(zip(borders, borders[1:], strict=False))
+        if b > a
+    ]
+    return pa.RecordBatch.from_pylist(rows, QUESTIONS)
+
+
+def corpus_counts(blocks: DataFrame, ranges: int, order: int, folder: str, fan_out: int = FAN_OUT) -> DataFrame:
     """For each block, order and hash range: the corpus counts of the block's n-grams, in hash order.
 
     Rows without a block hold the sum of all counts and the number of n-grams counted.
     """
+    steps, fan = steps_to(ranges, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,46 +177,79 @@ def corpus_counts(blocks: DataFrame, ranges: int, order: int) -> DataFrame:
                 grams = grams_of(row, order)
                 used = np.repeat(~np.array(row["held"], bool), row["sizes"])
                 for n in range(1, order + 1):
-                    by_hash, borders = hash_order(grams.hashes[n - 1], ranges)
-                    low = grams.hashes[n - 1][by_hash].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : hash_width(n)]
-                    counts = grams.counts(n, used)[by_hash].astype(np.uint32)
-                    out = [
-                        {"range": r * order + n - 1, "block": row["block"], "hashes": low[a:b].tobytes(), "counts": counts[a:b].tobytes()}
-                        for r, (a, b) in enumerate(zip(borders, borders[1:], strict=False))
-                        if b > a
-                    ]
-                    yield pa.RecordBatch.from_pylist(out, questions)
+                    by_hash = np.argsort(grams.hashes[n - 1], kind="stable")
+                    yield deal(row["block"], n, grams.hashes[n - 1][by_hash], grams.counts(n, used)[by_hash], order, 0, fan, 1, steps == 1)
 
     def answer(table: pa.Table) -> pa.Table:
         number = table["range"][0].as_py()
         width = hash_width(number % order + 1)
-        raw = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8).reshape(-1, width)
+        asked = table["hashes"].to_pylist()
+        raw = np.frombuffer(b"".join(asked), np.uint8).reshape(-1, width)
         hashes = np.zeros((len(raw), 8), np.uint8)
         hashes[:, :width] = raw
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
         distinct, gram = np.unique(hashes.view("<u8").ravel(), return_inverse=True)
-        totals = np.bincount(gram, counts, len(distinct)).astype(np.int64)
-        sizes = np.cumsum([len(h) // width for h in table["hashes"].to_pylist()])
-        # Most counts are small: one byte each, and the large ones whole behind them.
+        totals = np.bincount(gram, unpacked(table["counts"].to_pylist()), len(distinct)).astype(np.int64)
+        sizes = np.cumsum([len(h) // width for h in asked])
         rows = [{"range": number, "block": b, "counts": packed(t)} for b, t in zip(table["block"].to_pylist(), np.split(totals[gram], sizes[:-1]), strict=True)]
         rows.append({"range": number, "total": int(totals.sum()), "distinct": int((totals > 0).sum())})
-        return pa.Table.from_pylist(rows, answers)
+        return pa.Table.from_pylist(rows, ANSWERS)
+
+    asked, combined, groups = blocks.mapInArrow(ask, QUESTIONS_DDL), [], blocks.count()
+    for step in range(2, steps + 1):
+        groups = -(-groups // fan)
+        combine(asked, groups).write.parquet(f"{folder}/combined-{step}")
+        combined.append(blocks.sparkSession.read.parquet(f"{folder}/combined-{step}"))
+        asked = ask_further(combined[-1], order, fan, step, step == steps)
+    answers = asked.groupBy("range").applyInArrow(answer, ANSWERS_DDL)
+    for step, sets in reversed(list(enumerate(combined, 2))):
+        answers.write.parquet(f"{folder}/answers-{step}")
+        answers = hand_back(blocks.sparkSession.read.parquet(f"{folder}/answers-{step}"), sets)
+    return answers
+
+
+def combine(asked: DataFrame, groups: int) -> DataFrame:
+    """The questions of many blocks about one range as one set, and the place of each block's n-grams in it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        asked = table["hashes"].to_pylist()
+        distinct, places = np.unique(np.frombuffer(b"".join(asked), np.uint64), return_inverse=True)
+        counts = np.bincount(places, unpacked(table["counts"].to_pylist()), len(distinct)).astype(np.int64)
+        number, group = table["range"][0].as_py(), table["group"][0].as_py()
+        row = {
+            "set": f"{number}-{group}", "range": number, "hashes": distinct.tobytes(), "counts": packed(counts),
+            "blocks": table["block"].to_pylist(), "sizes": [len(h) // 8 for h in asked], "places": places.astype(np.int32).tobytes(),
+        }
+        return pa.Table.from_pylist([row])
+
+    grouped = asked.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups))).groupBy("range", "group")
+    return grouped.applyInArrow(run, "set string, range long, hashes binary, counts binary, blocks array<string>, sizes array<long>, places binary")
+
+
+def ask_further(sets: DataFrame, order: int, fan: int, step: int, last: bool) -> DataFrame:
+    """The questions of combined sets about the ranges of the next step."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                inside, n = divmod(row["range"], order)
+                yield deal(row["set"], n + 1, np.frombuffer(row["hashes"], np.uint64), unpacked([row["counts"]]), order, inside, fan, step, last)
 
-    questions = pa.schema([("range", pa.int64()), ("block", pa.string()), ("hashes", pa.binary()), ("counts", pa.binary())])
-    answers = pa.schema([("range", pa.int64()), ("block", pa.string()), ("counts", pa.binary()), ("total", pa.int64()), ("distinct", pa.int64())])
-    asked = blocks.mapInArrow(ask, "range long, block string, hashes binary, counts binary")
-    return asked.groupBy("range").applyInArrow(answer, "range long, block string, counts binary, total long, distinct long")
+    return sets.select("set", "range", "hashes", "counts").mapInArrow(run, QUESTIONS_DDL)
 
 
-def packed(counts: np.ndarray) -> bytes:
-    small = np.minimum(counts, 255).astype(np.uint8)
-    return small.tobytes() + counts[small == 255].astype(np.int64).tobytes()
+def hand_back(answers: DataFrame, sets: DataFrame) -> DataFrame:
+    """Answers to combined sets as answers to the blocks in them."""
 
+    def run(combined: pa.Table, found: pa.Table) -> pa.Table:
+        row = combined.to_pylist()[0]
+        totals = unpacked(found.sort_by("range")["counts"].to_pylist())[np.frombuffer(row["places"], np.int32)]
+        parts = np.split(totals, np.cumsum(row["sizes"])[:-1])
+        return pa.Table.from_pylist([{"range": row["range"], "block": b, "counts": packed(t)} for b, t in zip(row["blocks"], parts, strict=True)], ANSWERS)
 
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    counts = np.frombuffer(data, np.uint8, size).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(data, np.int64, offset=size)
-    return counts
+    to_sets = answers.where(F.col("block").isNotNull()).select("block", "range", "counts").groupBy("block")
+    to_blocks = sets.select("set", "range", "blocks", "sizes", "places").groupBy("set").cogroup(to_sets).applyInArrow(run, ANSWERS_DDL)
+    return to_blocks.unionByName(answers.where(F.col("block").isNull()))
 
 
 class Automaton:
@@ -244,7 +318,7 @@ def score_texts(docs: DataFrame, held: Column, key: str = "doc_id", text: str =
     blocks = spark.read.parquet(f"{folder}/blocks")
     tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     ranges = -(-tokens // RANGE_GRAMS) or 1
-    corpus_counts(blocks, ranges, order).write.parquet(f"{folder}/counts")
+    corpus_counts(blocks, ranges, order, folder).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     of_words = counts.where(F.col("block").isNull() & (F.col("range") % order == 0))
     total, distinct = of_words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
@@ -252,12 +326,11 @@ def score_texts(docs: DataFrame, held: Column, key: str = "doc_id", text: str =
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         grams, found = grams_of(row, order), []
-        counts = dict(zip(answers["range"].to_pylist(), answers["counts"].to_pylist(), strict=True))
+        counts = sorted(zip(answers["range"].to_pylist(), answers["counts"].to_pylist(), strict=True))
         for n in range(1, order + 1):
-            by_hash, borders = hash_order(grams.hashes[n - 1], ranges)
-            parts = [unpacked(counts[r * order + n - 1], b - a) for r, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if b > a]
-            found.append(np.zeros(len(by_hash), np.int64))
-            found[-1][by_hash] = np.concatenate(parts)
+            found.append(np.zeros(len(grams.hashes[n - 1]), np.int64))
+            by_hash = np.argsort(grams.hashes[n - 1], kind="stable")
+            found[-1][by_hash] = unpacked([c for r, c in counts if r % order == n - 1])
         automaton = Automaton(grams, found, total, distinct)
         ends = np.cumsum(row["sizes"])
         texts = [grams.codes[e - s : e] for s, e in zip(row["sizes"], ends, strict=True)]
