@@ -45,6 +45,17 @@ def test_odd_rows(spark):
     assert toxicity.score_texts(docs.where("false"), model).count() == 0
 
 
+def test_counting_labelled_texts_moves_no_text(spark, scratch):
+    spark.createDataFrame([(1, "some text"), (2, None), (3, "more")], "id long, text string").write.parquet(f"{scratch}/texts")
+    spark.createDataFrame([(1, 1), (2, 0), (3, None)], "id long, toxic int").write.parquet(f"{scratch}/labels")
+    texts, labels = (spark.read.parquet(f"{scratch}/{name}") for name in ("texts", "labels"))
+    counted = toxicity.labelled_texts(texts.join(labels.hint("merge"), "id")).agg(toxicity.F.count("*").alias("n"))
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join"):].splitlines()
+    assert counted.first()["n"] == 1
+    assert [line for line in joined if "Project" in line] and not any("text#" in line for line in joined if "Project" in line)
+
+
 def test_whole_texts_are_seen():
     """Pairs across the edge of two stretches count, and so do the last words."""
     size = toxicity.STRETCH

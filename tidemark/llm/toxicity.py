@@ -116,6 +116,16 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: floa
     return ToxicityModel(used.astype(np.uint32), every[used], float(every[intercept]))
 
 
+def labelled_texts(labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
+    """``text``, ``label`` and ``hash`` of the text, for rows that have both.
+
+    Each column has a condition of its own, so that one can be checked before texts and
+    labels are joined.  Counting the rows then moves no text between tasks.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    return rows.where(F.col("text").isNotNull() & F.col("label").isNotNull()).withColumn("hash", F.xxhash64("text"))
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit a model to about ``max_labelled`` texts with a label of 0 or 1.
 
@@ -123,8 +133,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_lab
     text with both labels counts as toxic.  Rows without a text or label are left
     out; without any the model finds every text as likely as not.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    rows = rows.withColumn("hash", F.xxhash64("text"))
+    rows = labelled_texts(labelled, text, label)
     every = max(1, -(-rows.count() // max_labelled))
     chosen = rows.where(F.pmod("hash", F.lit(every)) == 0)
 
