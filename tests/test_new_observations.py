@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.schemas import RAW_FEED
 from tidemark.streaming import new_observations
@@ -32,3 +33,17 @@ def test_cuts_and_repeats_do_not_matter(spark, scratch, size):
     ).collect()
     assert len(found) == len(expected)
     assert {(r.location, r.event): (r.stamp, -(r.item_count or 0), -r.avg_price) for r in found} == expected
+
+
+def test_a_delivery_is_read_once(spark, scratch):
+    start, read = dt.datetime(2024, 1, 10, 6), spark.sparkContext.accumulator(0)
+
+    def counted(count):
+        read.add(1)
+        return count
+
+    rows = [(n, 1, (start - dt.timedelta(hours=n)).isoformat(), "here", "K1", 1, (start + dt.timedelta(hours=n % 3)).isoformat() + "Z") for n in range(90)]
+    raw = spark.createDataFrame(rows, RAW_FEED)
+    new_observations.pass_on(raw.withColumn("item_count", F.udf(counted, "long")("item_count")), 0, scratch)
+    assert read.value == 90
+    assert new_observations.new_observations(spark, scratch).count() == sum(n + n % 3 <= 48 for n in range(90))

@@ -45,10 +45,19 @@ def pass_on(raw: DataFrame, number: int, root: str, delay: dt.timedelta = DELAY)
     """Process delivery ``number`` of raw feed rows.
 
     New observations go to ``<root>/passed``.  Rows without an event time, or with one
-    more than ``delay`` before their stamp, go to ``<root>/late``.
+    more than ``delay`` before their stamp, go to ``<root>/late``.  The delivery is read
+    and cast once for all of this.
     """
-    spark = raw.sparkSession
-    rows = staging_cast(raw).withColumns({"day": F.to_date("timestamp"), "delivery": F.lit(number)})
+    rows = staging_cast(raw).withColumns({"day": F.to_date("timestamp"), "delivery": F.lit(number)}).persist()
+    try:
+        sort_out(rows, number, root, delay)
+    finally:
+        rows.unpersist()
+
+
+def sort_out(rows: DataFrame, number: int, root: str, delay: dt.timedelta) -> None:
+    """Write the late, held back and new rows of a delivery, given in staging columns with ``day`` and ``delivery``."""
+    spark = rows.sparkSession
     late = F.coalesce(F.col("timestamp") < F.col(STAMP_COLUMN) - F.lit(delay), F.lit(True))
     write = lambda part, name: overwrite_partitions(part, f"{root}/{name}", ["delivery", "day"])
     write(rows.where(late), "late")
