@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.jobs import files
 from tidemark.operators.audits import item_price_changes
@@ -95,6 +96,13 @@ def test_change_set_equals_sets_of_rows(spark):
     assert {r.id: swapped.get(r.change, r.change) for r in change_set(*frames[::-1]).collect()} == {k: v[0] for k, v in expected.items()}
 
 
+def test_larger_tables_are_compared_by_more_tasks(spark):
+    older, newer = spark.range(900).withColumn("n", F.lit(1)), spark.range(600).withColumn("n", F.col("id") % 2)
+    found = change_set(older, newer, task_rows=100)
+    assert found.rdd.getNumPartitions() == 15
+    assert {tuple(r) for r in found.groupBy("change").count().collect()} == {("changed", 300), ("unchanged", 300), ("removed", 300)}
+
+
 def test_counts_from_summaries(spark, scratch):
     """Estimates over seven days are near the exact counts, and storing a run again changes nothing."""
     start = dt.datetime(2024, 1, 1, 6, tzinfo=dt.timezone.utc)
