@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from tidemark.functions.times import strict
 from tidemark.operators import dumps
 from tidemark.operators.feed import new_batches, staging_cast
 from tidemark.plans import mart as mart_plan
@@ -79,3 +82,10 @@ def test_incremental_build_reads_only_touched_days(spark, scratch):
     assert "ingestion_timestamp" in partition_filters(touched)
     result = mart_plan.mart_incremental(spark, staged, mart_root)
     assert result.rebuilt_from == dt.date(2024, 1, 8)
+
+
+def test_strict_conversion_is_written_once(spark):
+    text = spark.createDataFrame([("7",), (None,)], "price string")
+    found = text.select(strict(F.col("price").try_cast("bigint"), "price", "price").alias("price"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 1
+    assert [r.price for r in found.collect()] == [7, None]
