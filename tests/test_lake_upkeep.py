@@ -103,6 +103,51 @@ def test_compaction_keeps_rows_and_survives_a_stop(spark, scratch, monkeypatch):
     assert staging.read_staged(spark, f"{root}2").count() == 18_000
 
 
+def test_merging_a_large_folder_holds_few_of_its_rows(spark, scratch):
+    """A task's peak memory comes from the event log.  Sorting the made-up rows of the folder takes over 40 MB."""
+    root, at = f"{scratch}/stage", "timestamp '2024-01-02 06:00:00'"
+    columns = ["id AS item_count", "id AS avg_price", f"{at} AS timestamp", "'a' AS location", "'K1' AS item_id", "1L AS quality"]
+    stamps = f"{at} + make_interval(0, 0, 0, cast(id % 200 = 0 AS int)) AS ingestion_timestamp"
+    spark.range(400_000).repartition(4).selectExpr(*columns, stamps).write.partitionBy("ingestion_timestamp").parquet(root)
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "compaction", jvm.scala.Option.empty(), jvm.java.net.URI(f"file://{scratch}"), context.getConf().set("spark.eventLog.rolling.enabled", "false").set("spark.eventLog.compress", "false"), context.hadoopConfiguration()
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        assert compaction.compact_partitions(spark, f"file://{root}", STAGED_FEED, "ingestion_timestamp") == 2
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with open(f"{scratch}/compaction") as events:
+        peaks = [event["Task Metrics"]["Peak Execution Memory"] for event in map(json.loads, events) if event["Event"] == "SparkListenerTaskEnd"]
+    assert 0 < max(peaks) < 20e6
+    assert staging.read_staged(spark, root).groupBy("ingestion_timestamp").count().orderBy("count").select("count").collect() == [(2_000,), (398_000,)]
+
+
+def test_compaction_in_several_groups(spark, scratch, monkeypatch):
+    """Folders of one job have at most ``FILES_AT_ONCE`` files in all; a folder without a stamp is merged too."""
+    monkeypatch.setattr(compaction, "FILES_AT_ONCE", 2)
+    root, at = f"{scratch}/stage", dt.datetime(2024, 1, 2, 6, tzinfo=dt.timezone.utc)
+    rows = [(n, n, at, "a", "K1", 1, at + dt.timedelta(days=n % 5) if n % 5 else None) for n in range(50)]
+    staged(spark, rows).repartition(4).write.partitionBy("ingestion_timestamp").parquet(root)
+    before = sorted(map(str, staging.read_staged(spark, root).collect()))
+    assert compaction.compact_partitions(spark, root, STAGED_FEED, "ingestion_timestamp") == 5
+    assert sorted(map(str, staging.read_staged(spark, root).collect())) == before
+    assert len(os.listdir(f"{root}__compacted")) == 3
+    assert compaction.crowded_partitions(spark, root, "ingestion_timestamp").count() == 0
+
+
+def test_compaction_leaves_files_without_rows(spark, scratch):
+    root = f"{scratch}/stage"
+    for _ in range(2):
+        staged(spark, []).drop("ingestion_timestamp").write.mode("append").parquet(f"{root}/ingestion_timestamp=2024-01-02")
+    assert compaction.compact_partitions(spark, root, STAGED_FEED, "ingestion_timestamp") == 0
+    assert staging.read_staged(spark, root).count() == 0
+
+
 def body(*points, **series):
     return json.dumps([{"location": "here", "item_id": "K1", "quality": 1, **series, "data": list(points)}])
 

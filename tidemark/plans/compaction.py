@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +14,10 @@ from tidemark.sources.files import object_listing
 
 # Size of a file to aim for.
 FILE_BYTES = 128 << 20
+# Files that one job writes.  Up to 200, Spark deals rows out to them without holding the rows in memory.
+FILES_AT_ONCE = 200
+# How many files a task may have open before it sorts its rows by folder.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def crowded_partitions(spark: SparkSession, root: str, column: str, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -43,27 +50,65 @@ def compact_partitions(spark: SparkSession, root: str, schema: StructType, colum
     while path_exists(spark, root):
         found = new_run_folder(spark, "crowded")
         crowded_partitions(spark, root, column, file_bytes).write.parquet(found)
-        crowded = spark.read.parquet(found).withColumn("value", F.col("value").cast(schema[column].dataType))
-        values = [row["value"] for row in crowded.select("value").toLocalIterator()]
-        if not values:
+        rows, before = spark.read.schema(schema).parquet(root), rewritten
+        for number, folders in enumerate(file_groups(list(spark.read.parquet(found).toLocalIterator()))):
+            run = f"{root}__compacted/run={found.rsplit('-', 1)[-1]}-{number}"
+            write_merged(spark, rows, folders, column, f"{run}/new")
+            for _, name in list(partition_values(spark, f"{run}/new", column)):
+                gather_files(spark, f"{run}/new/{name}")
+                if not path_exists(spark, f"{root}/{name}"):
+                    raise FileNotFoundError(f"{root} writes the folder {name} in another way")
+                swap_folder(spark, f"{run}/new/{name}", f"{root}/{name}", f"{run}/old/{name}")
+                rewritten += 1
+        if rewritten == before:
             break
-        run = f"{root}__compacted/run={found.rsplit('-', 1)[-1]}"
-        rows = spark.read.schema(schema).parquet(root).where(F.col(column).isin([v for v in values if v is not None]) | (F.col(column).isNull() & F.lit(None in values)))
-        # Where a row goes follows from where it was stored, so that repeated tasks do the same.
-        place = F.xxhash64("_metadata.file_path") + F.col("_metadata.row_index")
-        numbered = rows.select("*", place.alias("_place")).join(crowded.select("value", "fewest"), F.col(column).eqNullSafe(F.col("value")))
-        numbered = numbered.withColumn("_file", F.pmod("_place", "fewest")).select(*schema.names, "_file")
-        numbered.repartition(column, "_file").write.partitionBy(column, "_file").option("compression", "snappy").parquet(f"{run}/new")
-        for _, name in list(partition_values(spark, f"{run}/new", column)):
-            gather_files(spark, f"{run}/new/{name}")
-            if not path_exists(spark, f"{root}/{name}"):
-                raise FileNotFoundError(f"{root} writes the folder {name} in another way")
-            swap_folder(spark, f"{run}/new/{name}", f"{root}/{name}", f"{run}/old/{name}")
-        rewritten += len(values)
     spark.catalog.refreshByPath(root)
     return rewritten
 
 
+def file_groups(crowded: Iterable[Row]) -> Iterator[list[tuple[str | None, int, int]]]:
+    """Crowded folders in groups that one job rewrites: value, number of files and number of the first one."""
+    group, files = [], 0
+    for value, fewest in ((row["value"], row["fewest"]) for row in crowded):
+        if group and files + fewest > FILES_AT_ONCE:
+            yield group
+            group, files = [], 0
+        group.append((value, fewest, files))
+        files += fewest
+    if group:
+        yield group
+
+
+def write_merged(spark: SparkSession, rows: DataFrame, folders: list[tuple[str | None, int, int]], column: str, path: str) -> None:
+    """Write the ``rows`` of ``folders`` to ``path``, each file in a ``_file=number`` folder of its own.
+
+    Every file has a task of its own, which passes rows on as they arrive.  Its memory
+    therefore depends neither on the size of the file nor on that of the table.
+    """
+    kind = rows.schema[column].dataType
+    values = [value for value, _, _ in folders]
+    wanted = F.col(column).isin([F.lit(v).cast(kind) for v in values if v is not None]) | (F.col(column).isNull() & F.lit(None in values))
+    files = spark.createDataFrame(folders, "_value string, _files int, _first int").withColumn("_value", F.col("_value").cast(kind))
+    # Where a row goes follows from where it was stored, so that repeated tasks do the same.
+    place = F.xxhash64("_metadata.file_path") + F.col("_metadata.row_index")
+    placed = rows.where(wanted).select("*", place.alias("_place")).join(F.broadcast(files), F.col(column).eqNullSafe(F.col("_value")))
+    numbered = placed.withColumn("_file", F.pmod("_place", "_files").cast("int"))
+    dealt = numbered.repartitionById(sum(fewest for _, fewest, _ in folders), F.col("_first") + F.col("_file"))
+    with unsorted_writes(spark):
+        dealt.select(*rows.columns, "_file").write.partitionBy(column, "_file").option("compression", "snappy").parquet(path)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks that write to one folder skip the sort by folder, which would hold all their rows."""
+    before = spark.conf.get(OPEN_FILES, None)
+    spark.conf.set(OPEN_FILES, "2")
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES) if before is None else spark.conf.set(OPEN_FILES, before)
+
+
 def gather_files(spark: SparkSession, folder: str) -> None:
     """Move the files of the ``_file=number`` folders in ``folder`` up into it."""
     for number, name in list(partition_values(spark, folder, "_file")):
