@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.feed import staging_cast
 from tidemark.schemas import RAW_FEED
 from tidemark.streaming import new_observations
 
@@ -47,3 +48,32 @@ def test_a_delivery_is_read_once(spark, scratch):
     new_observations.pass_on(raw.withColumn("item_count", F.udf(counted, "long")("item_count")), 0, scratch)
     assert read.value == 90
     assert new_observations.new_observations(spark, scratch).count() == sum(n + n % 3 <= 48 for n in range(90))
+
+
+def test_first_stamp_then_greatest_amounts_are_chosen_by_grouping_once(spark):
+    rows = [
+        (9, 9, "2024-01-09", "here", "K1", 1, "2024-01-10T12:00:00.000002Z"),
+        (None, 9, "2024-01-09", "here", "K1", 1, "2024-01-10T12:00:00.000001Z"),
+        (5, None, "2024-01-09", "here", "K1", 1, "2024-01-10T12:00:00.000001Z"),
+        (5, 2, "2024-01-09", "here", "K1", 1, "2024-01-10T12:00:00.000001Z"),
+        (5, 2, "2024-01-09", "here", "K1", 1, "2024-01-10T12:00:00.000001Z"),
+        (None, None, "2024-01-09", None, None, None, "1969-12-31T12:00:00.5Z"),
+        (1, 1, "2024-01-09", None, None, None, "2024-01-10T00:00:00Z"),
+        (3, 3, "2024-01-08", None, "K2", None, "2024-01-10T00:00:00Z"),
+    ]
+    passed = [(7, 7, "2024-01-08", None, "K2", None, "2024-01-09T00:00:00Z")]
+    new = new_observations.not_yet_passed(*[staging_cast(spark.createDataFrame(r, RAW_FEED)) for r in (rows, passed)])
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    found = {(r.item_id, r.quality, r.location, r.item_count, r.avg_price, r.stamp) for r in new.withColumn("stamp", F.col("ingestion_timestamp").cast("string")).collect()}
+    assert found == {("K1", 1, "here", 5, 2, "2024-01-10 12:00:00.000001"), (None, None, None, None, None, "1969-12-31 12:00:00.5")}
+
+
+def test_only_days_of_the_newest_run_are_looked_through(spark, scratch):
+    stamps = [dt.datetime(2024, 1, day, 6) for day in range(10, 16)]
+    rows = [(1, 1, (s - dt.timedelta(hours=h)).isoformat(), "here", "K1", 1, s.isoformat() + "Z") for s in stamps for h in (0, 24)]
+    new_observations.pass_on(spark.createDataFrame(rows, RAW_FEED), 0, scratch)
+    found = new_observations.new_observations(spark, scratch)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ">= 2024-01-14" in plan
+    assert found.count() == 7
+    assert new_observations.new_observations(spark, f"{scratch}/nothing").count() == 0

New observations: group each delivery once, look up only recent days

Symptom: stream_new_observations moved the rows of a delivery twice to pick one per observation, and reading the result went through all observations ever passed on a second time.
Evidence: on 4.3 million feed rows, 20.5 million rows read, 532 MB shuffled, 29 exchanges; the last read loaded 1.5 million passed observations into a join table.
Fix: one maximum over stamp and amounts replaces two groupings, and the held back run is compared only with the days that it returned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1452 -> 888 s, shuffle 5.41 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.38 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5722 -> 3825 s, shuffle 29.40 -> 22.54 GB, spill 0.00 -> 0.00 GB, read 32.28 -> 32.23 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1024 -> 976 s, shuffle 5.02 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 5.26 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -33,9 +33,10 @@ def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def not_yet_passed(rows: DataFrame, passed: DataFrame) -> DataFrame:
     """One row for each observation of ``rows`` that isn't in ``passed``: of its first stamp, the greatest count, then price."""
-    by_stamp = rows.groupBy(*OBSERVATION, STAMP_COLUMN).agg(F.max(F.struct("item_count", "avg_price")).alias("best"))
-    first = by_stamp.groupBy(*OBSERVATION).agg(F.min(F.struct(STAMP_COLUMN, "best")).alias("first"))
-    found = first.select(*OBSERVATION, "first.best.item_count", "first.best.avg_price", f"first.{STAMP_COLUMN}")
+    # The stamp is negated so that one maximum finds the earliest stamp and, within it, the greatest amounts.
+    first = F.max(F.struct((-F.unix_micros(STAMP_COLUMN)).alias("before"), "item_count", "avg_price")).alias("first")
+    stamp = F.timestamp_micros(-F.col("first.before")).alias(STAMP_COLUMN)
+    found = rows.groupBy(*OBSERVATION).agg(first).select(*OBSERVATION, "first.item_count", "first.avg_price", stamp)
     known = passed.select(*[F.col(c).alias(f"known_{c}") for c in OBSERVATION])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in OBSERVATION])
     return found.join(known, same, "left_anti")
@@ -87,9 +88,14 @@ def run(spark: SparkSession, raw_root: str, root: str, delay: dt.timedelta = DEL
 
 
 def new_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Everything passed on so far, with what the newest run adds as far as it has arrived."""
+    """Everything passed on so far, with what the newest run adds as far as it has arrived.
+
+    Only the days that the newest run returned are looked through for its observations.
+    """
     columns = [*OBSERVATION, "item_count", "avg_price", STAMP_COLUMN]
     passed = stored_rows(spark, f"{root}/passed")
     last = max((int(value) for value, _ in partition_values(spark, f"{root}/held", "delivery")), default=-1)
     held = stored_rows(spark, f"{root}/held").where(F.col("delivery") == last)
-    return passed.select(columns).union(not_yet_passed(held, passed).select(columns))
+    first_day = min((day for day, _ in partition_values(spark, f"{root}/held/delivery={last}", "day")), default=None)
+    same_days = passed.where(F.col("day") >= F.lit(first_day).cast("date"))
+    return passed.select(columns).union(not_yet_passed(held, same_days).select(columns))
