@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -14,7 +15,8 @@ from tidemark.operators.contract import ContractViolation, contract_report
 from tidemark.operators.feed import conform_feed, lookback_window_filter, new_batches, staging_cast
 from tidemark.plans import mart as mart_plan
 from tidemark.plans import staging
-from tidemark.schemas import DUMP_HISTORY, RAW_FEED
+from tidemark.schemas import DUMP_HISTORY, RAW_FEED, STAGED_FEED
+from tidemark.sinks.files import OPEN_FILES
 
 RAW_ROWS = [
     # Two batches on one day (06:00 and 18:00) and one on the next; one exact repeat.
@@ -279,6 +281,25 @@ def test_feed_batch_with_the_stamp_of_the_dump(spark, scratch):
     assert rows(mart_root) == rows(f"{scratch}/whole") and len(rows(mart_root)) == 3 + 2
 
 
+def test_full_refresh_takes_over_staged_files_without_moving_feed_rows(spark, scratch, monkeypatch):
+    writes, write = [], mart_plan.write_partitioned
+    monkeypatch.setattr(mart_plan, "write_partitioned", lambda df, *args, **named: (writes.append((df, named)), write(df, *args, **named)))
+    staging.incremental_stage(spark, raw_df(spark), f"{scratch}/stage")
+    rows = lambda root: sorted(map(str, mart_plan.read_mart(spark, root).collect()))
+    before = spark.conf.get(OPEN_FILES, None)
+    for name, staged in (("all", staging.read_staged(spark, f"{scratch}/stage")), ("none", spark.createDataFrame([], STAGED_FEED))):
+        mart_plan.mart_full_refresh(spark, staged, _dump(spark), f"{scratch}/{name}-gathered")
+        writes.clear()
+        mart_plan.mart_full_refresh(spark, staged, _dump(spark), f"{scratch}/{name}", rebalance=False)
+        feed, named = writes[0]
+        assert named["rebalance"] is False and "Exchange" not in feed._jdf.queryExecution().executedPlan().toString()
+        assert rows(f"{scratch}/{name}") == rows(f"{scratch}/{name}-gathered")
+    # Two stamps on the first day, one on the second.
+    days = [len(glob.glob(f"{scratch}/all/*={day}/source=feed/*.parquet")) for day in ("2024-01-07", "2024-01-08")]
+    assert 1 <= days[0] <= 2 and days[1] == 1
+    assert spark.conf.get(OPEN_FILES, None) == before
+
+
 def test_batch_staging_refuses_a_folder_written_by_a_stream(spark, scratch):
     os.makedirs(f"{scratch}/stage/_spark_metadata")
     with pytest.raises(ValueError):

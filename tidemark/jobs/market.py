@@ -146,7 +146,9 @@ def build_full_mart(spark: SparkSession, tables_dir: str, root: str | None = Non
     staging.dump_to_table(spark, _lines(spark, tables_dir), dump_root)
     staged = staging.read_staged_or_empty(spark, staging_root)
     name = _table_name(root, "market_price_mart")
-    mart_plan.mart_full_refresh(spark, staged, staging.read_staged_dump(spark, dump_root), mart_root, table_name=name)
+    # Staging has just gathered every stamp into few files, which the mart's days take over.
+    dump = staging.read_staged_dump(spark, dump_root)
+    mart_plan.mart_full_refresh(spark, staged, dump, mart_root, table_name=name, rebalance=False)
     return name
 
 

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.session import NO_VALUE, file_system, move_folder, new_run_folder, partition_values, path_exists, swap_folder
+from tidemark.sinks.files import unsorted_writes
 from tidemark.sources.files import object_listing
 
 # Size of a file to aim for.
 FILE_BYTES = 128 << 20
 # Files that one job writes.  Up to 200, Spark deals rows out to them without holding the rows in memory.
 FILES_AT_ONCE = 200
-# How many files a task may have open before it sorts its rows by folder.
-OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def crowded_partitions(spark: SparkSession, root: str, column: str, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -98,17 +96,6 @@ def write_merged(spark: SparkSession, rows: DataFrame, folders: list[tuple[str |
         dealt.select(*rows.columns, "_file").write.partitionBy(column, "_file").option("compression", "snappy").parquet(path)
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let tasks that write to one folder skip the sort by folder, which would hold all their rows."""
-    before = spark.conf.get(OPEN_FILES, None)
-    spark.conf.set(OPEN_FILES, "2")
-    try:
-        yield
-    finally:
-        spark.conf.unset(OPEN_FILES) if before is None else spark.conf.set(OPEN_FILES, before)
-
-
 def gather_files(spark: SparkSession, folder: str) -> None:
     """Move the files of the ``_file=number`` folders in ``folder`` up into it."""
     for number, name in list(partition_values(spark, folder, "_file")):

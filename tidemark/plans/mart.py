@@ -27,11 +27,13 @@ from tidemark.operators.dumps import (
 from tidemark.operators.feed import conform_feed
 from tidemark.schemas import MART, MART_COLUMNS, MART_DAY_COLUMN, STAMP_COLUMN
 from tidemark.session import NO_VALUE, move_folder, newest_partition, partition_values, path_exists, replacing, swap_folder
-from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, write_partitioned
+from tidemark.sinks.files import overwrite_dataset, overwrite_partitions, unsorted_writes, write_partitioned
 
 # Folder levels of the mart: the UTC day of ingestion, then where the rows come from.
 SOURCE_COLUMN = "source"
 MART_PARTITIONS = [MART_DAY_COLUMN, SOURCE_COLUMN]
+# Staged files that one task reads at most: Spark counts each as 4 MB or more of the 128 MB of a task.
+FILES_READ_BY_A_TASK = 33
 MART_STORED = StructType(MART.fields + [StructField(MART_DAY_COLUMN, DateType()), StructField(SOURCE_COLUMN, StringType())])
 
 
@@ -131,19 +133,28 @@ def mart_full_refresh(
     staged_dump: DataFrame,
     mart_root: str,
     table_name: str | None = None,
+    rebalance: bool = True,
 ) -> None:
     """First or forced build: replace the whole mart, then rewrite its watermark table.
 
     The only wide steps are the dump's distinct (partial aggregate first) and
-    the rebalance that gathers each ingestion day into few files.  The new mart
+    the rebalance that gathers each ingestion day into few files.
+    ``rebalance=False`` leaves out the latter for feed rows, for a staged feed
+    read from stamp folders with few files: each file holds rows of one day, so
+    a day gets about as many files as its stamps have.  The new mart
     is written beside the old one and then takes its place, so a failed build
     changes nothing.  With ``table_name`` the mart and its watermark are
     registered in the catalog.
     """
     feed = with_partitions(conform_feed(staged_feed), "feed")
-    rows = feed.union(with_partitions(dump_mart_rows(staged_dump), "dump"))
+    dump = with_partitions(dump_mart_rows(staged_dump), "dump")
     with replacing(spark, mart_root) as building:
-        write_partitioned(rows, building, MART_PARTITIONS, mode="overwrite")
+        if rebalance:
+            write_partitioned(feed.union(dump), building, MART_PARTITIONS)
+        else:
+            with unsorted_writes(spark, FILES_READ_BY_A_TASK):
+                write_partitioned(feed, building, MART_PARTITIONS, rebalance=False)
+            write_partitioned(dump, building, MART_PARTITIONS)
     write_watermark(spark, mart_root)
     register_mart(spark, mart_root, table_name)
 

@@ -12,11 +12,17 @@ tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.catalog.formats import resolve_format
 
+# How many files a task may have open before it sorts its rows by folder.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _writer(df: DataFrame, fmt: str, header: bool):
     name = resolve_format(fmt, allowed=("parquet", "csv", "avro", "orc", "json"))
@@ -93,6 +99,17 @@ def overwrite_partitions(
     )
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int = 1) -> Iterator[None]:
+    """Let tasks that write to at most ``folders`` folders skip the sort by folder, which would hold all their rows."""
+    before = spark.conf.get(OPEN_FILES, None)
+    spark.conf.set(OPEN_FILES, str(folders + 1))
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES) if before is None else spark.conf.set(OPEN_FILES, before)
+
+
 def land_batch(df: DataFrame, raw_root: str, stamp: str, stamp_column: str = "ingestion_timestamp") -> None:
     """Append all rows of one run under the single folder ``<stamp_column>=<stamp>``.
 
