@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tidemark.operators import audits, lake_listing
-from tidemark.schemas import MART
+from tidemark.schemas import MART, STAGED_FEED
 
 T0 = dt.datetime(2024, 1, 6, 0)
 S1, S2 = dt.datetime(2024, 1, 7, 6), dt.datetime(2024, 1, 8, 6)
@@ -100,3 +100,27 @@ def test_source_overlap_sums_each_source_once(spark):
     dump = spark.createDataFrame([(S1, T0, "I", 1, "L", 4, 400), (S1, None, None, 1, None, None, 7)], MART)
     got = {r.item_id: tuple(r)[3:] for r in source_overlap(feed, dump).collect()}
     assert got == {"I": (True, True, 7, 4, 3, 600, 400, 200), None: (False, True, None, None, None, None, 7, None)}
+
+
+def test_overlaps_are_counted_with_one_shuffle(spark):
+    first, second, third = (dt.datetime(2024, 1, day, 6) for day in (10, 11, 12))
+    event = dt.datetime(2024, 1, 9)
+    rows = [
+        (5, 100, event, "here", "K1", 1, second),
+        (5, 100, event, "here", "K1", 1, second),
+        (5, None, event, "here", "K1", 1, first),
+        (5, None, event, "here", "K1", 1, third),
+        (None, None, None, None, None, None, first),
+        (None, None, None, None, None, None, third),
+        (1, 1, event, "once", "K1", 1, first),
+        (2, 1, event, "once", "K1", 1, first),
+        (3, 1, event, "no stamp", "K1", 1, first),
+        (3, 1, event, "no stamp", "K1", 1, None),
+    ]
+    found = audits.feed_overlap_observations(spark.createDataFrame(rows, STAGED_FEED))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in found.collect()} == {
+        ("K1", 1, "here", event, 4, 3, 2, first, third),
+        (None, None, None, None, 2, 2, 1, first, third),
+    }
+    assert [f.dataType.simpleString() for f in found.schema][4:] == ["bigint"] * 3 + ["timestamp"] * 2

Overlap audit: count stamps and versions with one shuffle

Symptom: feed_overlap_observations shuffled nearly every feed row twice, first to drop exact repeats and then to count by observation.
Evidence: on 4.3 million feed rows, 374 MB shuffled in two exchanges, the second one larger than the first.
Fix: one grouping by observation collects its few stamps and versions as sets, which each task already shortens before the shuffle; first and last stamp come from the set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 559 s, shuffle 4.18 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 638 -> 0 MB; at 6 GB of input CPU 4265 -> 2830 s, shuffle 23.72 -> 8.26 GB, spill 4.43 -> 5.54 GB, read 1.82 -> 1.82 GB, longest task 68 -> 60 s, peak JVM execution memory of a task 1007 -> 0 MB; with hot keys, at 1 GB of input CPU 736 -> 604 s, shuffle 3.93 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 25 -> 42 s, peak JVM execution memory of a task 638 -> 0 MB.

@@ -47,26 +47,20 @@ def feed_overlap_observations(staged: DataFrame) -> DataFrame:
     ``first_stamp`` and ``last_stamp``.
     """
     key = ["item_id", "quality", "location", "timestamp"]
-    # Collapse exact repeats of (observation, stamp, version) first; the
-    # distinct counts then work on far fewer rows.
-    per_version = staged.groupBy(*key, "ingestion_timestamp", "item_count", "avg_price").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    report = per_version.groupBy(*key).agg(
-        F.sum("c").alias("n_rows"),
-        # An observation has few stamps and versions; counting them as sets needs no further shuffle.
-        F.size(F.collect_set("ingestion_timestamp")).alias("n_stamps"),
-        F.size(F.collect_set(F.struct("item_count", "avg_price"))).alias("n_versions"),
-        F.min("ingestion_timestamp").alias("first_stamp"),
-        F.max("ingestion_timestamp").alias("last_stamp"),
+    # An observation has few stamps and versions.  As sets they are counted with one
+    # shuffle, before which every task drops the repeats it finds.
+    found = staged.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.collect_set("ingestion_timestamp").alias("stamps"),
+        F.collect_set(F.struct("item_count", "avg_price")).alias("versions"),
     )
-    return report.where(F.col("n_stamps") >= 2).select(
+    return found.where(F.size("stamps") >= 2).select(
         *key,
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.col("n_stamps").cast("bigint").alias("n_stamps"),
-        F.col("n_versions").cast("bigint").alias("n_versions"),
-        "first_stamp",
-        "last_stamp",
+        "n_rows",
+        F.size("stamps").cast("bigint").alias("n_stamps"),
+        F.size("versions").cast("bigint").alias("n_versions"),
+        F.array_min("stamps").alias("first_stamp"),
+        F.array_max("stamps").alias("last_stamp"),
     )
 
 
